@@ -166,9 +166,9 @@ def effective_payment_status(payment_status, order_status) -> F.Column:
 def stg_payments(orders: DataFrame, maps: DataFrame, fx: DataFrame, keep_extra=()) -> DataFrame:
     """One payment per order number from its newest delivery; VND amount, method code."""
     o = latest_orders(orders)
-    o = o.select("order_no", "customer_id", "customer_email", "order_date", "payment_date",
-                 "payment_status", "order_status", "order_amount", "payment_method",
-                 "shipping_country", *keep_extra)
+    base = ["order_no", "customer_id", "customer_email", "order_date", "payment_date", "payment_status",
+            "order_status", "order_amount", "payment_method", "shipping_country"]
+    o = o.select(*base, *[c for c in keep_extra if c not in base])
     o = lookup_code(o, maps, "country_currency", "shipping_country", "currency")
     o = lookup_code(o, maps, "payment_method", "payment_method", "method", default="other")
     o = o.withColumn("order_day", F.to_date("order_date"))
