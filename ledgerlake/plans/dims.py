@@ -38,6 +38,11 @@ def dim_date(spark, start=CALENDAR_START, end=CALENDAR_END, code_maps: DataFrame
     """
     days = spark.range(1).select(F.explode(F.sequence(lit_date(as_date(start)), lit_date(as_date(end)),
                                                       F.expr("INTERVAL 1 DAY"))).alias("date"))
+    return calendar_for_days(days, code_maps)
+
+
+def calendar_for_days(days: DataFrame, code_maps: DataFrame | None = None) -> DataFrame:
+    """Calendar attributes for a frame of distinct ``date`` values."""
     d = F.col("date")
     cal = days.select(
         date_key("date").alias("date_key"), "date", F.year(d).alias("year"), F.quarter(d).alias("quarter"),
