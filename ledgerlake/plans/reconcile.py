@@ -19,7 +19,7 @@ from ledgerlake.functions.columns import as_date, lit_date, pct
 from ledgerlake.operators.matching import AbsBand, DayBand, RatioBand, band_join, mutual_best, rank_within
 from ledgerlake.plans import staging as st
 from ledgerlake.plans.facts import DEFAULT_AS_OF, bank_fact, fact_payments, payments, sales_lines, shipments
-from ledgerlake.session import new_work_path
+from ledgerlake.session import new_work_path, ship_package
 from ledgerlake.sources.tables import Lake
 
 BANK_WINDOW_DAYS = 7
@@ -287,6 +287,7 @@ def allocate_payments(allocs: DataFrame, pays: DataFrame, invoices: DataFrame, b
                     F.col("_t_total").cast("decimal(28,2)").alias("doc_cap"), "static_reason",
                     F.col("static_reason").isNull().alias("_stage_ok"))
     schema1 = _extend(base.schema, [("pay_running", T.DecimalType(28, 2)), ("_pass", T.BooleanType())])
+    ship_package(allocs.sparkSession)
     s1 = base.groupBy("payment_id").applyInPandas(_greedy_fold("pay_cap", "pay_running"), schema1)
     s1 = s1.withColumn("pay_reason", F.when(F.col("_stage_ok") & ~F.col("_pass"), "exceeds_payment"))
     s1 = s1.withColumn("_stage_ok", F.col("_pass")).drop("_pass")

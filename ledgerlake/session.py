@@ -83,6 +83,28 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (pandas UDFs refer to its functions).
+
+    The package is zipped once per Spark application and added with
+    ``addPyFile``, which distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="ledgerlake-pkg-")
+    archive = shutil.make_archive(os.path.join(out_dir, "ledgerlake"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for filesystem calls on local paths."""
     if path.startswith("file:"):
