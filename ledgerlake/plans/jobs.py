@@ -173,8 +173,10 @@ def ml_predict_run(spark, lake: Lake, model_root: str, out_root: str, days: int
     scored = score_isolation_forest(scaled, model, "txn_id").crossJoin(thr).withColumn(
         "is_anomaly", F.col("anomaly_score") > F.col("threshold"))
     tenants = active_tenants(lake.app_invoices, lake.app_payments)
-    anomaly.build_alerts(scored, fb, tenants, run_id).write.mode("append").parquet(f"{out_root}/alerts")
-    anomaly.alert_statistics(scored, tenants, run_id).write.mode("append").parquet(f"{out_root}/statistics")
+    alerts = anomaly.build_alerts(scored, fb, tenants, run_id)
+    stats = anomaly.alert_statistics(scored, tenants, run_id)
+    alerts.write.mode("append").parquet(f"{out_root}/alerts")
+    stats.write.mode("append").parquet(f"{out_root}/statistics")
     pays = st.app_payments_current(lake.app_payments)
     daily = pays.where(F.col("org_id").isNotNull()).groupBy("org_id", F.col("transaction_date").alias("ds")).agg(
         F.sum("amount").cast("double").alias("y"))
@@ -189,14 +191,14 @@ def ml_predict_run(spark, lake: Lake, model_root: str, out_root: str, days: int
         F.col("series").cast("bigint").alias("org_id"), F.col("ds").alias("forecast_date"), "predicted",
         "lower_bound", "upper_bound", F.lit("ridge_calendar").alias("model_name"), F.lit(run_id).alias("run_id"))
     fc.write.mode("append").parquet(f"{out_root}/forecasts")
-    summary = [
-        spark.read.parquet(f"{out_root}/alerts").where(F.col("detection_run_id") == run_id).agg(
-            F.count(F.lit(1)).alias("rows")).select(F.lit("alerts").alias("output"), "rows"),
-        spark.read.parquet(f"{out_root}/statistics").where(F.col("detection_run_id") == run_id).agg(
-            F.count(F.lit(1)).alias("rows")).select(F.lit("statistics").alias("output"), "rows"),
-        spark.read.parquet(f"{out_root}/forecasts").where(F.col("run_id") == run_id).agg(
-            F.count(F.lit(1)).alias("rows")).select(F.lit("forecasts").alias("output"), "rows")]
-    return summary[0].unionByName(summary[1]).unionByName(summary[2]).withColumn("run_id", F.lit(run_id))
+
+    def written(name, schema, run_col):
+        stored = spark.read.schema(schema).parquet(f"{out_root}/{name}")
+        return stored.where(F.col(run_col) == run_id).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("output"), "rows")
+    out = written("alerts", alerts.schema, "detection_run_id").unionByName(
+        written("statistics", stats.schema, "detection_run_id")).unionByName(written("forecasts", fc.schema, "run_id"))
+    return out.withColumn("run_id", F.lit(run_id))
 
 
 # ---------------------------------------------------------------- builders
@@ -218,11 +220,3 @@ def build_ml_predict_run(spark, data_dir: str) -> DataFrame:
     models = new_work_path(spark, "ml_models")
     ml_training_run(spark, lake, models)
     return ml_predict_run(spark, lake, models, new_work_path(spark, "ml_outputs"))
-
-
-def build_bank_txn_stream(spark, data_dir: str) -> DataFrame:
-    """Stream the bank statement folder (here the table's own files) into bronze and return daily totals."""
-    from ledgerlake.sources.tables import table_path
-    from ledgerlake.streaming.bank_stream import run_bank_stream
-    lake = Lake(spark, data_dir)
-    return run_bank_stream(spark, table_path(data_dir, "bank_txns"), lake.fx_rates, new_work_path(spark, "bank_stream"))
