@@ -44,10 +44,16 @@ def present(c) -> Column:
     return _as_col(c).isNotNull()
 
 
-def distinct_by(df: DataFrame, keys) -> DataFrame:
-    """One row per key where rows sharing a key are known to be identical copies."""
+def distinct_by(df: DataFrame, keys, cols=None) -> DataFrame:
+    """One row per key where rows sharing a key are known to be identical copies.
+
+    Copies are collapsed with ``distinct`` over the needed columns, a hash
+    aggregate with map-side combine (``dropDuplicates`` would plan a
+    sort-based aggregate of ``first`` values for string columns).
+    """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return df.dropDuplicates(keys)
+    cols = list(cols) if cols is not None else list(df.columns)
+    return df.select(*keys, *[c for c in cols if c not in keys]).distinct()
 
 
 def dedup_first(df: DataFrame, keys, order) -> DataFrame:

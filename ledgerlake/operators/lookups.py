@@ -14,16 +14,27 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.columns import col, norm_code
 
 BROADCAST_ROW_LIMIT = 100_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint only when the frame has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a plan (file sizes for scans, exact for local data).
 
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for a real
-    seed and bounded for a large table.
+    This is the statistic Spark itself compares with the broadcast threshold;
+    reading it plans the query but runs no job.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast hint only when the estimated size is within ``max_bytes``.
+
+    Beyond the bound no hint is given and the planner keeps a shuffled join
+    (sort-merge or shuffled hash under adaptive execution), so a seed that
+    unexpectedly grows slows the job instead of exhausting executor memory.
+    """
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 # ------------------------------------------------------------------ code maps

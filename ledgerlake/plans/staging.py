@@ -53,7 +53,8 @@ def bank_amount(amt: str, minor: str, ccy_col) -> F.Column:
 
 def stg_bank_txns(bank: DataFrame, fx: DataFrame) -> DataFrame:
     """One row per booking with direction and signed VND amount (rate in force that day)."""
-    b = distinct_by(bank, "booking_id").select(
+    b = distinct_by(bank, "booking_id", ["acct_id", "acct_ccy", "bookg_dt_tm_gmt", "bookg_amt", "bookg_amt_nmrc",
+                                          "bookg_cdt_dbt_ind", "ctpty_nm"]).select(
         F.col("booking_id").alias("txn_id"),
         F.col("bookg_dt_tm_gmt").alias("txn_ts"),
         F.to_date("bookg_dt_tm_gmt").alias("txn_date"),
@@ -129,7 +130,8 @@ def customer_number(code) -> F.Column:
 
 def stg_ar_invoices(raw: DataFrame, fx: DataFrame) -> DataFrame:
     """Legacy invoices: decoded dates, newest rate per currency, VND amount rounded to units."""
-    r = distinct_by(raw, "doc_id").select(
+    r = distinct_by(raw, "doc_id", ["cust_number", "name_customer", "posting_date", "due_in_date", "clear_date",
+                                    "invoice_currency", "total_open_amount", "is_open"]).select(
         F.col("doc_id").cast("bigint").alias("invoice_id"),
         F.trim("cust_number").alias("customer_code"),
         F.trim("name_customer").alias("customer_name"),

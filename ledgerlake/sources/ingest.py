@@ -23,7 +23,8 @@ from ledgerlake.sources.tables import read_bronze, write_partitioned
 
 def ingest_bank_txns(bank: DataFrame) -> DataFrame:
     """One row per booking with typed amount, indicator and ingest month."""
-    b = distinct_by(bank, "booking_id")
+    b = distinct_by(bank, "booking_id", ["bookg_dt_tm_gmt", "bookg_amt", "bookg_amt_nmrc", "bookg_cdt_dbt_ind",
+                                          "acct_ccy", "ctpty_nm", "ingested_at"])
     ccy = F.upper(F.trim("acct_ccy"))
     amount = F.coalesce(F.col("bookg_amt"), F.when(ccy == "VND", F.col("bookg_amt_nmrc").cast("double"))
                         .otherwise(F.col("bookg_amt_nmrc") / 100.0))
@@ -52,7 +53,9 @@ def ingest_shop_orders(orders: DataFrame, code_maps: DataFrame) -> DataFrame:
 
 def ingest_ar_invoices(raw: DataFrame) -> DataFrame:
     """Decoded dates and typed ids; rows whose dates do not decode are flagged, not dropped."""
-    r = distinct_by(raw, "doc_id")
+    r = distinct_by(raw, "doc_id", ["cust_number", "name_customer", "posting_date", "baseline_create_date",
+                                    "due_in_date", "clear_date", "invoice_currency", "total_open_amount",
+                                    "cust_payment_terms", "is_open"])
     due = decode_yyyymmdd("due_in_date")
     posting = parse_text_date("posting_date")
     bad = ((F.col("due_in_date").isNotNull() & due.isNull())
