@@ -2,16 +2,16 @@
 
 ``latest_version`` picks, per key, the row that is greatest under an
 ordering given as a list of columns (compared left to right; NULL is
-lowest).  It is written as ``max(struct(order..., row))`` so Spark plans a
-partial aggregate: duplicates are folded on the map side before the shuffle
-and a hot key never has to be held as one sorted window partition.  The
-whole row is the last element of the struct, so full ties resolve the same
-way on every run.
+lowest), with the remaining columns as a final tiebreak so full ties
+resolve the same way on every run.  It is a ``row_number() == 1`` filter:
+Spark plans it as a window group limit that keeps only the top row of each
+key within every map partition before the shuffle, so repeated versions of
+a hot key are folded early instead of being shipped and sorted together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,14 +19,17 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _top_per_key(df: DataFrame, keys, sort) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*sort)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def latest_version(df: DataFrame, keys, order) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` tuple."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     rest = [c for c in df.columns if c not in keys]
-    order_fields = [_as_col(c).alias(f"_o{i}") for i, c in enumerate(order)]
-    packed = F.struct(*order_fields, F.struct(*rest).alias("_row"))
-    out = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
-    return out.select(*keys, "_best._row.*")
+    sort = [_as_col(c).desc_nulls_last() for c in order] + [F.col(c).desc_nulls_last() for c in rest]
+    return _top_per_key(df, keys, sort)
 
 
 def desc_nulls_low(c) -> Column:
@@ -57,14 +60,9 @@ def distinct_by(df: DataFrame, keys, cols=None) -> DataFrame:
 
 
 def dedup_first(df: DataFrame, keys, order) -> DataFrame:
-    """Keep the first row per key after sorting by ``order`` ascending.
-
-    Unlike ``dropDuplicates`` the survivor is defined.  Implemented as the
-    greatest row under the negated order, so it is also a partial aggregate.
-    """
+    """Keep the first row per key after sorting by ``order`` ascending (unlike
+    ``dropDuplicates`` the survivor is defined)."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     rest = [c for c in df.columns if c not in keys]
-    order_fields = [_as_col(c).alias(f"_o{i}") for i, c in enumerate(order)]
-    packed = F.struct(*order_fields, F.struct(*rest).alias("_row"))
-    out = df.groupBy(*keys).agg(F.min(packed).alias("_best"))
-    return out.select(*keys, "_best._row.*")
+    sort = [_as_col(c).asc_nulls_last() for c in order] + [F.col(c).asc_nulls_last() for c in rest]
+    return _top_per_key(df, keys, sort)
