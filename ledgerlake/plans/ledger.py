@@ -80,9 +80,12 @@ def aging_buckets(cur: DataFrame, statuses, as_of, count_name: str, org_id=None)
         docs = docs.where(F.col("org_id").isNotNull())
         keys = ["org_id", "bucket"]
     agg = docs.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name), F.sum("remaining").alias("amount"))
-    frame = F.broadcast(_bucket_frame(cur.sparkSession))
     if org_id is None:
-        frame = docs.select("org_id").distinct().crossJoin(frame)
+        # every tenant gets all five buckets: one row per tenant expanded by the bucket list
+        frame = docs.select("org_id").distinct().select(
+            "org_id", F.posexplode(F.array(*[F.lit(b) for b in AGING_BUCKETS])).alias("bucket_order", "bucket"))
+    else:
+        frame = F.broadcast(_bucket_frame(cur.sparkSession))
     full = frame.join(agg, keys, "left")
     full = full.select(*(["org_id"] if org_id is None else []), "bucket", "bucket_order",
                        F.coalesce(F.col(count_name), F.lit(0)).cast("bigint").alias(count_name),
