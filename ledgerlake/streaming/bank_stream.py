@@ -6,7 +6,8 @@ merged into a bronze table keyed by booking: rows whose booking_id is
 already stored are dropped (an anti join against the table, so duplicates
 are removed across micro-batches without an ever-growing state store).
 
-Each micro-batch writes its own ``batch_id=N`` folder with overwrite, and
+Each micro-batch writes its own ``batch_id=N`` folder (partitioned by
+booking month) with overwrite, and
 the stream keeps its offsets in a checkpoint folder: a restarted query
 replays an unfinished batch into the same folder and resumes after the last
 committed one, so nothing is lost or counted twice.  Daily inflow/outflow
@@ -27,27 +28,43 @@ BRONZE_COLUMNS = ["txn_id", "txn_ts", "txn_date", "account_id", "currency", "dir
 
 
 def _stored(spark: SparkSession, bronze_path: str, below_batch: int) -> DataFrame | None:
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(bronze_path)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(fs_path):
+    """Committed earlier micro-batches (``batch_id=N/_SUCCESS`` present, N below this batch)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(bronze_path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
         return None
-    done = [s.getPath().getName() for s in fs.listStatus(fs_path) if s.getPath().getName().startswith("batch_id=")]
-    keep = [f"{bronze_path}/{n}" for n in done if int(n.split("=")[1]) < below_batch
-            and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{bronze_path}/{n}/_SUCCESS"))]
+    keep = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not name.startswith("batch_id="):
+            continue
+        done = fs.exists(jvm.org.apache.hadoop.fs.Path(f"{bronze_path}/{name}/_SUCCESS"))
+        if int(name.split("=")[1]) < below_batch and done:
+            keep.append(f"{bronze_path}/{name}")
     if not keep:
         return None
-    return spark.read.parquet(*keep)
+    return spark.read.option("basePath", bronze_path).parquet(*keep)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, fx: DataFrame, bronze_path: str) -> None:
-    """Clean one micro-batch and add the bookings not yet stored."""
+    """Clean one micro-batch and add the bookings not yet stored.
+
+    Bronze is partitioned by booking month inside each batch folder.  A
+    repeated delivery of a booking has the same booking time, so the anti
+    join only needs the stored months that occur in this batch; the semi
+    join on the partition column lets Spark prune every other month.
+    """
     cleaned = stg_bank_txns(batch, fx)
     ingested = batch.groupBy(F.col("booking_id").alias("txn_id")).agg(F.min("ingested_at").alias("ingested_at"))
     cleaned = cleaned.join(ingested, "txn_id", "left").select(*BRONZE_COLUMNS)
+    cleaned = cleaned.withColumn("txn_month", F.coalesce(F.date_format("txn_date", "yyyyMM"), F.lit("none")))
     stored = _stored(spark, bronze_path, batch_id)
     if stored is not None:
-        cleaned = cleaned.join(stored.select("txn_id"), "txn_id", "left_anti")
-    cleaned.write.mode("overwrite").parquet(f"{bronze_path}/batch_id={batch_id}")
+        months = cleaned.select("txn_month").distinct()
+        seen = stored.join(months, "txn_month", "left_semi").select("txn_id")
+        cleaned = cleaned.join(seen, "txn_id", "left_anti")
+    cleaned.write.mode("overwrite").partitionBy("txn_month").parquet(f"{bronze_path}/batch_id={batch_id}")
 
 
 def start_bank_stream(spark: SparkSession, source_dir: str, fx: DataFrame, bronze_path: str, checkpoint: str,
@@ -81,4 +98,4 @@ def run_bank_stream(spark: SparkSession, source_dir: str, fx: DataFrame, work_di
     bronze = f"{work_dir}/bronze"
     q = start_bank_stream(spark, source_dir, fx, bronze, f"{work_dir}/checkpoint")
     q.awaitTermination()
-    return daily_totals(spark.read.parquet(bronze))
+    return daily_totals(spark.read.parquet(bronze).select(*BRONZE_COLUMNS))
