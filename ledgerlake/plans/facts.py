@@ -14,9 +14,6 @@ from ledgerlake.sources.tables import Lake, write_partitioned
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 LARGE_TXN_VND = 100_000_000
-# Each partition value is written by up to this many tasks, so one hot day
-# or month never lands in a single writer while small partitions stay few files.
-WRITE_SALT = 4
 
 # Keyword rules for bank counterparty text, tried in this order (first match
 # wins), on lower-cased text without accent folding.  Inflow and outflow
@@ -54,16 +51,11 @@ def classify_bank_text(direction, text) -> F.Column:
 def persist_partitioned(spark, df: DataFrame, name: str, partition_expr: F.Column) -> DataFrame:
     """Write ``df`` partitioned by an extra text column and read it back.
 
-    Rows are shuffled by (partition value, salt) first, so each partition
-    value gets a handful of files instead of one per upstream task.
-
     The partition column is dropped on read so the result keeps the
     frame's own columns and types.
     """
     path = new_work_path(spark, name)
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(WRITE_SALT))
-    staged = df.withColumn("_part", partition_expr).repartition("_part", salt)
-    write_partitioned(staged, path, "_part")
+    write_partitioned(df.withColumn("_part", partition_expr), path, "_part")
     return spark.read.parquet(path).select(*df.columns)
 
 

@@ -55,15 +55,24 @@ class Lake:
 
 # ---------------------------------------------------------------- sinks
 
-def write_partitioned(df: DataFrame, path: str, partition_cols, mode: str = "overwrite") -> str:
+WRITE_SALT = 4
+
+
+def write_partitioned(df: DataFrame, path: str, partition_cols, mode: str = "overwrite",
+                      salt: int = WRITE_SALT) -> str:
     """Write Parquet partitioned by the given columns.
 
-    With ``spark.sql.sources.partitionOverwriteMode=dynamic`` an overwrite
-    replaces only the partitions present in ``df``, so reruns of one day or
-    month are idempotent and other partitions stay.
+    Rows are first shuffled by (partition values, a hash salt in [0, salt)):
+    each partition value is written by at most ``salt`` tasks, so a hot day or
+    month is split across writers and small partitions stay a few files
+    instead of one file per upstream task.  With dynamic partition overwrite
+    only the partitions present in ``df`` are replaced, so rerunning one day
+    or month is idempotent and other partitions stay.
     """
     cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
-    (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    rest = [c for c in df.columns if c not in cols] or cols
+    staged = df.repartition(*[F.col(c) for c in cols], F.pmod(F.xxhash64(*rest), F.lit(salt)))
+    (staged.write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(path))
     return path
 
