@@ -28,7 +28,10 @@ def latest_version(df: DataFrame, keys, order) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` tuple."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     rest = [c for c in df.columns if c not in keys]
-    sort = [_as_col(c).desc_nulls_last() for c in order] + [F.col(c).desc_nulls_last() for c in rest]
+    sort = [_as_col(c).desc_nulls_last() for c in order]
+    if rest:
+        # one struct of the remaining columns: compared field by field, NULL lowest
+        sort.append(F.struct(*rest).desc_nulls_last())
     return _top_per_key(df, keys, sort)
 
 
@@ -64,5 +67,7 @@ def dedup_first(df: DataFrame, keys, order) -> DataFrame:
     ``dropDuplicates`` the survivor is defined)."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     rest = [c for c in df.columns if c not in keys]
-    sort = [_as_col(c).asc_nulls_last() for c in order] + [F.col(c).asc_nulls_last() for c in rest]
+    sort = [_as_col(c).asc_nulls_last() for c in order]
+    if rest:
+        sort.append(F.struct(*rest).asc())
     return _top_per_key(df, keys, sort)

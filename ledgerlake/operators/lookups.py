@@ -64,19 +64,22 @@ def code_map(maps: DataFrame, name: str) -> DataFrame:
 def lookup_code(df: DataFrame, maps: DataFrame, name: str, source, target_out: str,
                 attribute_out: str | None = None, default: str | None = None,
                 attribute_default: str | None = None) -> DataFrame:
-    """Left join a case- and space-insensitive code lookup onto ``df``."""
-    m = code_map(maps, name)
-    key = f"_k_{target_out}"
-    tgt = f"_t_{target_out}"
-    att = f"_a_{target_out}"
-    m = m.select(F.col("code").alias(key), F.col("target_code").alias(tgt), F.col("attribute").alias(att))
-    out = df.withColumn(key, norm_code(col(source))).join(m, key, "left")
-    t = F.col(tgt) if default is None else F.coalesce(F.col(tgt), F.lit(default))
-    out = out.withColumn(target_out, t)
+    """Left join a case- and space-insensitive code lookup onto ``df``.
+
+    Written as select / join / select so the plan is built in three steps
+    whatever the number of output columns.
+    """
+    key, tgt, att = f"_k_{target_out}", f"_t_{target_out}", f"_a_{target_out}"
+    m = code_map(maps, name).select(F.col("code").alias(key), F.col("target_code").alias(tgt),
+                                    F.col("attribute").alias(att))
+    keep = [c for c in df.columns if c not in (target_out, attribute_out)]
+    joined = df.select(*keep, norm_code(col(source)).alias(key)).join(m, key, "left")
+    out = [F.col(c) for c in keep]
+    out.append((F.col(tgt) if default is None else F.coalesce(F.col(tgt), F.lit(default))).alias(target_out))
     if attribute_out:
         a = F.col(att) if attribute_default is None else F.coalesce(F.col(att), F.lit(attribute_default))
-        out = out.withColumn(attribute_out, a)
-    return out.drop(key, tgt, att)
+        out.append(a.alias(attribute_out))
+    return joined.select(*out)
 
 
 def assign_by_position(df: DataFrame, key, lookup: DataFrame, order_col: str, out_cols) -> DataFrame:
@@ -122,14 +125,12 @@ def with_rate_asof(df: DataFrame, fx: DataFrame, currency, on_date, out: str = "
     iv = bounded_broadcast(rate_intervals(fx)).select(
         F.col("currency").alias("_fx_ccy"), F.col("valid_from").alias("_fx_from"),
         F.col("valid_to").alias("_fx_to"), F.col("rate_to_vnd").alias("_fx_rate"))
-    d = col(on_date)
-    tmp = df.withColumn("_fx_key", col(currency)).withColumn("_fx_d", d)
+    keep = [c for c in df.columns if c != out]
+    tmp = df.select(*keep, col(currency).alias("_fx_key"), col(on_date).alias("_fx_d"))
     cond = ((F.col("_fx_key") == F.col("_fx_ccy")) & (F.col("_fx_d") >= F.col("_fx_from"))
             & (F.col("_fx_to").isNull() | (F.col("_fx_d") < F.col("_fx_to"))))
-    out_df = tmp.join(iv, cond, "left")
-    out_df = out_df.withColumn(
-        out, F.when(F.col("_fx_key") == base, F.lit(1.0)).otherwise(F.col("_fx_rate")))
-    return out_df.drop("_fx_key", "_fx_d", "_fx_ccy", "_fx_from", "_fx_to", "_fx_rate")
+    rate = F.when(F.col("_fx_key") == base, F.lit(1.0)).otherwise(F.col("_fx_rate"))
+    return tmp.join(iv, cond, "left").select(*keep, rate.alias(out))
 
 
 def latest_rates(fx: DataFrame) -> DataFrame:
@@ -143,8 +144,7 @@ def with_latest_rate(df: DataFrame, fx: DataFrame, currency, out: str = "fx_rate
                      base: str = "VND") -> DataFrame:
     lr = bounded_broadcast(latest_rates(fx)).select(
         F.col("currency").alias("_fx_ccy"), F.col("rate_to_vnd").alias("_fx_rate"))
-    tmp = df.withColumn("_fx_key", col(currency))
-    out_df = tmp.join(lr, F.col("_fx_key") == F.col("_fx_ccy"), "left")
-    out_df = out_df.withColumn(
-        out, F.when(F.col("_fx_key") == base, F.lit(1.0)).otherwise(F.col("_fx_rate")))
-    return out_df.drop("_fx_key", "_fx_ccy", "_fx_rate")
+    keep = [c for c in df.columns if c != out]
+    tmp = df.select(*keep, col(currency).alias("_fx_key"))
+    rate = F.when(F.col("_fx_key") == base, F.lit(1.0)).otherwise(F.col("_fx_rate"))
+    return tmp.join(lr, F.col("_fx_key") == F.col("_fx_ccy"), "left").select(*keep, rate.alias(out))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +30,9 @@ OUTFLOW_RULES = [
 
 
 def _contains_any(text: F.Column, words) -> F.Column:
-    cond = None
-    for w in words:
-        c = F.coalesce(F.instr(text, w) > 0, F.lit(False))
-        cond = c if cond is None else cond | c
-    return cond
+    """True when the text contains any of the words (one regex alternation, matched literally)."""
+    pattern = "|".join(re.escape(w) for w in words)
+    return F.coalesce(text.rlike(pattern), F.lit(False))
 
 
 def classify_bank_text(direction, text) -> F.Column:

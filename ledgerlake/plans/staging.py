@@ -63,7 +63,8 @@ def stg_bank_txns(bank: DataFrame, fx: DataFrame) -> DataFrame:
         bank_direction("bookg_cdt_dbt_ind").alias("direction"),
         "bookg_amt", "bookg_amt_nmrc",
         blank_to_null("ctpty_nm").alias("counterparty_name"))
-    b = b.withColumn("amount", bank_amount("bookg_amt", "bookg_amt_nmrc", "currency"))
+    b = b.select("txn_id", "txn_ts", "txn_date", "account_id", "currency", "direction", "counterparty_name",
+                 bank_amount("bookg_amt", "bookg_amt_nmrc", "currency").alias("amount"))
     b = with_rate_asof(b, fx, "currency", "txn_date", out="fx_rate")
     mag = F.abs(F.col("amount")) * F.col("fx_rate")
     signed = F.when(F.col("direction") == "in", mag).when(F.col("direction") == "out", -mag)
@@ -173,8 +174,8 @@ def stg_payments(orders: DataFrame, maps: DataFrame, fx: DataFrame, keep_extra=(
     o = o.select(*base, *[c for c in keep_extra if c not in base])
     o = lookup_code(o, maps, "country_currency", "shipping_country", "currency")
     o = lookup_code(o, maps, "payment_method", "payment_method", "method", default="other")
-    o = o.withColumn("order_day", F.to_date("order_date"))
-    o = with_rate_asof(o, fx, "currency", "order_day", out="fx_rate")
+    o = with_rate_asof(o.select("*", F.to_date("order_date").alias("order_day")), fx, "currency", "order_day",
+                       out="fx_rate")
     status = effective_payment_status("payment_status", "order_status")
     amount = F.col("order_amount") * F.col("fx_rate")
     out = o.select(
