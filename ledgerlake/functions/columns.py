@@ -92,8 +92,12 @@ def safe_div(a, b) -> Column:
 
 
 def pct(num, den, digits: int = 2) -> Column:
-    """round(100 * num / den, digits), NULL when den is 0 or NULL."""
-    return F.round(F.lit(100.0) * safe_div(num, den), digits)
+    """round(100 * num / den, digits), NULL when den is 0 or NULL.
+
+    Multiplied before dividing, left to right as written, so exact halves
+    such as 32.575 round up instead of landing just below in floating point.
+    """
+    return F.round(F.try_divide(F.lit(100.0) * col(num).cast("double"), col(den).cast("double")), digits)
 
 
 def days_between(later, earlier) -> Column:
