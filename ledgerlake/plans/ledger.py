@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import as_date, lit_date, safe_div
+from ledgerlake.functions.columns import as_date, lit_date, pct, safe_div
 from ledgerlake.plans import staging as st
 from ledgerlake.plans.facts import DEFAULT_AS_OF
 from ledgerlake.session import new_work_path
@@ -92,7 +92,7 @@ def aging_buckets(cur: DataFrame, statuses, as_of, count_name: str, org_id=None)
                        F.coalesce(F.col("amount"), F.lit(0).cast("decimal(28,2)")).alias("amount"))
     w = Window.partitionBy(*(["org_id"] if org_id is None else []))
     total = F.sum("amount").over(w)
-    share = F.coalesce(F.round(F.lit(100.0) * safe_div("amount", total), 2), F.lit(0.0))
+    share = F.coalesce(pct("amount", total), F.lit(0.0))
     return full.withColumn("pct_of_total", share)
 
 

@@ -56,10 +56,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     setting is an error, because a machine-local folder would not survive
     the loss of an executor.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if path:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(path)
         return path
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
