@@ -66,8 +66,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
     path = tempfile.mkdtemp(prefix="ledgerlake-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    # the setting itself is fixed at start-up; the context accepts a folder at run time
+    sc.setCheckpointDir(path)
     return path
 
 

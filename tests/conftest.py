@@ -21,10 +21,8 @@ def data_root() -> str:
 def spark():
     s = get_session("local[4]", shuffle_partitions=8, extra={"spark.driver.memory": "4g"})
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="ledgerlake-tests-")
-        s.conf.set("spark.checkpoint.dir", path)
-        s.sparkContext.setCheckpointDir(path)
+    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlake-tests-"))
     yield s
     s.stop()
 
