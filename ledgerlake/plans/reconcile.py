@@ -13,13 +13,12 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlake.functions.columns import as_date, lit_date, pct
 from ledgerlake.operators.matching import AbsBand, DayBand, RatioBand, band_join, mutual_best, rank_within
 from ledgerlake.plans import staging as st
 from ledgerlake.plans.facts import DEFAULT_AS_OF, bank_fact, fact_payments, payments, sales_lines, shipments
-from ledgerlake.session import new_work_path, ship_package
+from ledgerlake.session import cut_lineage, new_work_path, ship_package
 from ledgerlake.sources.tables import Lake
 
 BANK_WINDOW_DAYS = 7
@@ -221,51 +220,76 @@ def link_order_shipment(pay: DataFrame, ship: DataFrame, days: int = 7, tol: flo
 
 # ---------------------------------------------------------------- allocations
 
-def _greedy_fold(cap_col: str, running_name: str):
-    """Per-group sequential fold in allocation id order: accept while the running
-    accepted sum stays within the cap; a rejected row does not count."""
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("allocation_id")
-        total = 0
-        ok, paid = [], []
-        for amt, cap, prior_ok in zip(pdf["amount"], pdf[cap_col], pdf["_stage_ok"]):
-            if not prior_ok:
-                ok.append(False)
-                paid.append(None)
-                continue
-            if cap is not None and total + amt <= cap:
-                total += amt
-                ok.append(True)
-                paid.append(total)
-            else:
-                ok.append(False)
-                paid.append(None)
-        pdf = pdf.copy()
-        pdf[running_name] = paid
-        pdf["_pass"] = ok
-        return pdf
-    return fold
-
-
-def _extend(schema: T.StructType, extra) -> T.StructType:
-    """A new schema with extra fields (``StructType.add`` would change the frame's cached schema)."""
-    return T.StructType(list(schema.fields) + [T.StructField(n, t, True) for n, t in extra])
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Component label of every node of a graph given as ``(left, right)`` string edges.
+
+    Min-label propagation: each round every node takes the smallest label among
+    itself and its neighbours; rounds repeat until no label changes, so the
+    result is exact whatever the diameter.  Each round is checkpointed to the
+    shared folder, which keeps the plan of later rounds short.
+    """
+    e = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).distinct()
+    labels = cut_lineage(e.select(F.col("a").alias("node")).union(e.select(F.col("b").alias("node"))).distinct()
+                         .withColumn("label", F.col("node")))
+    while True:
+        la = labels.select(F.col("node").alias("a"), F.col("label").alias("la"))
+        lb = labels.select(F.col("node").alias("b"), F.col("label").alias("lb"))
+        m = e.join(la, "a").join(lb, "b").select("a", "b", F.least("la", "lb").alias("m"))
+        proposals = m.select(F.col("a").alias("node"), "m").union(m.select(F.col("b").alias("node"), "m"))
+        new = labels.join(proposals.groupBy("node").agg(F.min("m").alias("m")), "node", "left").select(
+            "node", F.least("label", F.coalesce("m", "label")).alias("label"))
+        new = cut_lineage(new)
+        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") < F.col("old"))
+        if changed.limit(1).count() == 0:
+            return new
+        labels = new
+
+
+def _fold_component(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Apply one component's allocations in allocation-id order: accept a row when both the
+    payment's and the document's accepted totals stay within their amounts."""
+    pdf = pdf.sort_values("allocation_id").copy()
+    pay_sum, doc_sum = {}, {}
+    reasons, paid = [], []
+    for pid, kind, tid, amt, pay_cap, doc_cap in zip(pdf["payment_id"], pdf["target_kind"], pdf["target_id"],
+                                                     pdf["amount"], pdf["pay_cap"], pdf["doc_cap"]):
+        doc = (kind, tid)
+        if pay_sum.get(pid, 0) + amt > pay_cap:
+            reasons.append("exceeds_payment")
+            paid.append(None)
+        elif doc_sum.get(doc, 0) + amt > doc_cap:
+            reasons.append("exceeds_document")
+            paid.append(None)
+        else:
+            pay_sum[pid] = pay_sum.get(pid, 0) + amt
+            doc_sum[doc] = doc_sum.get(doc, 0) + amt
+            reasons.append(None)
+            paid.append(doc_sum[doc])
+    pdf["reason"] = reasons
+    pdf["new_paid"] = paid
+    return pdf[["allocation_id", "payment_id", "target_kind", "target_id", "amount", "reason", "new_paid"]]
+
+
+FOLD_SCHEMA = ("allocation_id long, payment_id long, target_kind string, target_id long, amount decimal(18,2), "
+               "reason string, new_paid decimal(28,2)")
 
 
 def allocate_payments(allocs: DataFrame, pays: DataFrame, invoices: DataFrame, bills: DataFrame) -> DataFrame:
     """Validate allocations and apply them in allocation-id order.
 
-    Static checks are joins; the two running-balance checks are sequential
-    folds, first per payment, then per target document over the rows the
-    payment fold accepted (``groupBy().applyInPandas``, one small group per
-    payment or document).
+    Static checks (targets, unknown ids, tenant, document state) are joins.
+    The running-balance checks are a sequential fold in which a payment's and
+    a document's accepted totals depend on each other, so allocations are
+    grouped by connected component of the payment-document graph and each
+    component is folded in one ``applyInPandas`` group; a component is as large
+    as the web of payments and documents it links, not the table.
     """
     a = allocs.select(F.col("id").alias("allocation_id"), "org_id", "payment_id", "ar_invoice_id", "ap_bill_id",
                       F.col("allocated_amount").alias("amount"), "target")
-    a = a.withColumn("target_kind", F.when(F.col("target") == "invoice", "invoice")
-                     .when(F.col("target") == "bill", "bill"))
-    a = a.withColumn("target_id", F.when(F.col("target") == "invoice", F.col("ar_invoice_id"))
-                     .when(F.col("target") == "bill", F.col("ap_bill_id")))
+    a = a.select("*", F.when(F.col("target") == "invoice", "invoice").when(F.col("target") == "bill", "bill")
+                 .alias("target_kind"),
+                 F.when(F.col("target") == "invoice", F.col("ar_invoice_id"))
+                 .when(F.col("target") == "bill", F.col("ap_bill_id")).alias("target_id"))
     p = pays.select(F.col("id").alias("payment_id"), F.col("org_id").alias("_p_org"), F.col("amount").alias("_p_amount"))
     docs = (invoices.select(F.lit("invoice").alias("target_kind"), F.col("id").alias("target_id"),
                             F.col("org_id").alias("_t_org"), F.col("status").alias("_t_status"),
@@ -281,24 +305,25 @@ def allocate_payments(allocs: DataFrame, pays: DataFrame, invoices: DataFrame, b
               .when(~(F.col("org_id").eqNullSafe(F.col("_p_org")) & F.col("org_id").eqNullSafe(F.col("_t_org"))),
                     "tenant_mismatch")
               .when(F.col("_t_status").isin("draft", "cancelled"), "draft_or_cancelled"))
-    j = j.withColumn("static_reason", reason)
-    base = j.select("allocation_id", "payment_id", "target_kind", "target_id", "amount",
-                    F.col("_p_amount").cast("decimal(28,2)").alias("pay_cap"),
-                    F.col("_t_total").cast("decimal(28,2)").alias("doc_cap"), "static_reason",
-                    F.col("static_reason").isNull().alias("_stage_ok"))
-    schema1 = _extend(base.schema, [("pay_running", T.DecimalType(28, 2)), ("_pass", T.BooleanType())])
+    base = cut_lineage(j.select("allocation_id", "payment_id", "target_kind", "target_id", "amount",
+                                F.col("_p_amount").cast("decimal(28,2)").alias("pay_cap"),
+                                F.col("_t_total").cast("decimal(28,2)").alias("doc_cap"),
+                                reason.alias("static_reason")))
+    valid = base.where(F.col("static_reason").isNull()).select(
+        "*", F.concat(F.lit("p:"), F.col("payment_id").cast("string")).alias("_pn"),
+        F.concat_ws(":", "target_kind", F.col("target_id").cast("string")).alias("_dn"))
+    comp = connected_components(valid, "_pn", "_dn")
+    grouped = valid.join(comp.select(F.col("node").alias("_pn"), F.col("label").alias("_component")), "_pn")
     ship_package(allocs.sparkSession)
-    s1 = base.groupBy("payment_id").applyInPandas(_greedy_fold("pay_cap", "pay_running"), schema1)
-    s1 = s1.withColumn("pay_reason", F.when(F.col("_stage_ok") & ~F.col("_pass"), "exceeds_payment"))
-    s1 = s1.withColumn("_stage_ok", F.col("_pass")).drop("_pass")
-    schema2 = _extend(s1.schema, [("new_paid", T.DecimalType(28, 2)), ("_pass", T.BooleanType())])
-    s2 = s1.groupBy("target_kind", "target_id").applyInPandas(_greedy_fold("doc_cap", "new_paid"), schema2)
-    doc_reason = F.when(F.col("_stage_ok") & ~F.col("_pass"), "exceeds_document")
-    final_reason = F.coalesce(F.col("static_reason"), F.col("pay_reason"), doc_reason)
-    return s2.select("allocation_id", "payment_id", "target_kind", "target_id", "amount",
-                     F.when(final_reason.isNull(), "applied").otherwise("rejected").alias("outcome"),
-                     final_reason.alias("reason"),
-                     F.when(final_reason.isNull(), F.col("new_paid")).alias("new_paid"))
+    folded = grouped.select("_component", "allocation_id", "payment_id", "target_kind", "target_id", "amount",
+                            "pay_cap", "doc_cap").groupBy("_component").applyInPandas(_fold_component, FOLD_SCHEMA)
+    rejected = base.where(F.col("static_reason").isNotNull()).select(
+        "allocation_id", "payment_id", "target_kind", "target_id", "amount", F.col("static_reason").alias("reason"),
+        F.lit(None).cast("decimal(28,2)").alias("new_paid"))
+    out = folded.unionByName(rejected)
+    return out.select("allocation_id", "payment_id", "target_kind", "target_id", "amount",
+                      F.when(F.col("reason").isNull(), "applied").otherwise("rejected").alias("outcome"), "reason",
+                      F.when(F.col("reason").isNull(), F.col("new_paid")).alias("new_paid"))
 
 
 def roll_up_paid(applied: DataFrame, docs: DataFrame, kind: str) -> DataFrame:

@@ -140,3 +140,38 @@ def test_versioned_table_commit_and_rerun(spark):
     t.commit(spark.createDataFrame([(1, "a")], "k long, v string"))
     t.commit(t.read().union(spark.createDataFrame([(2, "b")], "k long, v string")))
     assert t.versions() == [1, 2] and t.read().count() == 2 and t.read(1).count() == 1
+
+
+def test_connected_components_chain_and_islands(spark):
+    edges = spark.createDataFrame([("p:1", "i:1"), ("p:2", "i:1"), ("p:2", "i:2"), ("p:3", "i:2"), ("p:9", "b:9")],
+                                  "a string, b string")
+    labels = {r["node"]: r["label"] for r in reconcile.connected_components(edges, "a", "b").collect()}
+    chain = {labels[n] for n in ["p:1", "i:1", "p:2", "i:2", "p:3"]}
+    assert len(chain) == 1 and labels["p:9"] == labels["b:9"] != next(iter(chain))
+
+
+def test_allocation_apply_equals_global_sequential_fold(spark, sf001):
+    from ledgerlake.plans import staging as st
+    lake = Lake(spark, sf001)
+    inv, bills = st.app_invoices_current(lake.app_invoices), st.ap_bills_current(lake.ap_bills)
+    pays, allocs = st.app_payments_current(lake.app_payments), st.allocations_current(lake.payment_allocations)
+    got = reconcile.allocate_payments(allocs, pays, inv, bills).toPandas().sort_values("allocation_id")
+    pay_amt = {r["id"]: r["amount"] for r in pays.select("id", "amount").collect()}
+    doc = {("invoice", r["id"]): r["total_amount"] for r in inv.select("id", "total_amount").collect()}
+    doc.update({("bill", r["id"]): r["total_amount"] for r in bills.select("id", "total_amount").collect()})
+    static = {"both_targets", "no_target", "unknown_payment", "unknown_target", "tenant_mismatch", "draft_or_cancelled"}
+    ps, ds = {}, {}
+    for row in got.itertuples():
+        if row.reason in static:
+            continue
+        d = (row.target_kind, row.target_id)
+        if ps.get(row.payment_id, 0) + row.amount > pay_amt[row.payment_id]:
+            expected = "exceeds_payment"
+        elif ds.get(d, 0) + row.amount > doc[d]:
+            expected = "exceeds_document"
+        else:
+            expected = None
+            ps[row.payment_id] = ps.get(row.payment_id, 0) + row.amount
+            ds[d] = ds.get(d, 0) + row.amount
+            assert row.new_paid == ds[d]
+        assert (row.reason if isinstance(row.reason, str) else None) == expected, row
