@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import (blank_to_null, clamp_nonneg, decode_yyyymmdd, int_before_dot,
-                                          month_start_from_yyyymm, norm_code, parse_text_date,
+                                          month_start_from_yyyymm, parse_text_date,
                                           surrogate_key)
 from ledgerlake.operators.dedup import asc_wins, distinct_by, latest_version, present
 from ledgerlake.operators.lookups import (lookup_code, normalise_code_maps, with_latest_rate,
