@@ -4,8 +4,8 @@ WITH o AS (
     SELECT *, try_cast(split_part(trim(order_id), '.', 1) AS BIGINT) AS order_no,
            row_number() OVER (PARTITION BY try_cast(split_part(trim(order_id), '.', 1) AS BIGINT)
                               ORDER BY ingested_at DESC,
-                                       -- equal ingest times: the greatest row wins, NULL lowest
-                                       order_id DESC NULLS LAST, customer_id DESC NULLS LAST, customer_name DESC NULLS LAST, customer_email DESC NULLS LAST, customer_phone DESC NULLS LAST, order_date DESC NULLS LAST, order_status DESC NULLS LAST, order_amount DESC NULLS LAST, payment_method DESC NULLS LAST, payment_status DESC NULLS LAST, payment_date DESC NULLS LAST, shipping_address DESC NULLS LAST, shipping_city DESC NULLS LAST, shipping_country DESC NULLS LAST, shipping_date DESC NULLS LAST, delivery_date DESC NULLS LAST, carrier DESC NULLS LAST, tracking_number DESC NULLS LAST, product_id DESC NULLS LAST, product_category DESC NULLS LAST, ratings DESC NULLS LAST) AS rn
+                                       -- equal ingest times: the greatest row of the used columns wins, NULL lowest
+                                       order_id DESC NULLS LAST, customer_id DESC NULLS LAST, customer_email DESC NULLS LAST, order_date DESC NULLS LAST, payment_date DESC NULLS LAST, payment_status DESC NULLS LAST, order_status DESC NULLS LAST, order_amount DESC NULLS LAST, payment_method DESC NULLS LAST, shipping_country DESC NULLS LAST) AS rn
     FROM shop_orders
   ) WHERE rn = 1
 ), m AS {{load_code_maps}},

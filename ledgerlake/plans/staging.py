@@ -152,9 +152,19 @@ def stg_ar_invoices(raw: DataFrame, fx: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- shop orders
 
-def latest_orders(orders: DataFrame) -> DataFrame:
-    """Newest delivery of each order number (greatest ingested_at)."""
-    o = orders.withColumn("order_no", int_before_dot("order_id"))
+# Source columns each order model reads; the newest delivery is chosen among these only,
+# so the scan never reads the long free-text columns it does not use.
+PAYMENT_SOURCE = ["order_id", "customer_id", "customer_email", "order_date", "payment_date", "payment_status",
+                  "order_status", "order_amount", "payment_method", "shipping_country", "ingested_at"]
+SHIPMENT_SOURCE = ["order_id", "customer_id", "order_status", "shipping_date", "delivery_date", "carrier", "ratings",
+                   "ingested_at"]
+
+
+def latest_orders(orders: DataFrame, cols=None) -> DataFrame:
+    """Newest delivery of each order number (greatest ingested_at; equal times resolved on
+    the projected columns, left to right, NULL lowest)."""
+    o = orders if cols is None else orders.select(*cols)
+    o = o.select("*", int_before_dot("order_id").alias("order_no"))
     return latest_version(o, "order_no", ["ingested_at"])
 
 
@@ -168,7 +178,8 @@ def effective_payment_status(payment_status, order_status) -> F.Column:
 
 def stg_payments(orders: DataFrame, maps: DataFrame, fx: DataFrame, keep_extra=()) -> DataFrame:
     """One payment per order number from its newest delivery; VND amount, method code."""
-    o = latest_orders(orders)
+    extra = [c for c in keep_extra if c not in PAYMENT_SOURCE]
+    o = latest_orders(orders, PAYMENT_SOURCE + extra)
     base = ["order_no", "customer_id", "customer_email", "order_date", "payment_date", "payment_status",
             "order_status", "order_amount", "payment_method", "shipping_country"]
     o = o.select(*base, *[c for c in keep_extra if c not in base])
@@ -195,7 +206,7 @@ PAYMENT_COLUMNS = ["payment_id", "customer_no", "customer_email", "order_date",
 
 def stg_shipments(orders: DataFrame, maps: DataFrame) -> DataFrame:
     """Shipments of orders whose newest delivery has a shipping date."""
-    o = latest_orders(orders).where(F.col("shipping_date").isNotNull())
+    o = latest_orders(orders, SHIPMENT_SOURCE).where(F.col("shipping_date").isNotNull())
     o = lookup_code(o, maps, "carrier", "carrier", "carrier_code", "service_level",
                     default="OTHER", attribute_default="standard")
     os_ = F.lower(F.trim("order_status"))
@@ -221,13 +232,15 @@ def stg_shipments(orders: DataFrame, maps: DataFrame) -> DataFrame:
 
 def app_invoices_current(invoices: DataFrame) -> DataFrame:
     """Newest saved version of each application invoice, status normalised."""
-    cur = latest_version(invoices, "id", [
+    cols = ["id", "org_id", "invoice_no", "customer_id", "issue_date", "due_date", "total_amount", "paid_amount",
+            "status", "updated_at"]
+    cur = latest_version(invoices.select(*cols), "id", [
         "updated_at", "paid_amount", "status",
         present("org_id") & present("customer_id") & present("due_date")])
     return cur.select(
         "id", "org_id", "invoice_no", "customer_id", "issue_date", "due_date", "total_amount",
         "paid_amount", (F.col("total_amount") - F.coalesce(F.col("paid_amount"), F.lit(0))).alias("remaining"),
-        F.lower(F.trim("status")).alias("status"), "updated_at", "notes", "created_at")
+        F.lower(F.trim("status")).alias("status"), "updated_at")
 
 
 APP_INVOICE_COLUMNS = ["id", "org_id", "invoice_no", "customer_id", "issue_date", "due_date", "total_amount",
@@ -236,7 +249,9 @@ APP_INVOICE_COLUMNS = ["id", "org_id", "invoice_no", "customer_id", "issue_date"
 
 def ap_bills_current(bills: DataFrame) -> DataFrame:
     """Newest saved version of each bill (ties as for invoices), status normalised."""
-    cur = latest_version(bills, "id", [
+    cols = ["id", "org_id", "bill_no", "supplier_id", "issue_date", "due_date", "total_amount", "paid_amount",
+            "status", "updated_at"]
+    cur = latest_version(bills.select(*cols), "id", [
         "updated_at", "paid_amount", "status",
         present("org_id") & present("supplier_id") & present("due_date")])
     return cur.select(
@@ -247,7 +262,9 @@ def ap_bills_current(bills: DataFrame) -> DataFrame:
 
 def app_payments_current(payments: DataFrame) -> DataFrame:
     """Newest version of each application payment, kept only with a positive amount."""
-    cur = latest_version(payments, "id", ["updated_at", "amount", present("org_id")])
+    cols = ["id", "org_id", "account_id", "transaction_date", "amount", "payment_method", "reference_code",
+            "updated_at"]
+    cur = latest_version(payments.select(*cols), "id", ["updated_at", "amount", present("org_id")])
     return cur.where(F.col("amount") > 0).select(
         "id", "org_id", "account_id", "transaction_date", "amount",
         F.lower(F.trim("payment_method")).alias("method"), "reference_code", "updated_at")
@@ -255,7 +272,8 @@ def app_payments_current(payments: DataFrame) -> DataFrame:
 
 def allocations_current(allocs: DataFrame) -> DataFrame:
     """Newest version of each allocation with a positive amount and its target kind."""
-    cur = latest_version(allocs, "id", ["updated_at", "allocated_amount", asc_wins("payment_id")])
+    cols = ["id", "org_id", "payment_id", "ar_invoice_id", "ap_bill_id", "allocated_amount", "updated_at"]
+    cur = latest_version(allocs.select(*cols), "id", ["updated_at", "allocated_amount", asc_wins("payment_id")])
     inv, bill = F.col("ar_invoice_id").isNotNull(), F.col("ap_bill_id").isNotNull()
     target = F.when(inv & ~bill, "invoice").when(bill & ~inv, "bill").otherwise("invalid")
     return cur.where(F.col("allocated_amount") > 0).select(

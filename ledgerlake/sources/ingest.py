@@ -39,7 +39,10 @@ def ingest_bank_txns(bank: DataFrame) -> DataFrame:
 def ingest_shop_orders(orders: DataFrame, code_maps: DataFrame) -> DataFrame:
     """Newest delivery per order with normalised codes, phone and e-mail."""
     maps = normalise_code_maps(code_maps)
-    o = orders.withColumn("order_no", int_before_dot("order_id"))
+    cols = ["order_id", "customer_id", "customer_email", "customer_phone", "order_date", "order_status",
+            "order_amount", "payment_method", "payment_status", "payment_date", "carrier", "shipping_country",
+            "ingested_at"]
+    o = orders.select(*cols, int_before_dot("order_id").alias("order_no"))
     o = latest_version(o, "order_no", ["ingested_at"])
     o = lookup_code(o, maps, "payment_method", "payment_method", "payment_method_code", default="OTHER")
     o = lookup_code(o, maps, "carrier", "carrier", "carrier_code", default="OTHER")

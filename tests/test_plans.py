@@ -36,3 +36,9 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_seed_lookups_are_broadcast(spark, sf001):
     plan = _plan(staging.build_stg_payments(spark, sf001))
     assert plan.count("BroadcastHashJoin") >= 3
+
+
+def test_order_dedup_keeps_column_pruning(spark, sf001):
+    plan = _plan(staging.build_stg_payments(spark, sf001))
+    scans = [s for s in re.findall(r"FileScan parquet \[([^\]]*)\]", plan) if "order_id" in s]
+    assert scans and all("shipping_address" not in s and "tracking_number" not in s for s in scans)
