@@ -23,7 +23,7 @@ from ledgerlake.sources.tables import Lake
 
 BANK_WINDOW_DAYS = 7
 BANK_AMOUNT_TOL = 0.10
-AUTO_MATCH_DAY = dt.date(2024, 6, 14)
+AUTO_MATCH_DAY = dt.date(2024, 5, 31)
 
 
 # ---------------------------------------------------------------- bank <-> payment
