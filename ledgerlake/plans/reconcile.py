@@ -64,17 +64,15 @@ def link_bank_payment(fact_bank: DataFrame, pay: DataFrame, days: int = BANK_WIN
         [F.col("total_score").desc(), "_adiff", "_gap", "payment_id"],
         [F.col("total_score").desc(), "_adiff", "_gap", "bank_txn_id"])
     conf = F.when(F.col("total_score") >= 80, "HIGH").when(F.col("total_score") >= 50, "MEDIUM").otherwise("LOW")
-    cols = ["bank_txn_id", "bank_date", "bank_amount_vnd", "payment_id", "payment_date", "payment_amount_vnd",
-            "amount_score", "date_score", "name_score", "total_score"]
-    matched = best.select(*cols, conf.alias("match_confidence"))
-    unmatched = left.join(matched.select("bank_txn_id"), "bank_txn_id", "left_anti").select(
-        "bank_txn_id", "bank_date", "bank_amount_vnd", F.lit(None).cast("bigint").alias("payment_id"),
-        F.lit(None).cast("date").alias("payment_date"), F.lit(None).cast("double").alias("payment_amount_vnd"),
-        F.lit(0).alias("amount_score"), F.lit(0).alias("date_score"), F.lit(0).alias("name_score"),
-        F.lit(0).alias("total_score"), F.lit("UNMATCHED").alias("match_confidence"))
-    out = matched.unionByName(unmatched)
+    scores = ["amount_score", "date_score", "name_score", "total_score"]
+    kept = best.select("bank_txn_id", "payment_id", "payment_date", "payment_amount_vnd", *scores,
+                       conf.alias("match_confidence"))
+    # every eligible inflow once: kept pairs carry their payment, the rest are left for review
+    out = left.select("bank_txn_id", "bank_date", "bank_amount_vnd").join(kept, "bank_txn_id", "left")
     key = F.concat_ws("_", "bank_txn_id", F.coalesce(F.col("payment_id").cast("string"), F.lit("unmatched")))
-    return out.select(key.alias("match_key"), *cols, "match_confidence")
+    return out.select(key.alias("match_key"), "bank_txn_id", "bank_date", "bank_amount_vnd", "payment_id",
+                      "payment_date", "payment_amount_vnd", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in scores],
+                      F.coalesce(F.col("match_confidence"), F.lit("UNMATCHED")).alias("match_confidence"))
 
 
 def unmatched_bank(links: DataFrame, fact_bank: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
