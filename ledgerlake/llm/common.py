@@ -36,19 +36,19 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def blocks(batches: Iterator[pa.RecordBatch], text: str, max_chars: int) -> Iterator[pa.Table]:
-    """Regroup Arrow batches into tables of about ``max_chars`` bytes of text; one longer row stands alone."""
+def blocks(batches: Iterator[pa.RecordBatch], text: str, max_chars: int, max_rows: int = 50_000) -> Iterator[pa.Table]:
+    """Regroup Arrow batches into tables of up to ``max_chars`` bytes of text; one longer row stands alone."""
     held: list[pa.RecordBatch] = []
-    total = 0
+    total = rows = 0
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
         start = 0
         for row, size in enumerate(sizes):
-            if total and total + size > max_chars:
+            if rows and (total + size > max_chars or rows == max_rows):
                 held.append(batch.slice(start, row - start))
                 yield pa.Table.from_batches(held)
-                held, total, start = [], 0, row
-            total += int(size)
+                held, total, rows, start = [], 0, 0, row
+            total, rows = total + int(size), rows + 1
         held.append(batch.slice(start))
     if sum(b.num_rows for b in held):
         yield pa.Table.from_batches(held)

@@ -60,9 +60,7 @@ class DigestIndex:
 
 def drop_copies(docs: DataFrame, index: DigestIndex, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns: one for each text new to the index."""
-    kept = (index.add(docs, doc_id, text).where("kept")
-            .select(F.col("text_sha256").alias("__digest"), F.col("keep_id").alias("__keep_id")))
-    rows = docs.withColumn("__text_digest", F.sha2(text_or_empty(text), 256))
-    return (rows.join(kept, (F.col("__text_digest") == F.col("__digest"))
-                      & F.col(doc_id).cast("long").eqNullSafe(F.col("__keep_id")), "left_semi")
-            .dropDuplicates(["__text_digest"]).drop("__text_digest"))
+    row = lambda digest, number: F.concat_ws(":", digest, number.cast("long").cast("string"))
+    kept = index.add(docs, doc_id, text).where("kept").select(row(F.col("text_sha256"), F.col("keep_id")).alias("__kept"))
+    rows = docs.withColumn("__row", row(F.sha2(text_or_empty(text), 256), F.col(doc_id)))
+    return rows.join(kept, F.col("__row") == F.col("__kept"), "left_semi").dropDuplicates(["__row"]).drop("__row")

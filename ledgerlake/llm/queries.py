@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import digest_index, html_text, lang_id, license_scan, mixing
+from ledgerlake.llm import bpe, digest_index, html_text, lang_id, license_scan, likelihood, mixing, ngram_join, surrogates, vector_dedup
 from ledgerlake.llm.common import read_table
 from ledgerlake.session import new_work_path
 
@@ -41,3 +44,36 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     prototypes = lang_id.train_prototypes(docs.where(~lang_id.held_out()))
     rows = docs.select("doc_id", "text", lang_id.held_out().alias("held_out"))
     return lang_id.identify_language(rows, prototypes).drop("text")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of every document and the bytes they decode to, as digests.
+
+    ``tokenizer_dir`` holds the vocabulary files and defaults to the environment's TOKENIZER_DIR.
+    """
+    ranks = bpe.read_ranks(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / "byte_bpe_multi_50k.tiktoken")
+    decoded = bpe.decode_documents(bpe.encode_documents(read_table(spark, data_dir, "documents"), ranks), ranks)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-equal documents: share of common 4-word shingles of at least 0.85."""
+    return ngram_join.join_similar(read_table(spark, data_dir, "documents"))
+
+
+def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-equal embeddings: cosine of at least 0.95."""
+    return vector_dedup.link_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pseudo-likelihood of every document under a network trained on all of them."""
+    return likelihood.pseudo_likelihood(read_table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str, key: str = "change me") -> DataFrame:
+    """Every document with surrogates in place of personal data; pass a secret ``key`` of your own."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, key)
