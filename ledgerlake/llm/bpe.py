@@ -10,20 +10,20 @@ its id comes from the token table, so it stays out of the shuffle.
 from __future__ import annotations
 
 import base64
-import hashlib
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import blocks, pack_strings, unpack_strings
+from ledgerlake.llm.common import block_key, blocks, pack_strings, unpack_strings
 from ledgerlake.session import ship_package
 
 #: Cuts a text into the words that are encoded separately.
@@ -38,10 +38,6 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(number) for token, number in map(bytes.split, Path(path).read_bytes().splitlines())}
 
 
-def _block_key(packed: bytes) -> int:
-    return int.from_bytes(hashlib.blake2b(packed, digest_size=8).digest(), "little", signed=True)
-
-
 def _split(texts: pa.ChunkedArray) -> Iterator[list[str]]:
     pattern = regex.compile(SPLIT)
     for text in texts:
@@ -73,7 +69,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "do
             for word in sorted(w.encode() for w in distinct):
                 if word not in table.value:
                     parts[zlib.crc32(word) % ranges].append(word)
-            key = _block_key(data)
+            key = block_key(data)
             found = [(k, zstandard.compress(pack_strings(p))) for k, p in enumerate(parts) if p]
             yield pa.RecordBatch.from_pydict({"part": pa.array([k for k, _ in found], pa.int32()),
                                               "block": pa.array([key] * len(found), pa.int64()),
@@ -94,7 +90,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "do
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, data in packed(batches):
-            yield pa.RecordBatch.from_pydict({"block": pa.array([_block_key(data)], pa.int64()),
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block_key(data)], pa.int64()),
                                               "doc_ids": pa.array([block.column("doc_id").to_pylist()], pa.list_(block.schema.field("doc_id").type)),
                                               "texts": pa.array([zstandard.compress(data)], pa.binary())})
 
@@ -104,19 +100,20 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "do
         for row in right.select(["words", "ids"]).to_pylist():
             ids.update(zip(unpack_strings(zstandard.decompress(row["words"])),
                            unpack_strings(zstandard.decompress(row["ids"])), strict=True))
-        pattern, found = regex.compile(SPLIT), {}
 
-        def of(word: str) -> bytes:
-            data = word.encode()
-            number = table.value.get(data)
-            found[word] = ids[data] if number is None else number.to_bytes(4, "little")
-            return found[word]
+        class Words(dict):
+            def __missing__(self, word: str) -> bytes:
+                data = word.encode()
+                number = table.value.get(data)
+                self[word] = ids[data] if number is None else number.to_bytes(4, "little")
+                return self[word]
 
+        find, of = regex.compile(SPLIT).findall, Words().__getitem__
         doc_ids, encoded = [], []
         for row in left.select(["doc_ids", "texts"]).to_pylist():
             for number, data in zip(row["doc_ids"], unpack_strings(zstandard.decompress(row["texts"])), strict=True):
                 doc_ids.append(number)
-                encoded.append(np.frombuffer(b"".join([found.get(w) or of(w) for w in pattern.findall(data.decode())]), np.uint32))
+                encoded.append(np.frombuffer(b"".join(map(of, find(data.decode()))), np.uint32))
         offsets = np.cumsum([0, *map(len, encoded)])
         values = np.concatenate([*encoded, np.empty(0, np.uint32)]).astype(np.int32)
         return pa.table({"doc_id": pa.array(doc_ids, left.schema.field("doc_ids").type.value_type),
@@ -135,12 +132,27 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "id
     """
     spark = encoded.sparkSession
     ship_package(spark)
-    tokens = spark.sparkContext.broadcast({number: token for token, number in ranks.items()})
+    size = 1 + max(ranks.values(), default=-1)
+    tokens = [b""] * size
+    for token, number in ranks.items():
+        tokens[number] = token
+    table = spark.sparkContext.broadcast((np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)])))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        data, starts = table.value
         for batch in batches:
-            data = [None if x.as_py() is None else b"".join(map(tokens.value.__getitem__, x.values.to_numpy().tolist()))
-                    for x in batch.column(ids)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], [*batch.schema.names, out])
+            lists = batch.column(ids)
+            for low in range(0, max(1, len(lists)), 256):  # bounds the bytes that are put together at once
+                part = lists.slice(low, 256)
+                numbers = part.flatten().to_numpy(zero_copy_only=False)
+                if len(numbers) and not 0 <= numbers.min() <= numbers.max() < size:
+                    raise ValueError("a token id is not in the vocabulary")
+                length = starts[numbers + 1] - starts[numbers]
+                ends = np.concatenate([[0], np.cumsum(length)])
+                place = np.arange(ends[-1]) + np.repeat(starts[numbers] - ends[:-1], length)
+                of_list = ends[np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False))])]
+                joined = pa.BinaryArray.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(of_list.astype(np.int32)), pa.py_buffer(data[place])])
+                joined = pc.if_else(part.is_valid(), joined, None)
+                yield pa.RecordBatch.from_arrays([*batch.slice(low, 256).columns, joined], [*batch.schema.names, out])
 
     return encoded.mapInArrow(decode, encoded.withColumn(out, F.lit(b"")).schema)

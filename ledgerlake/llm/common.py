@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import struct
 from collections.abc import Iterator
 
@@ -54,6 +55,11 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str, max_chars: int, max_row
         yield pa.Table.from_batches(held)
 
 
+def block_key(data: bytes) -> int:
+    """Names a block by its contents, so that a repeated task gives it the same name."""
+    return int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)
+
+
 def pack_strings(values: list[bytes]) -> bytes:
     """Byte strings as one: their number, their lengths, then their bytes."""
     return struct.pack(f"<I{len(values)}I", len(values), *map(len, values)) + b"".join(values)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import blocks, stored
+from ledgerlake.llm.common import block_key, blocks, stored
 from ledgerlake.llm.components import connected_components, in_block_pairs, roots
 from ledgerlake.session import ship_package
 
@@ -121,7 +121,7 @@ def _repeated(rows: DataFrame, n: int) -> DataFrame:
             order = np.argsort(part, kind="stable")
             cuts = np.searchsorted(part[order], np.arange(ranges + 1))
             low = (grams & np.uint64(0xFFFFFFFF)).astype(np.uint32)[order]
-            owner, block = owner[order], int(keys.min())
+            owner, block = owner[order], block_key(keys.tobytes())
             for k in range(ranges):
                 a, b = cuts[k], cuts[k + 1]
                 yield pa.RecordBatch.from_pydict({
@@ -150,13 +150,27 @@ def _repeated(rows: DataFrame, n: int) -> DataFrame:
         for p, s in zip(parts, starts, strict=False):
             if p["here"]:
                 counts[s:s + len(p["here"]) // 8] += np.frombuffer(p["here"], np.int64)
-        block = np.repeat([p["block"] for p in parts], [len(k) for k in keys])
-        some = counts > 0
-        return pa.table({"set_key": every[some], "block": block[some], "repeated": counts[some]})
+        out: dict[str, list] = {"block": [], "keys": [], "places": [], "counts": []}
+        for p, s, k in zip(parts, starts, keys, strict=False):
+            places = np.flatnonzero(counts[s:s + len(k)])
+            for name, value in zip(out, (p["block"], p["keys"] if p["here"] else b"", places.astype(np.uint16).tobytes(),
+                                         counts[s:s + len(k)][places].astype(np.uint32).tobytes()), strict=True):
+                out[name].append(value)
+        return pa.table(out)
+
+    def add(group: pa.Table) -> pa.Table:
+        """Sum of a block's counts over all hash ranges."""
+        parts = group.to_pylist()
+        keys = np.frombuffer(max((p["keys"] for p in parts), key=len), np.int64)
+        counts = np.zeros(len(keys), np.int64)
+        for p in parts:
+            counts[np.frombuffer(p["places"], np.uint16)] += np.frombuffer(p["counts"], np.uint32)
+        return pa.table({"set_key": keys[counts > 0], "repeated": counts[counts > 0]})
 
     dealt = rows.mapInArrow(deal, "part int, block long, keys binary, grams binary, owners binary, here binary")
-    counts = dealt.groupBy("part").applyInArrow(count, "set_key long, block long, repeated long")
-    return counts.groupBy("set_key", "block").agg(F.sum("repeated").alias("repeated")).groupBy("set_key").agg(F.max("repeated").alias("repeated"))
+    counts = dealt.groupBy("part").applyInArrow(count, "block long, keys binary, places binary, counts binary")
+    sums = counts.groupBy("block").applyInArrow(add, "set_key long, repeated long")
+    return sums.groupBy("set_key").agg(F.max("repeated").alias("repeated"))
 
 
 def _product(percent: int):
