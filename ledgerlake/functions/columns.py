@@ -120,8 +120,8 @@ def decode_yyyymmdd(c) -> Column:
 
 
 def parse_text_date(c) -> Column:
-    """Date from 'yyyy-MM-dd' or 'yyyy/MM/dd' text (first 10 characters); bad -> NULL."""
-    t = F.substring(F.trim(col(c)), 1, 10)
+    """Date from 'yyyy-MM-dd' or 'yyyy/MM/dd' text, with or without a time of day; anything else -> NULL."""
+    t = F.regexp_replace(F.trim(col(c)), r"^(\d{4}[-/]\d{2}[-/]\d{2}) \d{2}:\d{2}:\d{2}$", "$1")
     return F.coalesce(F.try_to_date(t, "yyyy-MM-dd"), F.try_to_date(t, "yyyy/MM/dd"))
 
 

@@ -85,15 +85,14 @@ def lookup_code(df: DataFrame, maps: DataFrame, name: str, source, target_out: s
 def assign_by_position(df: DataFrame, key, lookup: DataFrame, order_col: str, out_cols) -> DataFrame:
     """Attach the lookup row numbered ``(key mod n) + 1`` in ``order_col`` order.
 
-    Numbering is a single-partition window, so it is applied only to a seed
-    whose size is checked first.
+    The numbers need one ordered pass over the lookup; the lookup is broadcast
+    up to ``BROADCAST_ROW_LIMIT`` rows and joined as the planner decides beyond.
     """
-    n_lookup = lookup.limit(BROADCAST_ROW_LIMIT + 1).count()
-    if n_lookup > BROADCAST_ROW_LIMIT:
-        raise ValueError("lookup too large for positional assignment")
-    numbered = lookup.withColumn("_pos", F.row_number().over(Window.orderBy(order_col)))
-    numbered = F.broadcast(numbered.select("_pos", *out_cols))
-    return (df.withColumn("_pos", (F.pmod(col(key), F.lit(n_lookup)) + 1).cast("int"))
+    n_lookup = lookup.count()
+    numbered = lookup.withColumn("_pos", F.row_number().over(Window.orderBy(order_col))).select("_pos", *out_cols)
+    if n_lookup <= BROADCAST_ROW_LIMIT:
+        numbered = F.broadcast(numbered)
+    return (df.withColumn("_pos", (F.pmod(col(key), F.lit(max(1, n_lookup))) + 1).cast("int"))
             .join(numbered, "_pos", "left").drop("_pos"))
 
 

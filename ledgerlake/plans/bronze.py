@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.columns import lit_ts
 from ledgerlake.session import new_work_path
 from ledgerlake.sources import ingest, payloads
-from ledgerlake.sources.tables import Lake, table_path
+from ledgerlake.sources.tables import Lake, VersionedTable, table_path
 
 BANK_COLUMNS = ["booking_id", "booked_at", "amount", "indicator", "currency", "counterparty", "ingested_at",
                 "ingested_year_month"]
@@ -17,7 +18,8 @@ BANK_COLUMNS = ["booking_id", "booked_at", "amount", "indicator", "currency", "c
 def _land_and_read(spark, df: DataFrame, name: str, partition_col: str, path: str | None = None) -> DataFrame:
     path = path or new_work_path(spark, name)
     ingest.land_bronze(df, path, partition_col)
-    return spark.read.parquet(path).select(*df.columns)
+    # the declared schema keeps the type of the partition column
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def build_ingest_bank_txns(spark, data_dir: str, path: str | None = None) -> DataFrame:
@@ -50,21 +52,30 @@ def build_combine_sales_snapshots(spark, data_dir: str, paths=None, out: str | N
 
 def build_extract_app_window(spark, data_dir: str, start=None, end="2025-01-01 00:00:00",
                              out: str | None = None) -> DataFrame:
-    """Rows of the four application tables changed in [start, end); each table's
-    full rows are landed in its own folder for the run date."""
+    """Rows of the four application tables changed in [start, end).
+
+    Each table's full rows are landed in a folder of the window.  The window is
+    stored beside them once all tables are landed, and the next one starts at its
+    end; the first looks back seven days.
+    """
+    out = out or new_work_path(spark, "bronze_app_extract")
+    windows = VersionedTable(spark, f"{out}/windows")
+    if start is None and windows.exists():
+        start = windows.read().agg(F.max("window_end")).first()[0]
     start, end = ingest.default_window(end, start)
     lake = Lake(spark, data_dir)
-    out = out or new_work_path(spark, "bronze_app_extract")
-    run_date = end.strftime("%Y-%m-%d")
+    window = f"window={start:%Y%m%dT%H%M%S}-{end:%Y%m%dT%H%M%S}"
     parts = []
     for name in ingest.APP_TABLES:
         rows = ingest.extract_window(lake.table(name), start, end)
-        rows.write.mode("overwrite").parquet(f"{out}/{name}/run_date={run_date}")
-        landed = spark.read.parquet(f"{out}/{name}/run_date={run_date}")
+        rows.write.mode("overwrite").parquet(f"{out}/{name}/{window}")
+        landed = spark.read.parquet(f"{out}/{name}/{window}")
         parts.append(landed.select(F.lit(name).alias("source"), "id", "org_id", "updated_at"))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
+    done = spark.range(1).select(lit_ts(start).alias("window_start"), lit_ts(end).alias("window_end"))
+    windows.append(done) if windows.exists() else windows.commit(done)
     return result
 
 

@@ -248,11 +248,10 @@ def build_fact_orders(spark, data_dir: str) -> DataFrame:
 PARTITION_GRAIN = {"day": "yyyy-MM-dd", "month": "yyyyMM"}
 
 
-def build_fact_payments(spark, data_dir: str, grain: str = "month") -> DataFrame:
+def build_fact_payments(spark, data_dir: str, grain: str = "day") -> DataFrame:
     """Payment fact written partitioned by payment date.
 
-    ``grain`` picks day or month folders; month keeps folders a useful size
-    until daily volume fills files on its own.
+    ``grain`` picks day or month folders.
     """
     fp = fact_payments(payments(Lake(spark, data_dir)))
     stored = persist_partitioned(spark, fp, "fact_payments", F.date_format("payment_date", PARTITION_GRAIN[grain]))

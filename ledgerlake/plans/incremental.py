@@ -2,7 +2,8 @@
 
 A stored table is a ``VersionedTable``: each run reads the current version,
 computes the next one (anti join + union for merges, filter + union for a
-window replacement) and commits it as a new immutable version.  A failed
+window replacement) and commits it as a new immutable version; an append
+writes only the new rows.  A failed
 run leaves the previous version current; rerunning a run yields the same
 table.
 """
@@ -95,6 +96,8 @@ def append_with_policy(table: VersionedTable, batch: DataFrame, policy: str) ->
     """Append ``batch`` to the stored table under a schema policy; nothing is written on failure."""
     target = table.read()
     t, b = align_schema(target, batch, policy)
+    if t.columns == target.columns:
+        return table.append(b.select(*target.columns))
     return table.commit(t.unionByName(b))
 
 
@@ -127,7 +130,7 @@ def append_after_max(lake: Lake, table: VersionedTable, cut=CUT) -> DataFrame:
     stored = table.read()
     inc = after_max(stg.where(F.col("txn_date").isNotNull()), stored, "txn_date")
     inc = inc.join(stored.select("txn_id"), "txn_id", "left_anti")
-    return table.commit(stored.unionByName(inc))
+    return table.append(inc.select(*stored.columns))
 
 
 def incremental_payments_lookback(lake: Lake, table: VersionedTable, cut=CUT, lookback_days: int = 7) -> DataFrame:
@@ -191,7 +194,7 @@ def append_new_customers(lake: Lake, table: VersionedTable, cut=CUT) -> DataFram
         table.commit(dim_customer(snap.where(month < c), orders.where(F.to_date("order_date") < c)).select(*cols))
     stored = table.read()
     full = dim_customer(snap, orders).select(*cols)
-    return table.commit(stored.unionByName(append_new_keys(stored, full, "customer_no")))
+    return table.append(append_new_keys(stored, full, "customer_no"))
 
 
 def _table(spark, name: str) -> VersionedTable:

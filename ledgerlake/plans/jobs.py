@@ -2,9 +2,9 @@
 weekly training run and the daily scoring run.
 
 The daily batch is a dependency-ordered list of models.  Each model is
-written as a table under ``<root>/<run_date>/<model>`` and marked done; a
-restarted run skips models already written for that run date, while a new
-run of a finished run date rewrites every table (replace, never append).
+written as a table under ``<root>/<run_date>/attempt=<n>/<model>``; a
+restarted run skips the models that its attempt has written, while a new
+run of a finished run date starts the next attempt.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from ledgerlake.plans import staging as st
 from ledgerlake.plans.ledger import active_tenants
 from ledgerlake.session import new_work_path
 from ledgerlake.sources import payloads
-from ledgerlake.sources.tables import Lake
+from ledgerlake.sources.tables import Lake, write_partitioned
 
 RUN_DATE = dt.date(2025, 1, 1)
 
@@ -75,23 +75,34 @@ def daily_models(spark, lake: Lake, run_date):
     ]
 
 
+#: Facts written by date, with the text that names a row's partition.
+PARTITIONED = {"fact_orders": "substr(date_key, 1, 6)", "fact_payments": "date_format(payment_date, 'yyyy-MM-dd')",
+               "fact_sales": "date_format(month_date, 'yyyyMM')"}
+
+
 def daily_etl_run(spark, lake: Lake, root: str, run_date=RUN_DATE, fail_after: str | None = None) -> DataFrame:
     """Build every daily model for ``run_date``; returns (model_name, row_count).
 
-    ``fail_after`` stops the run after the named model (for restart drills).
+    A run that stopped goes on after its last finished model; a run after a finished one
+    builds everything anew in a folder of its own.  ``fail_after`` stops the run after the named model (for restart drills).
     """
-    run_dir = f"{root}/{as_date(run_date).isoformat()}"
-    rerun = _exists(spark, f"{run_dir}/_RUN_COMPLETE")
+    attempt = 1
+    while _exists(spark, f"{root}/{as_date(run_date).isoformat()}/attempt={attempt}/_RUN_COMPLETE"):
+        attempt += 1
+    run_dir = f"{root}/{as_date(run_date).isoformat()}/attempt={attempt}"
 
     def path(name):
         return f"{run_dir}/{name}"
 
     def get(name):
-        return spark.read.parquet(path(name))
+        return spark.read.parquet(path(name)).drop("_part")
     for name, build in daily_models(spark, lake, run_date):
-        if not rerun and _exists(spark, f"{path(name)}/_SUCCESS"):
+        if _exists(spark, f"{path(name)}/_SUCCESS"):
             continue
-        build(get).write.mode("overwrite").parquet(path(name))
+        if name in PARTITIONED:
+            write_partitioned(build(get).withColumn("_part", F.expr(PARTITIONED[name])), path(name), "_part")
+        else:
+            build(get).write.mode("overwrite").parquet(path(name))
         if fail_after == name:
             raise RuntimeError(f"stopped after {name}")
     checks = [quality.null_report(lake), quality.unique_checks(lake),
@@ -165,7 +176,10 @@ def ml_predict_run(spark, lake: Lake, model_root: str, out_root: str, days: int
     from ledgerlake.operators.iforest import IsolationForestModel, score_isolation_forest
     run_id = uuid.uuid4().hex[:12]
     fb = facts.bank_fact(lake)
-    feats = anomaly.anomaly_features(fb, days=days)
+    # rolling features look back over seven days with bookings, so they are built over more days than are scored
+    feats = anomaly.anomaly_features(fb, days=days + 30)
+    newest = feats.agg(F.max("txn_date").alias("_newest"))
+    feats = feats.crossJoin(newest).where(F.col("txn_date") > F.date_sub("_newest", days)).drop("_newest")
     scaler = spark.read.parquet(f"{model_root}/isolation_forest/scaler")
     model = IsolationForestModel.from_json(spark.read.parquet(f"{model_root}/isolation_forest/trees").first()["model"])
     thr = spark.read.parquet(f"{model_root}/isolation_forest/threshold")
@@ -181,7 +195,8 @@ def ml_predict_run(spark, lake: Lake, model_root: str, out_root: str, days: int
     daily = pays.where(F.col("org_id").isNotNull()).groupBy("org_id", F.col("transaction_date").alias("ds")).agg(
         F.sum("amount").cast("double").alias("y"))
     daily = daily.join(tenants.select("org_id"), "org_id", "left_semi")
-    cal = features.seasonality(spark, lake.code_maps, dt.date(2023, 1, 1), dt.date(2025, 12, 31))
+    cal = features.seasonality(spark, lake.code_maps, *daily.agg(
+        F.coalesce(F.min("ds"), F.current_date()), F.date_add(F.coalesce(F.max("ds"), F.current_date()), 30)).first())
     cal = cal.withColumnRenamed("date", "ds").select("ds", *forecasting.REGRESSORS)
     hist = daily.join(F.broadcast(cal), "ds", "left").withColumn("series", F.col("org_id").cast("string"))
     last = daily.groupBy("org_id").agg(F.max("ds").alias("_last"))

@@ -89,7 +89,7 @@ def aging_buckets(cur: DataFrame, statuses, as_of, count_name: str, org_id=None)
     full = frame.join(agg, keys, "left")
     full = full.select(*(["org_id"] if org_id is None else []), "bucket", "bucket_order",
                        F.coalesce(F.col(count_name), F.lit(0)).cast("bigint").alias(count_name),
-                       F.coalesce(F.col("amount"), F.lit(0).cast("decimal(28,2)")).alias("amount"))
+                       F.coalesce(F.col("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount"))
     w = Window.partitionBy(*(["org_id"] if org_id is None else []))
     total = F.sum("amount").over(w)
     share = F.coalesce(pct("amount", total), F.lit(0.0))

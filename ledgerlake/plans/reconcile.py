@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import as_date, lit_date, pct
@@ -194,8 +194,15 @@ def link_order_shipment(pay: DataFrame, ship: DataFrame, days: int = 7, tol: flo
     amounts = pay.select(F.col("payment_id").alias("shipment_id"), F.col("amount_vnd").alias("ship_amount"))
     s = ship.where(F.col("delivery_status") != "cancelled").join(amounts, "shipment_id", "inner").select(
         "shipment_id", F.col("customer_no").alias("s_customer"), "ship_date", "delivery_status", "ship_amount")
-    cands = band_join(orders, s, bands=[DayBand("order_date", "ship_date", 0, days),
-                                        RatioBand("order_amount", "ship_amount", tol)])
+    bands = [DayBand("order_date", "ship_date", 0, days), RatioBand("order_amount", "ship_amount", tol)]
+    # Pairs of one customer outrank all others.  Of the rest, a pair counts only where neither side has
+    # one of these, but then each side is ranked among all its partners.
+    same = cut_lineage(band_join(orders.withColumn("_c", F.col("o_customer")), s.withColumn("_c", F.col("s_customer")),
+                                 on=["_c"], bands=bands).drop("_c"))
+    free_orders = orders.join(same.select("order_id"), "order_id", "left_anti")
+    free_shipments = s.join(same.select("shipment_id"), "shipment_id", "left_anti")
+    cands = same.unionByName(band_join(free_orders, s, bands=bands)).unionByName(
+        band_join(orders.join(free_orders.select("order_id"), "order_id", "left_anti"), free_shipments, bands=bands))
     same_cust = F.coalesce(F.col("o_customer") == F.col("s_customer"), F.lit(False))
     same_day = F.col("ship_date") == F.col("order_date")
     within5 = F.abs(F.col("ship_amount") - F.col("order_amount")) / F.col("order_amount") <= 0.05
@@ -276,11 +283,11 @@ def allocate_payments(allocs: DataFrame, pays: DataFrame, invoices: DataFrame, b
     """Validate allocations and apply them in allocation-id order.
 
     Static checks (targets, unknown ids, tenant, document state) are joins.
-    The running-balance checks are a sequential fold in which a payment's and
-    a document's accepted totals depend on each other, so allocations are
-    grouped by connected component of the payment-document graph and each
-    component is folded in one ``applyInPandas`` group; a component is as large
-    as the web of payments and documents it links, not the table.
+    A payment or document with room for all its allocations can reject none, so
+    allocations between two of these are applied at once.  Among the others a
+    payment's and a document's accepted totals depend on each other: they are
+    grouped by connected component of overdrawn payments and documents, and
+    each component is folded in one ``applyInPandas`` group.
     """
     a = allocs.select(F.col("id").alias("allocation_id"), "org_id", "payment_id", "ar_invoice_id", "ap_bill_id",
                       F.col("allocated_amount").alias("amount"), "target")
@@ -310,27 +317,41 @@ def allocate_payments(allocs: DataFrame, pays: DataFrame, invoices: DataFrame, b
     valid = base.where(F.col("static_reason").isNull()).select(
         "*", F.concat(F.lit("p:"), F.col("payment_id").cast("string")).alias("_pn"),
         F.concat_ws(":", "target_kind", F.col("target_id").cast("string")).alias("_dn"))
-    comp = connected_components(valid, "_pn", "_dn")
-    grouped = valid.join(comp.select(F.col("node").alias("_pn"), F.col("label").alias("_component")), "_pn")
+    # a payment or document that has room for all its allocations rejects none of them, so it links nothing
+    wanted = F.sum(F.greatest(F.col("amount"), F.lit(0)))
+    full_p = valid.groupBy("_pn").agg((wanted > F.first("pay_cap")).alias("_full_p"))
+    full_d = valid.groupBy("_dn").agg((wanted > F.first("doc_cap")).alias("_full_d"))
+    valid = cut_lineage(valid.join(full_p, "_pn").join(full_d, "_dn"))
+    tight = valid.where("_full_p OR _full_d").withColumn("_node", F.when(F.col("_full_p"), F.col("_pn")).otherwise(F.col("_dn")))
+    comp = connected_components(tight.where("_full_p AND _full_d"), "_pn", "_dn")
+    grouped = tight.join(comp.withColumnRenamed("node", "_node"), "_node", "left").withColumn(
+        "_component", F.coalesce("label", "_node"))
     ship_package(allocs.sparkSession)
     folded = grouped.select("_component", "allocation_id", "payment_id", "target_kind", "target_id", "amount",
                             "pay_cap", "doc_cap").groupBy("_component").applyInPandas(_fold_component, FOLD_SCHEMA)
     rejected = base.where(F.col("static_reason").isNotNull()).select(
         "allocation_id", "payment_id", "target_kind", "target_id", "amount", F.col("static_reason").alias("reason"),
         F.lit(None).cast("decimal(28,2)").alias("new_paid"))
-    out = folded.unionByName(rejected)
+    fitting = valid.where("NOT _full_p AND NOT _full_d").select(
+        "allocation_id", "payment_id", "target_kind", "target_id", "amount", F.lit(None).cast("string").alias("reason"))
+    decided = folded.drop("new_paid").unionByName(fitting)
+    so_far = Window.partitionBy("target_kind", "target_id").orderBy("allocation_id").rowsBetween(Window.unboundedPreceding, 0)
+    paid = F.sum(F.when(F.col("reason").isNull(), F.col("amount"))).over(so_far).cast("decimal(28,2)")
+    out = decided.withColumn("new_paid", paid).unionByName(rejected)
     return out.select("allocation_id", "payment_id", "target_kind", "target_id", "amount",
                       F.when(F.col("reason").isNull(), "applied").otherwise("rejected").alias("outcome"), "reason",
                       F.when(F.col("reason").isNull(), F.col("new_paid")).alias("new_paid"))
 
 
 def roll_up_paid(applied: DataFrame, docs: DataFrame, kind: str) -> DataFrame:
-    """New paid_amount and status of invoices or bills after the applied allocations."""
+    """paid_amount and status of invoices or bills after the applied allocations; documents without one stay as they are."""
     sums = applied.where((F.col("outcome") == "applied") & (F.col("target_kind") == kind)).groupBy(
         F.col("target_id").alias("id")).agg(F.sum("amount").alias("applied_amount"))
     j = docs.join(sums, "id", "left")
-    paid = F.coalesce(F.col("applied_amount"), F.lit(0).cast("decimal(28,2)"))
-    status = (F.when(paid >= F.col("total_amount"), "paid").when(paid > 0, "partial").otherwise(F.col("status")))
+    touched = F.col("applied_amount").isNotNull()
+    paid = F.when(touched, F.col("applied_amount")).otherwise(F.col("paid_amount")).cast("decimal(28,2)")
+    status = (F.when(touched & (F.col("applied_amount") >= F.col("total_amount")), "paid")
+              .when(touched & (F.col("applied_amount") > 0), "partial").otherwise(F.col("status")))
     return j.select("id", "org_id", "total_amount", paid.alias("paid_amount"), status.alias("status"))
 
 

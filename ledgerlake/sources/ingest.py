@@ -94,7 +94,7 @@ def default_window(end=dt.datetime(2025, 1, 1), start=None, first_run_days: int
     end = end if isinstance(end, dt.datetime) else dt.datetime.fromisoformat(str(end))
     if start is None:
         start = end - dt.timedelta(days=first_run_days)
-    return start, end
+    return start if isinstance(start, dt.datetime) else dt.datetime.fromisoformat(str(start)), end
 
 
 def land_bronze(df: DataFrame, path: str, partition_col: str) -> str:

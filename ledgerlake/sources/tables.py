@@ -55,24 +55,17 @@ class Lake:
 
 # ---------------------------------------------------------------- sinks
 
-WRITE_SALT = 4
-
-
-def write_partitioned(df: DataFrame, path: str, partition_cols, mode: str = "overwrite",
-                      salt: int = WRITE_SALT) -> str:
+def write_partitioned(df: DataFrame, path: str, partition_cols, mode: str = "overwrite") -> str:
     """Write Parquet partitioned by the given columns.
 
-    Rows are first shuffled by (partition values, a hash salt in [0, salt)):
-    each partition value is written by at most ``salt`` tasks, so a hot day or
-    month is split across writers and small partitions stay a few files
-    instead of one file per upstream task.  With dynamic partition overwrite
+    Rows are first rebalanced by the partition values: small partitions are
+    written by one task instead of one file per upstream task, and adaptive
+    execution splits a large day or month over as many tasks as its size needs.  With dynamic partition overwrite
     only the partitions present in ``df`` are replaced, so rerunning one day
     or month is idempotent and other partitions stay.
     """
     cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
-    rest = [c for c in df.columns if c not in cols] or cols
-    staged = df.repartition(*[F.col(c) for c in cols], F.pmod(F.xxhash64(*rest), F.lit(salt)))
-    (staged.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *cols).write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(path))
     return path
 
@@ -82,7 +75,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-_VERSION = re.compile(r"^v=(\d+)$")
+_VERSION = re.compile(r"^(v|add)=(\d+)$")
 
 
 def _jpath(spark: SparkSession, path: str):
@@ -98,42 +91,50 @@ def _filesystem(spark: SparkSession, path: str):
 class VersionedTable:
     """A stored table kept as immutable numbered versions under one folder.
 
-    ``commit`` writes version n+1 completely and only then is it visible as
-    the latest, so a failed write leaves the previous version in place and a
-    merge may read the current version while writing the next one.
+    ``commit`` writes a whole new version, ``append`` only the rows that the next
+    version adds to the one before.  Either is visible once it is written
+    completely: a failed write leaves the previous version in place and its number
+    unused, and a merge may read the current version while writing the next one.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def versions(self) -> list[int]:
+    def _folders(self, complete: bool = True) -> list[tuple[int, str]]:
+        """Number and name of each version's folder, in order."""
         fs, root = _filesystem(self.spark, self.path)
         if not fs.exists(root):
             return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            m = _VERSION.match(name)
-            if m and fs.exists(_jpath(self.spark, f"{self.path}/{name}/_SUCCESS")):
-                out.append(int(m.group(1)))
-        return sorted(out)
+        names = [status.getPath().getName() for status in fs.listStatus(root)]
+        return sorted((int(m.group(2)), n) for n in names if (m := _VERSION.match(n))
+                      and (not complete or fs.exists(_jpath(self.spark, f"{self.path}/{n}/_SUCCESS"))))
+
+    def versions(self) -> list[int]:
+        return [number for number, _ in self._folders()]
 
     def exists(self) -> bool:
         return bool(self.versions())
 
     def read(self, version: int | None = None) -> DataFrame:
-        vs = self.versions()
-        if not vs:
+        """The newest version, or a given one: its last whole write and what was added since."""
+        names = [n for number, n in self._folders() if version is None or number <= version]
+        if not names:
             raise FileNotFoundError(self.path)
-        v = vs[-1] if version is None else version
-        return self.spark.read.parquet(f"{self.path}/v={v}")
+        start = max(k for k, n in enumerate(names) if n.startswith("v="))
+        return self.spark.read.parquet(*[f"{self.path}/{n}" for n in names[start:]])
+
+    def _write(self, df: DataFrame, kind: str) -> DataFrame:
+        number = max([0, *(n for n, _ in self._folders(complete=False))]) + 1
+        df.write.mode("errorifexists").parquet(f"{self.path}/{kind}={number}")
+        return self.read(number)
 
     def commit(self, df: DataFrame) -> DataFrame:
-        vs = self.versions()
-        nxt = (vs[-1] + 1) if vs else 1
-        df.write.mode("errorifexists").parquet(f"{self.path}/v={nxt}")
-        return self.read(nxt)
+        return self._write(df, "v")
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows with the table's columns; without any, nothing is written."""
+        return self.read() if rows.isEmpty() else self._write(rows, "add")
 
 
 def with_ingest_meta(df: DataFrame, ingested_at_col: str = "ingested_at",
