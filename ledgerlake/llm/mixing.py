@@ -41,7 +41,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), max_r
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeat: int = 3, seed: int = 17,
                 doc_id: str = "doc_id", text: str = "text", source: str = "source",
-                rows_per_range: int = 20_000) -> DataFrame:
+                rows_per_range: int = 5_000) -> DataFrame:
     """``docs`` with ``__size``, ``__source_size``, ``__target`` and ``__taken`` added.
 
     ``__taken`` is the number of words that the mix takes from the row, repeats
