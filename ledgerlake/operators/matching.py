@@ -9,6 +9,10 @@ predicate is re-applied after the join.  Every candidate pair is produced
 exactly once, and the work grows with the number of true candidates, not
 with the product of the two sides.
 
+Where only the best partner counts and nearer amounts are better,
+``nearest_in_amount`` takes the place of all pairs in a band: it returns a
+bounded number of pairs per row, however dense the data.
+
 ``mutual_best`` keeps pairs that rank first on both sides (two windows over
 the candidates, each partitioned by one side's id).
 """
@@ -54,6 +58,15 @@ def _day_number(c: str) -> Column:
     return F.datediff(F.col(c), F.lit("1970-01-01").cast("date"))
 
 
+def _ratio_buckets(b: RatioBand, bands: int = 1) -> tuple[Column, Column]:
+    """Bucket of a left amount, and all buckets that the band of a right amount reaches; one is ``bands`` bands wide."""
+    # right in [left*(1-tol), left*(1+tol)]  <=>  left in [right/(1+tol), right/(1-tol)]
+    width = bands * (math.log(1 + b.tol) - math.log(1 - b.tol))
+    rv = F.ln(F.col(b.right))
+    return F.floor(F.ln(F.col(b.left)) / width), F.sequence(
+        F.floor((rv - math.log(1 + b.tol) - _EPS) / width), F.floor((rv - math.log(1 - b.tol) + _EPS) / width))
+
+
 def band_join(left: DataFrame, right: DataFrame, on=(), bands=(), how: str = "inner") -> DataFrame:
     """Equi-join on ``on`` plus band conditions, evaluated with bucket keys.
 
@@ -77,13 +90,9 @@ def band_join(left: DataFrame, right: DataFrame, on=(), bands=(), how: str = "in
             diff = F.datediff(F.col(b.right), F.col(b.left))
             exact.append((diff >= b.lo) & (diff <= b.hi))
         elif isinstance(b, RatioBand):
-            # right in [left*(1-tol), left*(1+tol)]  <=>  left in [right/(1+tol), right/(1-tol)]
-            width = math.log(1 + b.tol) - math.log(1 - b.tol)
-            l = l.where(F.col(b.left) > 0).withColumn(lk, F.floor(F.ln(F.col(b.left)) / width))
-            rv = F.col(b.right)
-            r = r.where(rv > 0).withColumn(rk, F.explode(F.sequence(
-                F.floor((F.ln(rv) - math.log(1 + b.tol) - _EPS) / width),
-                F.floor((F.ln(rv) - math.log(1 - b.tol) + _EPS) / width))))
+            in_left, in_right = _ratio_buckets(b)
+            l = l.where(F.col(b.left) > 0).withColumn(lk, in_left)
+            r = r.where(F.col(b.right) > 0).withColumn(rk, F.explode(in_right))
             exact.append(F.abs(F.col(b.right) - F.col(b.left)) / F.col(b.left) <= b.tol)
         elif isinstance(b, AbsBand):
             width = 2 * b.tol if b.tol > 0 else 1.0
@@ -111,6 +120,39 @@ def band_join(left: DataFrame, right: DataFrame, on=(), bands=(), how: str = "in
     return joined.drop(*lkeys, *rkeys)
 
 
+def nearest_in_amount(left: DataFrame, right: DataFrame, left_id: str, right_id: str, days: int, amount: RatioBand,
+                      day: tuple[str, str], on=()) -> DataFrame:
+    """For every row and every day gap of 0 to ``days``, its nearest partners in amount: one not above it, one not below.
+
+    Both sides are searched, so the result holds each left row's and each right row's best pair
+    under any order that, for a given day gap, prefers the nearer amount and then the smaller id.
+    Pairs satisfy the amount band and agree in the ``on`` columns; some occur more than once.
+    Rows of one day gap and amount bucket are sorted together, and running windows find the
+    latest row of the other side, so no pair is formed that is not returned.
+    """
+    on, (left_day, right_day) = list(on), day
+    keys = [*on, "_day", "_gap", "_bucket"]
+    in_left, in_right = _ratio_buckets(amount, bands=4)  # wide ones repeat fewer rows
+    l = left.where(F.col(amount.left) > 0).select(
+        *on, F.struct(*left.columns).alias("_l"), F.col(left_day).alias("_from"), F.col(amount.left).alias("_amount"),
+        in_left.alias("_bucket"), F.explode(F.sequence(F.lit(-days), F.lit(days))).alias("_shift"))
+    l = l.select(*on, "_l", "_amount", "_bucket", F.date_add("_from", F.col("_shift")).alias("_day"), F.abs("_shift").alias("_gap"))
+    r = right.where(F.col(amount.right) > 0).select(
+        *on, F.struct(*[c for c in right.columns if c not in on]).alias("_r"), F.col(right_day).alias("_day"),
+        F.col(amount.right).alias("_amount"), F.explode(in_right).alias("_bucket"))
+    r = r.withColumn("_gap", F.explode(F.sequence(F.lit(0), F.lit(days))))
+    rows = l.unionByName(r, allowMissingColumns=True)
+    # of equal amounts, each direction shows one side to the other, smallest id last
+    is_right, ids = F.col("_r").isNotNull(), [F.col(f"_l.{left_id}").desc(), F.col(f"_r.{right_id}").desc()]
+    up = Window.partitionBy(*keys).orderBy(F.col("_amount").asc(), is_right.asc(), *ids)
+    down = Window.partitionBy(*keys).orderBy(F.col("_amount").desc(), is_right.desc(), *ids)
+    pairs = rows.select(*[F.struct(*[F.last(side, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(side)
+                                     for side in ("_l", "_r")]).alias(name) for name, w in (("_up", up), ("_down", down))])
+    pairs = pairs.select(F.explode(F.array("_up", "_down")).alias("_pair")).select("_pair.*")
+    pairs = pairs.where("_l IS NOT NULL AND _r IS NOT NULL").select("_l.*", "_r.*")
+    return pairs.where(F.abs(F.col(amount.right) - F.col(amount.left)) / F.col(amount.left) <= amount.tol)
+
+
 def rank_within(df: DataFrame, partition, order, name: str) -> DataFrame:
     w = Window.partitionBy(*([partition] if isinstance(partition, str) else partition)).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w))

@@ -21,7 +21,7 @@ from ledgerlake.plans import staging as st
 from ledgerlake.plans.ledger import active_tenants
 from ledgerlake.session import new_work_path
 from ledgerlake.sources import payloads
-from ledgerlake.sources.tables import Lake, write_partitioned
+from ledgerlake.sources.tables import Lake, VersionedTable, write_partitioned
 
 RUN_DATE = dt.date(2025, 1, 1)
 
@@ -143,8 +143,25 @@ def external_data_sync(spark, lake: Lake, root: str, as_of=dt.datetime(2025, 1,
     return out
 
 
+def daily_collections(lake: Lake) -> DataFrame:
+    """Payments received per tenant and day, each tenant a series of its own."""
+    pays = st.app_payments_current(lake.app_payments).where("org_id IS NOT NULL AND transaction_date IS NOT NULL")
+    return pays.groupBy(F.col("org_id").cast("string").alias("series"), F.col("transaction_date").alias("ds")).agg(
+        F.sum("amount").cast("double").alias("y"))
+
+
+def with_regressors(spark, lake: Lake, days: DataFrame) -> DataFrame:
+    """Rows with the calendar regressors of their ``ds``; the calendar spans the days that occur."""
+    span = days.agg(F.coalesce(F.min("ds"), F.current_date()), F.coalesce(F.max("ds"), F.current_date())).first()
+    calendar = features.seasonality(spark, lake.code_maps, *span).withColumnRenamed("date", "ds")
+    return days.join(F.broadcast(calendar.select("ds", *forecasting.REGRESSORS)), "ds", "left")
+
+
 def ml_training_run(spark, lake: Lake, root: str) -> DataFrame:
-    """Fit the anomaly forest and the cash-flow forecaster, evaluate and save them under ``root``."""
+    """Fit the anomaly forest and the forecasters, evaluate and save them under ``root``.
+
+    There is one forecaster for the net cash flow (series 'all') and one for each tenant's collections.
+    """
     fb = facts.bank_fact(lake)
     feats = anomaly.anomaly_features(fb)
     scored, model_path = anomaly.train_and_score(spark, feats, model_path=f"{root}/isolation_forest")
@@ -152,7 +169,9 @@ def ml_training_run(spark, lake: Lake, root: str) -> DataFrame:
     q = anomaly.anomaly_quality(scored, anomaly.apply_scaler(feats, scaler, anomaly.FEATURES))
     q.write.mode("overwrite").parquet(f"{root}/isolation_forest_quality")
     series = features.cashflow_series(spark, lake)
-    forecasting.save_forecast_model(spark, series, f"{root}/cashflow_model")
+    history = series.withColumn("series", F.lit("all")).select("series", "ds", "y", *forecasting.REGRESSORS).unionByName(
+        with_regressors(spark, lake, daily_collections(lake)))
+    VersionedTable(spark, f"{root}/cashflow_model").commit(forecasting.fit_series(history))
     split = forecasting.temporal_split(series)
     naive = forecasting.forecast_metrics(split)
     hist = split.where(F.col("split") == "train").join(series, ["ds", "y"]).withColumn("series", F.lit("holdout"))
@@ -172,7 +191,10 @@ def ml_training_run(spark, lake: Lake, root: str) -> DataFrame:
 
 def ml_predict_run(spark, lake: Lake, model_root: str, out_root: str, days: int = 7) -> DataFrame:
     """Score the last ``days`` of bank lines with the saved forest, write alerts and statistics, and
-    forecast each active tenant's daily collections for the next 30 days."""
+    forecast each active tenant's daily collections for the next 30 days with its saved model.
+
+    A tenant without payments at training time has no model, and no forecast until the next training.
+    """
     from ledgerlake.operators.iforest import IsolationForestModel, score_isolation_forest
     run_id = uuid.uuid4().hex[:12]
     fb = facts.bank_fact(lake)
@@ -191,18 +213,11 @@ def ml_predict_run(spark, lake: Lake, model_root: str, out_root: str, days: int
     stats = anomaly.alert_statistics(scored, tenants, run_id)
     alerts.write.mode("append").parquet(f"{out_root}/alerts")
     stats.write.mode("append").parquet(f"{out_root}/statistics")
-    pays = st.app_payments_current(lake.app_payments)
-    daily = pays.where(F.col("org_id").isNotNull()).groupBy("org_id", F.col("transaction_date").alias("ds")).agg(
-        F.sum("amount").cast("double").alias("y"))
-    daily = daily.join(tenants.select("org_id"), "org_id", "left_semi")
-    cal = features.seasonality(spark, lake.code_maps, *daily.agg(
-        F.coalesce(F.min("ds"), F.current_date()), F.date_add(F.coalesce(F.max("ds"), F.current_date()), 30)).first())
-    cal = cal.withColumnRenamed("date", "ds").select("ds", *forecasting.REGRESSORS)
-    hist = daily.join(F.broadcast(cal), "ds", "left").withColumn("series", F.col("org_id").cast("string"))
-    last = daily.groupBy("org_id").agg(F.max("ds").alias("_last"))
-    fut_days = last.select("org_id", F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", 30))).alias("ds"))
-    fut = fut_days.join(F.broadcast(cal), "ds", "left").withColumn("series", F.col("org_id").cast("string"))
-    fc = forecasting.forecast_series(hist, fut).select(
+    active = tenants.select(F.col("org_id").cast("string").alias("series"))
+    last = daily_collections(lake).join(active, "series", "left_semi").groupBy("series").agg(F.max("ds").alias("_last"))
+    ahead = last.select("series", F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", 30))).alias("ds"))
+    models = VersionedTable(spark, f"{model_root}/cashflow_model").read()
+    fc = forecasting.predict_series(models, with_regressors(spark, lake, ahead)).select(
         F.col("series").cast("bigint").alias("org_id"), F.col("ds").alias("forecast_date"), "predicted",
         "lower_bound", "upper_bound", F.lit("ridge_calendar").alias("model_name"), F.lit(run_id).alias("run_id"))
     fc.write.mode("append").parquet(f"{out_root}/forecasts")

@@ -1,7 +1,8 @@
 """One-to-one reconciliation between bank lines, payments, orders and shipments.
 
 Candidates come from bucketed band joins (``operators.matching.band_join``)
-so the work follows the number of plausible pairs; selection is the
+or, between bank lines and payments, from a search for the nearest amounts
+(``nearest_in_amount``), whose pairs grow with the rows; selection is the
 mutual-best rule on two windows partitioned by each side's id, with the
 other side's id as a final tiebreak so results are deterministic.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import as_date, lit_date, pct
-from ledgerlake.operators.matching import AbsBand, DayBand, RatioBand, band_join, mutual_best, rank_within
+from ledgerlake.operators.matching import AbsBand, DayBand, RatioBand, band_join, mutual_best, nearest_in_amount, rank_within
 from ledgerlake.plans import staging as st
 from ledgerlake.plans.facts import DEFAULT_AS_OF, bank_fact, fact_payments, payments, sales_lines, shipments
 from ledgerlake.session import cut_lineage, new_work_path, ship_package
@@ -32,10 +33,30 @@ def bank_inflows(fact_bank: DataFrame) -> DataFrame:
     return fact_bank.where(F.col("is_inflow") & (F.col("amount_vnd") > 0) & F.col("txn_date").isNotNull())
 
 
+def names_inside(texts: DataFrame, names: DataFrame, text: str, name: str) -> DataFrame:
+    """Pairs of a text and a name that occurs in it.
+
+    An equality join on the texts' substrings, as long as the longest name at most, so the
+    work grows with the number of distinct texts and not with texts times names.
+    """
+    names = names.select(name).where(F.col(name) != "").distinct()
+    longest = names.agg(F.max(F.length(name))).scalar()
+    starts = texts.select(text).where(F.col(text) != "").distinct().select(
+        text, F.explode(F.sequence(F.lit(1), F.length(text))).alias("_start"))
+    sizes = F.sequence(F.lit(1), F.least(longest, F.length(text) - F.col("_start") + 1))
+    parts = starts.select(text, "_start", F.explode(sizes).alias("_size")).select(
+        text, F.substring(F.col(text), F.col("_start"), F.col("_size")).alias(name))
+    return parts.join(names, name).distinct()
+
+
 def link_bank_payment(fact_bank: DataFrame, pay: DataFrame, days: int = BANK_WINDOW_DAYS,
                       tol: float = BANK_AMOUNT_TOL) -> DataFrame:
     """Score bank inflow x successful payment candidates and keep mutual best pairs (score >= 30);
-    all other inflows are returned once as UNMATCHED."""
+    all other inflows are returned once as UNMATCHED.
+
+    For a given day gap and name score the nearest amount scores best, so the candidates are each
+    row's nearest partners among all rows, and among the rows whose names match.
+    """
     left = bank_inflows(fact_bank).select(
         F.col("txn_id").alias("bank_txn_id"), F.col("txn_date").alias("bank_date"),
         F.col("amount_vnd").alias("bank_amount_vnd"),
@@ -43,9 +64,16 @@ def link_bank_payment(fact_bank: DataFrame, pay: DataFrame, days: int = BANK_WIN
     right = pay.where(F.col("is_successful") & F.col("payment_date").isNotNull()).select(
         "payment_id", "payment_date", F.col("amount_vnd").alias("payment_amount_vnd"),
         F.lower(F.split_part(F.col("customer_email"), F.lit("@"), F.lit(1))).alias("_local"))
-    cands = band_join(left, right, bands=[
-        DayBand("bank_date", "payment_date", -days, days),
-        RatioBand("bank_amount_vnd", "payment_amount_vnd", tol)])
+    # group keys: none for the search among all rows, a name and whether it is the whole text for those that match
+    everyone = F.struct(F.lit(None).cast("string").alias("_name"), F.lit(None).cast("boolean").alias("_equal"))
+    named = names_inside(left, right, "_cp", "_local").groupBy("_cp").agg(F.collect_list(
+        F.struct(F.col("_local").alias("_name"), (F.col("_cp") == F.col("_local")).alias("_equal"))).alias("_names"))
+    banks = left.join(named, "_cp", "left").select(
+        *left.columns, F.explode(F.concat(F.array(everyone), F.coalesce("_names", F.array()))).alias("_group"))
+    own = [F.struct(F.col("_local").alias("_name"), F.lit(equal).alias("_equal")) for equal in (True, False)]
+    pays = right.withColumn("_group", F.explode(F.when(F.col("_local") != "", F.array(everyone, *own)).otherwise(F.array(everyone))))
+    cands = nearest_in_amount(banks, pays, "bank_txn_id", "payment_id", days, RatioBand("bank_amount_vnd", "payment_amount_vnd", tol),
+                              ("bank_date", "payment_date"), on=["_group"]).drop("_group")
     diff = F.abs(F.col("bank_amount_vnd") - F.col("payment_amount_vnd"))
     ratio = diff / F.col("bank_amount_vnd")
     gap = F.abs(F.datediff("payment_date", "bank_date"))
@@ -58,7 +86,7 @@ def link_bank_payment(fact_bank: DataFrame, pay: DataFrame, days: int = BANK_WIN
     cands = cands.select("*", amount_score.alias("amount_score"), date_score.alias("date_score"),
                          F.coalesce(name_score, F.lit(0)).alias("name_score"))
     cands = cands.withColumn("total_score", F.col("amount_score") + F.col("date_score") + F.col("name_score"))
-    cands = cands.where(F.col("total_score") >= 30)
+    cands = cands.where(F.col("total_score") >= 30).dropDuplicates(["bank_txn_id", "payment_id"])
     best = mutual_best(
         cands, "bank_txn_id", "payment_id",
         [F.col("total_score").desc(), "_adiff", "_gap", "payment_id"],

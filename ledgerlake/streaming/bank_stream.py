@@ -52,8 +52,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, fx: DataFr
 
     Bronze is partitioned by booking month inside each batch folder.  A
     repeated delivery of a booking has the same booking time, so the anti
-    join only needs the stored months that occur in this batch; the semi
-    join on the partition column lets Spark prune every other month.
+    join only needs the stored months that occur in this batch; their list,
+    bounded by the calendar, keeps Spark from reading any other month.
     """
     cleaned = stg_bank_txns(batch, fx)
     ingested = batch.groupBy(F.col("booking_id").alias("txn_id")).agg(F.min("ingested_at").alias("ingested_at"))
@@ -61,8 +61,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, fx: DataFr
     cleaned = cleaned.withColumn("txn_month", F.coalesce(F.date_format("txn_date", "yyyyMM"), F.lit("none")))
     stored = _stored(spark, bronze_path, batch_id)
     if stored is not None:
-        months = cleaned.select("txn_month").distinct()
-        seen = stored.join(months, "txn_month", "left_semi").select("txn_id")
+        months = [row["txn_month"] for row in cleaned.select("txn_month").distinct().collect()]
+        seen = stored.where(F.col("txn_month").cast("string").isin(months)).select("txn_id")
         cleaned = cleaned.join(seen, "txn_id", "left_anti")
     cleaned.write.mode("overwrite").partitionBy("txn_month").parquet(f"{bronze_path}/batch_id={batch_id}")
 

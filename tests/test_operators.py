@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.columns import decode_yyyymmdd, parse_text_date, surrogate_key
 from ledgerlake.operators.dedup import asc_wins, latest_version, present
 from ledgerlake.operators.lookups import normalise_code_maps, with_latest_rate, with_rate_asof
-from ledgerlake.operators.matching import AbsBand, DayBand, RatioBand, band_join, mutual_best
+from ledgerlake.operators.matching import AbsBand, DayBand, RatioBand, band_join, mutual_best, nearest_in_amount
 
 D = dt.date
 
@@ -101,6 +101,29 @@ def test_band_join_equals_nested_loop(spark):
     assert (1000, 1000) in got and (1000, 1001) in got and (1000, 1002) not in got
 
 
+def test_nearest_amounts_hold_the_best_pair_of_every_row(spark):
+    rnd = random.Random(3)
+    days = [D(2024, 1, 1) + dt.timedelta(days=i) for i in range(12)]
+    # few amounts, so that many rows tie
+    left = [(i, rnd.choice(days), float(rnd.randint(95, 125))) for i in range(200)]
+    right = [(i, rnd.choice(days), float(rnd.randint(95, 125))) for i in range(200)]
+    pairs = nearest_in_amount(spark.createDataFrame(left, "lid long, ld date, la double"), spark.createDataFrame(right, "rid long, rd date, ra double"),
+                              "lid", "rid", 3, RatioBand("la", "ra", 0.05), ("ld", "rd")).collect()
+    got = {(r["lid"], r["rid"]) for r in pairs}
+    every = _brute(left, right, -3, 3, 0.05)
+    assert got < every and len(pairs) <= 400 * 2 * 2 * 7
+    l, r = {row[0]: row for row in left}, {row[0]: row for row in right}
+
+    def order(pair):
+        (i, ld, la), (j, rd, ra) = l[pair[0]], r[pair[1]]
+        return abs((rd - ld).days), abs(ra - la), i, j
+    for side in (0, 1):
+        for row in {p[side] for p in every}:
+            for gap in range(4):
+                mine = [p for p in every if p[side] == row and order(p)[0] == gap]
+                assert not mine or min(mine, key=order) in got
+
+
 def test_one_sided_band_and_absolute_band(spark):
     l_df = spark.createDataFrame([(1, D(2024, 1, 10), 1000.0)], "lid long, ld date, la double")
     r_df = spark.createDataFrame([(1, D(2024, 1, 10), 1999.0), (2, D(2024, 1, 9), 1000.0), (3, D(2024, 1, 17), 1000.0),
