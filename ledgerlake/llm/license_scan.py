@@ -7,7 +7,7 @@ notice can stand, and fuzzy matching has to look at those places alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import regex
@@ -40,6 +40,22 @@ RESULT = ("n_words long, n_base long, first_word long, last_word long, base_labe
 _SEPARATORS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
+def places(text: str, part: str) -> Iterator[int]:
+    """Every place where a part stands, overlaps included."""
+    at = text.find(part)
+    while at >= 0:
+        yield at
+        at = text.find(part, at + 1)
+
+
+def words_before(text: str, ascending: Iterable[int]) -> Iterator[int]:
+    """Number of spaces before each of the places."""
+    seen = last = 0
+    for at in ascending:
+        seen, last = seen + text.count(" ", last, at), at
+        yield seen
+
+
 class NoticeFinder:
     """Finds one notice with at most ``edits`` insertions, deletions and substitutions."""
 
@@ -48,16 +64,13 @@ class NoticeFinder:
         self.edits = len(notice) // chars_per_edit
         cuts = [len(self.notice) * k // (self.edits + 1) for k in range(self.edits + 2)]
         self.seeds = [(a, self.notice[a:b]) for a, b in zip(cuts, cuts[1:])]
-        self.pattern = regex.compile(f"(?be)(?:{regex.escape(self.notice)}){{e<={self.edits}}}")
+        self.pattern = regex.compile(f"(?e)(?:{regex.escape(self.notice)}){{e<={self.edits}}}")
 
     def windows(self, text: str) -> list[list[int]]:
         """Parts of the text that hold every match, in order and without overlap."""
         reach, found = len(self.notice) + self.edits, []
         for offset, seed in self.seeds:
-            at = text.find(seed)
-            while at >= 0:
-                found.append((max(0, at - offset - self.edits), at - offset + reach))
-                at = text.find(seed, at + 1)
+            found += [(max(0, at - offset - self.edits), at - offset + reach) for at in places(text, seed)]
         merged: list[list[int]] = []
         for low, high in sorted(found):
             if merged and low <= merged[-1][1]:
@@ -83,17 +96,15 @@ def scan_text(text: str | None, phrases: Sequence[tuple[str, str]], finders: Seq
     plain = f" {b' '.join(words).decode('utf-8', 'replace')} "
     starts, base = [], set()
     for phrase, label in phrases:
-        at = plain.find(f" {phrase} ")
-        while at >= 0:
-            starts.append(plain.count(" ", 0, at))
-            base.add(label)
-            at = plain.find(f" {phrase} ", at + 1)
+        found = list(words_before(plain, places(plain, f" {phrase} ")))
+        starts += found
+        base |= {label} if found else set()
     spans, score = [], float(bool(base))
     for finder in finders:
-        for low, high, edits in finder.find(plain):
-            part = plain[low:high]
-            spans.append({"label": finder.label, "first_word": plain.count(" ", 0, low + (part[0] != " ")) - (part[0] != " "),
-                          "n_words": len(part.split()), "edits": edits})
+        matches = finder.find(plain)
+        for before, (low, high, edits) in zip(words_before(plain, [m[0] for m in matches]), matches, strict=True):
+            spans.append({"label": finder.label, "first_word": before - (plain[low] != " "),
+                          "n_words": len(plain[low:high].split()), "edits": edits})
             score = max(score, 1 - edits / len(finder.notice))
     labels = base | {s["label"] for s in spans}
     return (len(words), len(starts), min(starts, default=None), max(starts, default=None),

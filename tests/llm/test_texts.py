@@ -46,6 +46,8 @@ def test_license_phrases_and_notices_with_edits():
     words, base, *_, labels, score, spans = scan("x y Licenced under the Apach Licence, Version 2.0 z")
     assert (words, base, labels) == (11, 0, "apache") and 0.9 < score < 1
     assert [(s["first_word"], s["n_words"], s["edits"]) for s in spans] == [(2, 8, 3)]
+    spans = scan("x Licenced under the Apach Licence, Version 2.0 licensed under the apache license version 2.0")[7]
+    assert [(s["first_word"], s["edits"]) for s in spans] == [(1, 3), (9, 0)]
 
 
 def test_main_text_of_a_page():
