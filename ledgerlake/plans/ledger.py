@@ -358,8 +358,3 @@ def build_unified_ar(spark, data_dir: str) -> DataFrame:
     from ledgerlake.plans.facts import ar_invoices
     lake = Lake(spark, data_dir)
     return unified_ar(ar_invoices(lake), _cur(lake))
-
-
-def build_cash_ledger(spark, data_dir: str, org_id: int = DEFAULT_ORG) -> DataFrame:
-    from ledgerlake.plans.facts import build_cash_ledger as _b
-    return _b(spark, data_dir, org_id)
