@@ -25,6 +25,8 @@ PROBES = 2
 #: Vectors that a bucket holds on average before another rotation is added to the hash.
 PER_BUCKET = 200
 ROWS = 1024
+#: Rows of small buckets that one task step compares, bucket by bucket.
+PER_PACK = 4096
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -79,27 +81,34 @@ def _meet(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _compare(threshold: float):
-    """Links within a pair of blocks of one bucket.  A pair counts where it meets first, in the order of tables."""
+    """Links within the buckets of one pack.  A pair counts where it meets first, in the order of tables."""
     def compare(group: pa.Table) -> pa.Table:
-        keys = np.array(group.column("vector_key").to_pylist())
-        copies, own = group.column("copies").to_numpy(), group.column("own").to_numpy()
+        group = group.sort_by("bucket")
+        copies, own, bucket = (group.column(c).to_numpy() for c in ("copies", "own", "bucket"))
         x = _matrix(group.column("unit"))
         codes = _matrix(group.column("codes")).reshape(len(x), TABLES, -1)
-        table, bucket = group.column("table")[0].as_py(), group.column("bucket")[0].as_py()
-        low, high = group.column("low")[0].as_py(), group.column("high")[0].as_py()
-        left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
-        i, j = np.nonzero(x[left] @ x[right].T >= threshold)
-        i, j = left[i], right[j]
-        new = keys[i] < keys[j] if low == high else np.ones(len(i), bool)
+        table, low, high = (group.column(c)[0].as_py() for c in ("table", "low", "high"))
+        ends = np.append(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1, len(x))
+        near = []
+        for start, end in zip([0, *ends], ends):
+            if low == high:
+                near.append(np.argwhere(x[start:end] @ x[start:end].T >= threshold) + start)
+            else:
+                left, right = (start + np.flatnonzero(own[start:end] == block) for block in (low, high))
+                i, j = np.nonzero(x[left] @ x[right].T >= threshold)
+                near.append(np.column_stack([left[i], right[j]]))
+        i, j = np.concatenate(near).T
+        new = i < j if low == high else np.ones(len(i), bool)
         i, j = i[new], j[new]
-        first = _meet(codes[i, table], codes[j, table]) == bucket
+        first = _meet(codes[i, table], codes[j, table]) == bucket[i]
         i, j = i[first], j[first]
         for t in range(table):
             new = _meet(codes[i, t], codes[j, t]) < 0
             i, j = i[new], j[new]
         links = np.bincount(i, copies[j], len(x)) + np.bincount(j, copies[i], len(x))
-        root, some = roots(len(x), i, j), links > 0
-        return pa.table({"vector_key": keys[some], "links": links[some].astype(np.int64), "head": keys[root[some]]})
+        some = np.flatnonzero(links)
+        keys = group.column("vector_key")
+        return pa.table({"vector_key": keys.take(some), "links": links[some].astype(np.int64), "head": keys.take(roots(len(x), i, j)[some])})
 
     return compare
 
@@ -145,7 +154,9 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95, vec_id: str = "vec
     places = (units.select("vector_key", "size", F.posexplode("codes").alias("place", "bucket"), per_table.cast("int").alias("per_table"))
               .select("vector_key", "size", F.floor(F.col("place") / F.col("per_table")).cast("int").alias("table"), "bucket").distinct())
     dealt = in_block_pairs(places, ["size", "table", "bucket"], "vector_key", ROWS).join(units.drop("size"), "vector_key")
-    links = stored(dealt.groupBy("size", "table", "bucket", "low", "high").applyInArrow(
+    packs = max(1, count * (1 + PROBES * rotations) // PER_PACK)
+    pack = F.pmod(F.xxhash64("bucket"), F.lit(packs)).alias("pack")
+    links = stored(dealt.groupBy("size", "table", pack, "low", "high").applyInArrow(
         _compare(threshold), "vector_key string, links long, head string"), "vector-links")
     groups = connected_components(links, "vector_key", "head").withColumnRenamed("node", "vector_key")
     smallest = classes.join(groups, "vector_key").groupBy("component").agg(F.min("least_id").alias("group_id"))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.llm import vector_dedup
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.digest_index import DigestIndex, drop_copies
 from ledgerlake.llm.ngram_join import drop_similar, join_similar
@@ -68,7 +69,9 @@ def test_empty_tables(spark):
     assert DigestIndex(spark, new_work_path(spark, "digests")).add(docs).count() == 0
 
 
-def test_vector_links_equal_all_pairs(spark):
+@pytest.mark.parametrize("block", [vector_dedup.ROWS, 4])
+def test_vector_links_equal_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(vector_dedup, "ROWS", block)  # small blocks split the buckets
     rng = np.random.default_rng(1)
     base = rng.normal(size=(40, 24))
     x = np.concatenate([base, base[:10] + rng.normal(0, 0.15, (10, 24)), base[:5] * 3, base[:20] + rng.normal(0, 0.25, (20, 24))])
