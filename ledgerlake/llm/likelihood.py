@@ -1,10 +1,10 @@
 """Scoring texts by masked pseudo-likelihood.
 
 A small network predicts every word of a text from the words on both sides of it.
-Training masks some of the words of every document.  Each task trains a copy of the
-network on its documents; Spark averages the copies by their number of words, and the
-next round starts from the average.  A document's score is the sum of the logarithms of
-its words' probabilities.
+Over all rounds of training every word is masked and predicted once.  Each task trains a
+copy of the network on its documents; Spark averages the copies by their number of words,
+and the next round starts from the average.  A document's score is the sum of the logarithms
+of its words' probabilities.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ WORDS = CLASSES * MEMBERS
 #: Places around a word that the network sees.
 WINDOW = (-2, -1, 1, 2)
 HIDDEN = 16
-#: One word in MASK is predicted in each training round.
-MASK, ROUNDS, BATCH, RATE = 8, 2, 512, 0.1
+#: Each round predicts one word in ROUNDS of every text, so that all rounds together predict each word once.
+ROUNDS, BATCH, RATE = 2, 512, 0.1
 BLOCK = 4_000_000
 
 
@@ -89,23 +89,30 @@ class WindowNetwork:
         row = np.arange(len(target))
         a[row, group] -= 1
         b[row, member] -= 1
-        gradient = np.zeros_like(self.weights)
-        table, to_class, class_bias, to_member, member_bias = self._parts(gradient)
         back = (a @ self.parts[1].T + b @ self.parts[3].T) * (1 - hidden ** 2)
-        for k in range(len(WINDOW)):
-            order = np.argsort(around[k], kind="stable")
-            words, first = np.unique(around[k][order], return_index=True)
-            table[k][words] = np.add.reduceat(back[order], first, axis=0)
-        to_class[:], class_bias[:], to_member[:] = hidden.T @ a, a.sum(axis=0), hidden.T @ b
-        np.add.at(member_bias, group, b)
-        gradient /= len(target)
-        self.squares += gradient ** 2
-        self.weights -= RATE * gradient / np.sqrt(self.squares)
+        in_class = (np.arange(CLASSES)[:, None] == group).astype(np.float32)
+        dense = np.concatenate([g.ravel() for g in (hidden.T @ a, a.sum(axis=0), hidden.T @ b, in_class @ b)])
+        places = (around + np.arange(len(WINDOW))[:, None] * (WORDS + 1)).ravel()
+        order = np.argsort(places, kind="stable")
+        places = places[order]
+        first = np.flatnonzero(np.diff(places, prepend=-1))
+        size = self.parts[0].size  # embeddings come first; only those of the words seen here change
+        self._step(slice(size, None), dense / len(target))
+        self._step(places[first], np.add.reduceat(back[order % len(target)], first, axis=0) / len(target), size)
+
+    def _step(self, where: slice | np.ndarray, gradient: np.ndarray, size: int | None = None) -> None:
+        """Move some weights, or some rows of the embeddings that fill the first ``size`` weights, against the gradient."""
+        weights, squares = (x if size is None else x[:size].reshape(-1, HIDDEN) for x in (self.weights, self.squares))
+        total = squares[where] + gradient ** 2
+        squares[where] = total
+        weights[where] -= RATE * gradient / np.sqrt(total)
 
 
 def windows(texts: pa.ChunkedArray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word ids of all texts, the ids around each, and the number of words of each text."""
-    listed = [[vocabulary[w] for w in (t.as_py() or "").lower().split()] for t in texts]
+    split = [(t.as_py() or "").lower().split() for t in texts]
+    ids = {w: vocabulary[w] for w in set().union(*split)}
+    listed = [[ids[w] for w in x] for x in split]
     sizes = np.array([len(x) for x in listed], np.int64)
     edge, reach = [WORDS], max(WINDOW)
     flat = np.array([i for x in listed for i in (*x, *edge * reach)] + edge * reach, np.int32)
@@ -121,8 +128,9 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -
         def fit(batches: Iterator[pa.RecordBatch], start: np.ndarray = weights, turn: int = turn) -> Iterator[pa.RecordBatch]:
             network, seen = WindowNetwork(start), 0
             for table in blocks(batches, "text", BLOCK):
-                target, around, _ = windows(table.column("text"), vocabulary)
-                chosen = np.random.Generator(np.random.PCG64(turn)).permutation(np.arange(turn, len(target), MASK))
+                target, around, sizes = windows(table.column("text"), vocabulary)
+                place = np.arange(len(target)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                chosen = np.random.Generator(np.random.PCG64(turn)).permutation(np.flatnonzero(place % ROUNDS == turn))
                 for at in range(0, len(chosen), BATCH):
                     batch = chosen[at:at + BATCH]
                     network.train(around[:, batch], target[batch])

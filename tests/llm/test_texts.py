@@ -6,6 +6,7 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -110,3 +111,12 @@ def test_pipeline_on_odd_rows(spark, odd_dir):
         before, docs = docs, stage(spark, docs, odd_dir)
         assert docs.columns == before.columns
     assert corpus_pipeline.run(spark, odd_dir).where("size(ids) = 0").count() == 0
+
+
+def test_every_word_of_a_text_is_trained(spark):
+    text = "one two three four five six seven eight"
+    docs = spark.createDataFrame([(k, text) for k in range(2000)], "doc_id long, text string")
+    vocabulary = likelihood.Vocabulary({w: k for k, w in enumerate(likelihood.count_words(docs))})
+    target, around, _ = likelihood.windows(pa.chunked_array([[text]]), vocabulary)
+    before, after = (likelihood.WindowNetwork(w).log_probabilities(around, target) for w in (None, likelihood.train_network(docs, vocabulary)))
+    assert (after > before + 1).all()
