@@ -4,7 +4,8 @@ A small network predicts every word of a text from the words on both sides of it
 Over all rounds of training every word is masked and predicted once.  Each task trains a
 copy of the network on its documents; Spark averages the copies by their number of words,
 and the next round starts from the average.  A document's score is the sum of the logarithms
-of its words' probabilities.
+of its words' probabilities.  The network knows the most frequent words; all others share
+some ids, and each has its share of its id's probability by its count in the documents.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import blocks
+from ledgerlake.llm.common import blocks, stored
 from ledgerlake.session import ship_package
 
 #: Word ids are CLASSES x MEMBERS; the last RARE ids are shared by all words that are not among the most frequent.
@@ -39,8 +40,8 @@ class Vocabulary(dict):
         return WORDS - RARE + zlib.crc32(word.encode("utf-8", "replace")) % RARE
 
 
-def count_words(docs: DataFrame, text: str = "text") -> list[str]:
-    """The most frequent words of all documents; ties in order of the words."""
+def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Every word of all documents and how often it stands there."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in blocks(batches, "text", BLOCK):
             words: Counter[str] = Counter()
@@ -49,8 +50,26 @@ def count_words(docs: DataFrame, text: str = "text") -> list[str]:
             yield pa.RecordBatch.from_pydict({"word": pa.array(list(words), pa.string()), "n": pa.array(list(words.values()), pa.int64())})
 
     counts = docs.select(F.col(text).cast("string").alias("text")).mapInArrow(count, "word string, n long")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(WORDS - RARE)
-    return [r["word"] for r in top.collect()]
+    return counts.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def most_frequent(counts: DataFrame) -> list[str]:
+    """The words that get an id of their own; ties in order of the words."""
+    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(WORDS - RARE).collect()]
+
+
+def count_words(docs: DataFrame, text: str = "text") -> list[str]:
+    """The most frequent words of all documents; ties in order of the words."""
+    return most_frequent(word_counts(docs, text))
+
+
+def shared_counts(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """For each id the number of words that share it, each as often as it stands in the documents; 1 for ids of one word."""
+    shared = counts.where(~F.col("word").isin(list(vocabulary))).groupBy((F.crc32("word") % RARE).alias("id")).agg(F.sum("n").alias("n"))
+    totals = np.ones(WORDS)
+    for row in shared.collect():
+        totals[WORDS - RARE + row["id"]] = row["n"]
+    return totals
 
 
 class WindowNetwork:
@@ -145,31 +164,49 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -
     return weights
 
 
-def score_documents(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, doc_id: str = "doc_id", text: str = "text",
+                    counts: DataFrame | None = None) -> DataFrame:
     """doc_id, n_words, log_likelihood (sum over words) and mean_log_likelihood of every document.
 
-    Null or blank texts have no words, a sum of 0 and no mean.
+    ``counts`` are the :func:`word_counts` of the training documents, by default of ``docs``; a word that
+    they lack counts as seen once.  Null or blank texts have no words, a sum of 0 and no mean.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    counts = word_counts(docs, text) if counts is None else counts
+    shared = np.log(shared_counts(counts, vocabulary))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = WindowNetwork(weights)
         for table in blocks(batches, "text", BLOCK):
             target, around, sizes = windows(table.column("text"), vocabulary)
             logs = [network.log_probabilities(around[:, at:at + 16_384], target[at:at + 16_384]) for at in range(0, len(target), 16_384)]
-            total = np.concatenate([[0.0], np.cumsum(np.concatenate([*logs, np.empty(0)]))])
+            total = np.concatenate([[0.0], np.cumsum(np.concatenate([*logs, np.empty(0)]) - shared[target])])
             ends = np.cumsum(sizes)
-            sums = total[ends] - total[ends - sizes]
-            mean = pa.array(sums / np.maximum(sizes, 1), mask=sizes == 0)
-            yield from pa.table([table.column("doc_id"), pa.array(sizes), pa.array(sums), mean],
-                                ["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"]).combine_chunks().to_batches()
+            words, numbers, lengths = [], [], []
+            for row, t in zip(table.column("row").to_pylist(), table.column("text"), strict=True):
+                rare = Counter(w for w in (t.as_py() or "").lower().split() if w not in vocabulary)
+                rare = rare or {f" {row}": 0}  # equals no word, and differs by row so that such rows spread over all tasks
+                words += rare.keys()
+                numbers += rare.values()
+                lengths.append(len(rare))
+            whole = pa.table([table.column("row"), table.column("doc_id"), pa.array(sizes), pa.array(total[ends] - total[ends - sizes])],
+                             ["row", "doc_id", "n_words", "total"]).take(pa.array(np.repeat(np.arange(len(sizes)), lengths)))
+            whole = whole.append_column("word", pa.array(words, pa.string())).append_column("times", pa.array(numbers, pa.int64()))
+            yield from whole.combine_chunks().to_batches(max_chunksize=100_000)
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(score, f"doc_id {kind}, n_words long, log_likelihood double, mean_log_likelihood double")
+    words = rows.mapInArrow(score, f"row long, doc_id {kind}, n_words long, total double, word string, times long")
+    repeated = counts.where("n > 1").select("word", F.ln("n").alias("log_n"))  # the logarithm of 1 adds nothing
+    sums = words.join(repeated, "word", "left").groupBy("row", "doc_id", "n_words", "total").agg(
+        F.coalesce(F.sum(F.col("times") * F.col("log_n")), F.lit(0.0)).alias("counted"))
+    score_sum = F.col("total") + F.col("counted")
+    return sums.select("doc_id", "n_words", score_sum.alias("log_likelihood"),
+                       F.when(F.col("n_words") > 0, score_sum / F.col("n_words")).alias("mean_log_likelihood"))
 
 
 def pseudo_likelihood(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Train on all documents and score each of them; see :func:`score_documents`."""
     ship_package(docs.sparkSession)
-    vocabulary = Vocabulary({w: k for k, w in enumerate(count_words(docs, text))})
-    return score_documents(docs, vocabulary, train_network(docs, vocabulary, text), doc_id, text)
+    counts = stored(word_counts(docs, text), "word-counts")
+    vocabulary = Vocabulary({w: k for k, w in enumerate(most_frequent(counts))})
+    return score_documents(docs, vocabulary, train_network(docs, vocabulary, text), doc_id, text, counts)

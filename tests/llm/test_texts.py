@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 from pathlib import Path
@@ -120,3 +121,11 @@ def test_every_word_of_a_text_is_trained(spark):
     target, around, _ = likelihood.windows(pa.chunked_array([[text]]), vocabulary)
     before, after = (likelihood.WindowNetwork(w).log_probabilities(around, target) for w in (None, likelihood.train_network(docs, vocabulary)))
     assert (after > before + 1).all()
+
+
+def test_words_that_share_an_id_have_their_own_probability(spark):
+    common, rare = "w0", next(w for w in (f"w{k}" for k in range(1, 9999)) if likelihood.Vocabulary()[w] == likelihood.Vocabulary()["w0"])
+    docs = spark.createDataFrame([(1, common), (2, rare), (3, f"{common} {common}"), (4, " ")], "doc_id long, text string")
+    found = likelihood.score_documents(docs, likelihood.Vocabulary(), likelihood.WindowNetwork().weights)
+    got = {r["doc_id"]: r["log_likelihood"] for r in found.collect()}
+    assert got[1] - got[2] == pytest.approx(math.log(3)) and got[4] == 0 and len(got) == 4
