@@ -38,11 +38,19 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 #: Words in class, id or role that mark what surrounds the main text.
 MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|nav|navbar|"
                    r"navigation|newsletter|notice|popup|promo|related|share|sidebar|social|sponsored|subscribe)(?=$|[\s_-])", re.I)
+#: Starts of class names that tell of a page's layout or topic, not of the element itself.
+DESCRIBES = re.compile(r"(?:has|no|with|category|tag)[_-]", re.I)
 
 SHORT, LONG, FEW_LINKS, MANY_STOPS = 70, 200, 0.33, 0.3
 BLOCK = 8_000_000
 
 
+def is_marked(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether class, id or role mark an element as standing around the main text."""
+    names = [n for k, v in attrs if k in ("class", "id", "role") and v for n in v.split()]
+    return any(MARKS.search(n) and not DESCRIBES.match(n) for n in names)
+
+
 @dataclass
 class Block:
     parts: list[str] = field(default_factory=list)
@@ -73,7 +81,9 @@ class BlockParser(HTMLParser):
             if tag == "br":
                 self.handle_data(" ")
             return
-        place, marked = self.place(), any(k in ("class", "id", "role") and v and MARKS.search(v) for k, v in attrs)
+        place, marked = self.place(), is_marked(attrs)
+        if tag == "main" or tag == "article" and not any(t == "article" for t, _ in self.open):
+            marked = marked and place == "around"  # an article inside another may be a comment on it
         if tag in HIDDEN:
             place = "hidden"
         elif tag in AROUND or tag == "header" and place != "main" or marked and tag not in ("html", "body"):

@@ -129,3 +129,10 @@ def test_words_that_share_an_id_have_their_own_probability(spark):
     found = likelihood.score_documents(docs, likelihood.Vocabulary(), likelihood.WindowNetwork().weights)
     got = {r["doc_id"]: r["log_likelihood"] for r in found.collect()}
     assert got[1] - got[2] == pytest.approx(math.log(3)) and got[4] == 0 and len(got) == 4
+
+
+def test_marks_do_not_remove_the_main_element():
+    for page in ('<main class="site-main has-sidebar"><article>Text</article></main>', '<article class="post category-social-media">Text</article>',
+                 '<main class="content share"><article class="post social"><p>Text</p><article class="comment">No</article></article></main>',
+                 '<article><div class="with-sidebar">Text</div><div class="has-menu sidebar">No</div></article>'):
+        assert html_text.main_text(page) == "Text"
