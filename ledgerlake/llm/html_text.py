@@ -1,7 +1,8 @@
 """Main text of web pages by two passes over their blocks.
 
 The first pass judges a block by where it stands, its share of link text, its
-length and its density of stop words.  Short and doubtful blocks stay open; the
+length and its density of stop words; the last counts only on pages in a language
+whose stop words are listed.  Short and doubtful blocks stay open; the
 second pass gives them the label of the nearest decided neighbours.
 """
 
@@ -112,8 +113,14 @@ class BlockParser(HTMLParser):
             block.linked += len("".join(data.split()))
 
 
-def first_pass(block: Block) -> str:
-    """"good", "bad" or "open" for one block."""
+def stop_words(block: Block) -> tuple[int, int]:
+    """Number of stop words and of all words."""
+    words = block.text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words), len(words)
+
+
+def first_pass(block: Block, listed: bool = True) -> str:
+    """"good", "bad" or "open" for one block; ``listed`` tells whether stop words of its language are known."""
     size = len(block.text)
     links = block.linked / max(1, len(block.text.replace(" ", "")))
     if block.place == "around" or links > FEW_LINKS and (block.place != "main" or links > 0.9 and size >= SHORT):
@@ -122,13 +129,30 @@ def first_pass(block: Block) -> str:
         return "good"
     if "\N{COPYRIGHT SIGN}" in block.text:
         return "bad"
-    words = block.text.lower().split()
-    stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+    if not listed:
+        return "open" if size < SHORT else "good"
+    found, words = stop_words(block)
+    stops = found / words
     if size < SHORT or stops >= MANY_STOPS and size < LONG:
         return "open"
     return "good" if stops >= MANY_STOPS else "open" if stops >= MANY_STOPS / 2 else "bad"
 
 
+def label_blocks(found: list[Block]) -> list[str]:
+    """First pass over a page.
+
+    Without a main element stop words decide, unless they are rare in the page's longer blocks or
+    make none of them good: then length and links alone do.
+    """
+    labels = [first_pass(b) for b in found]
+    if any(b.place == "main" for b in found):
+        return labels
+    plain = [first_pass(b, listed=False) for b in found]
+    counts = [stop_words(b) for b, label in zip(found, plain, strict=True) if label == "good"]
+    rare = sum(n for n, _ in counts) < MANY_STOPS / 2 * sum(n for _, n in counts)
+    return plain if rare or "good" not in labels else labels
+
+
 def main_text(html: str | None) -> str:
     """Main text of a page: blocks in page order with an empty line between, white space inside a block as one space."""
     parser = BlockParser()
@@ -139,7 +163,7 @@ def main_text(html: str | None) -> str:
         block.text = " ".join("".join(block.parts).split())
         if block.text:
             found.append(block)
-    labels = [first_pass(b) for b in found]
+    labels = label_blocks(found)
     before, after, near = [], [], ("bad", len(found) + 1)
     for seen, order in ((before, range(len(found))), (after, range(len(found) - 1, -1, -1))):
         near = ("bad", len(found) + 1)

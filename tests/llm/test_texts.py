@@ -136,3 +136,11 @@ def test_marks_do_not_remove_the_main_element():
                  '<main class="content share"><article class="post social"><p>Text</p><article class="comment">No</article></article></main>',
                  '<article><div class="with-sidebar">Text</div><div class="has-menu sidebar">No</div></article>'):
         assert html_text.main_text(page) == "Text"
+
+
+def test_main_text_in_languages_without_listed_stop_words():
+    for text in ("Город стоит на берегу реки, и летом сюда приезжают гости из соседних областей, чтобы посмотреть старую крепость.",
+                 "Nella piazza del mercato si vendono ogni mattina frutta, verdura e formaggi che arrivano dai paesi vicini alla costa.",
+                 "A cidade fica perto do rio, e no verão muitas pessoas vêm de longe para ver as casas antigas e comer peixe fresco."):
+        page = f"<div><a href=1>{text}</a></div><p>{text}</p><p>{text * 2}</p><div class=footer>{text}</div>"
+        assert html_text.main_text(page) == f"{text}\n\n{text * 2}"
