@@ -2,30 +2,50 @@
 
 Every detected entity is replaced by one of the same type and format that follows
 from a secret key and the entity itself.  The same entity gets the same surrogate in
-every document, without a table of entities.  Numbers are permuted, so two of them never get
+every document, without a table of entities.  Names are found by a title; where the same text
+has a name's words without it, they get the same surrogates.  Numbers are permuted, so two of them never get
 one surrogate; for names, addresses and secrets the distinct surrogates are counted against
 the distinct entities, and all are drawn anew and longer until none coincide.
 """
 
 from __future__ import annotations
 
+import hashlib
+import unicodedata
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.html_text import STOP_WORDS
+
 MALE = ("Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr", "Don", "Ông", "господин", "Господин", "г-н")
 FEMALE = ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Mlle", "Señora", "Sra", "Doña", "Bà", "госпожа", "Госпожа", "г-жа")
 
-_NAME = r"\p{Lu}[\p{L}'’-]{1,40}"
+#: Small words inside names; they stay as they are.
+PARTICLES = ("af", "al", "av", "bin", "bint", "da", "das", "de", "degli", "dei", "del", "della", "den", "der", "di", "do", "dos", "du", "e", "el",
+             "ibn", "la", "las", "le", "los", "ter", "ten", "van", "von", "y", "zu", "zum", "zur")
+
+#: A capitalised word, without the 's of a possessive; initials, with a full stop or before such a word; then a whole name.
+_WORD = r"\p{Lu}(?:[\p{L}\p{M}]|['’-](?=\p{L})(?!s(?!\p{L})))++"
+_INITIALS = rf"(?:\p{{Lu}}\p{{M}}*+\.-?)++|\p{{Lu}}(?= (?:\p{{Lu}} ){{0,3}}{_WORD})"
+_PART = rf"(?:{_WORD}|{_INITIALS})"
+_NAME = rf"{_PART}(?: (?:(?:{'|'.join(PARTICLES)}) ){{0,3}}{_PART})*+"
+_SECRET = r"[^\s\"',;]{4,128}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: What is detected; of several at one place the first is taken.
 PATTERNS = {
     "email": r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]{1,64}@[\p{L}\d-]{1,63}(?:\.[\p{L}\d-]{1,63}){1,8}",
     "secret": r"\b(?:AKIA[0-9A-Z]{16}|(?=[a-fA-F]{0,63}\d)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64}))\b"
-              r"|(?<=\b(?i:password|passwd|pwd|secret|api_key)[=:])[^\s\"',;]{4,128}",
+              # the first condition is quick and fails at most places
+              r"|(?<=[=:\s\"'])(?<=[=:][\s\"']{0,4})(?:"
+              rf"(?<=\b(?i:password|passwd|pwd|api_key)[\"']?\s{{0,3}}[=:]\s{{0,3}}[\"']?){_SECRET}"
+              rf"|(?<=\b(?i:secret)[\"']?\s{{0,3}}[=:](?:\s{{0,3}}[\"'])?){_SECRET}"
+              rf"|(?<=\b(?i:secret)\s{{0,3}}[=:]\s{{1,3}})(?=\S{{0,127}}\d){_SECRET})",  # without a digit it may be a plain sentence
     "phone": r"(?<![\d+])\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)",
     "number": r"(?<![\d.])(?:\d{4}[ -]?){3}\d{4}(?![\d.]\d)(?!\d)|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "address": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
-    "name": rf"(?<![\p{{L}}\d])(?:{'|'.join(MALE + FEMALE)})\.? {_NAME}(?: {_NAME}){{0,2}}",
+    "name": rf"(?<![\p{{L}}\d])(?:{'|'.join(MALE + FEMALE)})\.? (?:(?:{'|'.join(PARTICLES)}) ){{0,3}}{_NAME}",
 }
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -101,8 +121,24 @@ class Surrogates:
         return F.concat(*[F.translate(F.substring(code, k + 1, 1), _HEX, vowels if k % 2 else consonants)
                           for k in range(2 * (syllables + self.attempt))])
 
+    def _initials(self, value: Column) -> Column:
+        """Each capital letter as another of its alphabet; two letters never get the same."""
+        alphabets = defaultdict(list)
+        for c in map(chr, range(0x2000)):
+            if c.isupper() and c.lower().upper() == c and len(c.lower()) == 1:
+                alphabets[unicodedata.name(c).split()[0], c.isascii()].append(c)
+        old = new = ""
+        for letters in alphabets.values():
+            letters.sort(key=lambda c: hashlib.sha256(f"{self.key}\x1finitial{self.attempt}\x1f{c}".encode()).digest())
+            old, new = old + "".join(letters), new + "".join(letters[1:] + letters[:1])
+        return F.translate(value, old, new)
+
     def name(self, value: Column) -> Column:
-        """Title kept; given names end by the title's gender, the last name has one form; script and case are matched."""
+        """Title and particles kept; given names end by the title's gender, the last name has one form; script and case are matched."""
+        return F.concat_ws(" ", F.substring_index(value, " ", 1), F.array_join(F.transform(self.name_words(value), lambda w: w["new"]), " "))
+
+    def name_words(self, value: Column) -> Column:
+        """The words after the title, each as ``old`` and ``new``."""
         words = F.split(value, " ")
         title = F.get(words, F.lit(0))
         female = F.regexp_replace(title, r"\.$", "").isin(*FEMALE)
@@ -115,9 +151,23 @@ class Surrogates:
                 given = F.concat(self._word("given", lower, script, 3), F.when(female, F.lit(woman)).otherwise(F.lit(male)))
                 new = F.when(word.rlike(rf"\p{{Is{script}}}"), F.when(last, self._word("family", lower, script, 4)).otherwise(given)).otherwise(new)
             new = F.coalesce(new, self._word("family", lower, "Latin", 4))
-            return F.when((word == F.upper(word)) & (F.length(word) > 1), F.upper(new)).otherwise(F.initcap(new))
+            cased = F.when(word == F.upper(word), F.upper(new)).otherwise(F.initcap(new))
+            new = F.when(word == lower, word).when(word.rlike(r"^\p{Lu}\p{M}*(?:\.|$)"), self._initials(word)).otherwise(cased)
+            return F.struct(word.alias("old"), new.alias("new"))
 
-        return F.concat_ws(" ", title, F.array_join(F.transform(F.slice(words, 2, 9), of), " "))
+        return F.transform(F.slice(words, F.lit(2), F.size(words)), of)
+
+    def mentions(self, found: Column) -> Column:
+        """Words by which a text may mention the people among its entities again, each as ``old`` and ``new``, longer before shorter.
+
+        Initials, particles and frequent short words of a language tell of nobody.
+        """
+        names = F.filter(found, lambda e: e.rlike(rf"^(?:{PATTERNS['name']})$"))
+        words = F.filter(F.flatten(F.transform(names, self.name_words)), lambda w: w["old"].rlike(r"^\p{Lu}[^.]")
+                         & ~F.lower(w["old"]).isin(*sorted(STOP_WORDS.union(PARTICLES))))
+        upper = F.transform(words, lambda w: F.struct(F.upper(w["old"]).alias("old"), F.upper(w["new"]).alias("new")))
+        capital = F.transform(words, lambda w: F.struct(F.initcap(w["old"]).alias("old"), F.initcap(w["new"]).alias("new")))
+        return F.reverse(F.array_sort(F.array_distinct(F.concat(words, upper, capital))))
 
     def of(self, entity: Column) -> Column:
         """Surrogate of one entity found by :data:`ENTITY`."""
@@ -155,6 +205,18 @@ def find_surrogates(docs: DataFrame, key: str, text: str = "text") -> Surrogates
         attempt += 1
 
 
+def replace_mentions(part: Column, known: Column) -> Column:
+    """A part of a text with ``known`` words replaced, as ``text``, and their number, as ``n``."""
+    old = F.transform(known, lambda w: w["old"])
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{M}\d])(?:"), F.array_join(old, "|"), F.lit(r")(?![\p{L}\p{M}\d])"))
+    found = F.regexp_extract_all(part, pattern, F.lit(0))
+    rest = F.split(part, pattern, F.lit(-1))
+    new = F.transform(found, lambda w: F.get(known, (F.array_position(old, w) - 1).cast("int"))["new"])
+    joined = F.zip_with(new, F.slice(rest, F.lit(2), F.size(found)), lambda a, b: F.concat(a, b))
+    return F.when(F.size(known) > 0, F.struct(F.concat(F.get(rest, F.lit(0)), F.array_join(joined, "")).alias("text"), F.size(found).alias("n"))).otherwise(
+        F.struct(part.alias("text"), F.lit(0).alias("n")))
+
+
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text", count: str = "n_replaced") -> DataFrame:
     """``docs`` with surrogates in place of personal data, and their number in column ``count``.
 
@@ -162,9 +224,14 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", count:
     """
     chosen = find_surrogates(docs, key, text)
     whole = F.col(text).cast("string")
-    parts = F.split(whole, ENTITY, -1)
-    joined = F.zip_with(F.transform(F.col("__entities"), chosen.of), F.slice(parts, F.lit(2), F.size("__entities")),
+    some = F.size("__entities") > 0
+    parts = F.transform(F.split(whole, ENTITY, -1), lambda p: replace_mentions(p, F.col("__known")))
+    texts = F.transform(F.col("__parts"), lambda p: p["text"])
+    joined = F.zip_with(F.transform(F.col("__entities"), chosen.of), F.slice(texts, F.lit(2), F.size("__entities")),
                         lambda new, rest: F.concat(new, rest))
+    mentioned = F.aggregate("__parts", F.lit(0), lambda n, p: n + p["n"])
     return (docs.withColumn("__entities", entities(whole))
-            .withColumn(text, F.when(F.size("__entities") > 0, F.concat(F.get(parts, F.lit(0)), F.array_join(joined, ""))).otherwise(whole))
-            .withColumn(count, F.size("__entities").cast("long")).drop("__entities"))
+            .withColumn("__known", F.when(some, chosen.mentions(F.col("__entities"))))
+            .withColumn("__parts", F.when(some, parts))
+            .withColumn(text, F.when(some, F.concat(F.get(texts, F.lit(0)), F.array_join(joined, ""))).otherwise(whole))
+            .withColumn(count, (F.size("__entities") + F.coalesce(mentioned, F.lit(0))).cast("long")).drop("__entities", "__known", "__parts"))

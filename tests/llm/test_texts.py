@@ -144,3 +144,18 @@ def test_main_text_in_languages_without_listed_stop_words():
                  "A cidade fica perto do rio, e no verão muitas pessoas vêm de longe para ver as casas antigas e comer peixe fresco."):
         page = f"<div><a href=1>{text}</a></div><p>{text}</p><p>{text * 2}</p><div class=footer>{text}</div>"
         assert html_text.main_text(page) == f"{text}\n\n{text * 2}"
+
+
+def test_whole_names_their_mentions_and_quoted_secrets_are_replaced(spark):
+    # names and passwords are made up for the test
+    texts = ["Bà Nguyễn Thị Minh Khai", "Mr John F. Kennedy's car", "Señora María del Carmen García", "Smith! Mr John Smith met SMITH, and Smith's dog.",
+             "password: hunter22", 'password="hunter22"', '{"api_key": "hunter22"}', "The secret: nobody knew", "Mr J F Kennedy"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in surrogates.replace_personal_data(docs, "key").collect()}
+    got = [rows[k]["text"] for k in range(len(texts))]
+    for word in ("Nguyễn", "Minh", "Khai", "John", "F.", "Kennedy", "María", "Carmen", "García", "Smith", "SMITH", "hunter22"):
+        assert not any(word in t for t in got)
+    assert got[1].endswith("'s car") and " del " in got[2] and got[7] == texts[7]
+    family = got[3].split("!")[0]
+    assert got[3].split()[3] == family and f"met {family.upper()}, and {family}'s dog." in got[3] and rows[3]["n_replaced"] == 4
+    assert got[8].split()[3] == got[1].split()[3].removesuffix("'s")
