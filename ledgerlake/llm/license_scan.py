@@ -2,7 +2,8 @@
 
 A notice with at most k edits that is cut into k + 1 pieces keeps one of them
 unchanged.  Exact search for the pieces therefore finds every place where the
-notice can stand, and fuzzy matching has to look at those places alone.
+notice can stand, and fuzzy matching has to look at those places alone.  The words that tell
+licenses apart must stand in a match as they do in the notice.
 """
 
 from __future__ import annotations
@@ -22,15 +23,36 @@ PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general publi
 #: Short notices in words of lower case, with their labels.
 NOTICES = (
     ("released under the mit license", "mit"),
+    ("released under the apache license", "apache"),
+    ("released under the bsd license", "bsd"),
+    ("released under the isc license", "isc"),
+    ("released under the gpl license", "gpl"),
+    ("released under the lgpl license", "lgpl"),
+    ("released under the agpl license", "agpl"),
     ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit"),
     ("licensed under the apache license version 2 0", "apache"),
     ("licensed under the gnu general public license", "gpl"),
     ("this program is free software you can redistribute it and or modify it", "gpl"),
     ("redistribution and use in source and binary forms with or without modification", "bsd"),
     ("this source code form is subject to the terms of the mozilla public license", "mpl"),
+    ("licensed under cc by 4 0", "cc-by"),
+    ("licensed under cc by sa 4 0", "cc-by-sa"),
+    ("licensed under cc by nd 4 0", "cc-by-nd"),
     ("licensed under cc by nc 4 0", "cc-by-nc"),
+    ("licensed under cc by nc sa 4 0", "cc-by-nc-sa"),
+    ("licensed under cc by nc nd 4 0", "cc-by-nc-nd"),
     ("licensed under a creative commons attribution", "cc-by"),
+    ("licensed under a creative commons attribution sharealike", "cc-by-sa"),
+    ("licensed under a creative commons attribution noderivatives", "cc-by-nd"),
+    ("licensed under a creative commons attribution noncommercial", "cc-by-nc"),
+    ("licensed under a creative commons attribution noncommercial sharealike", "cc-by-nc-sa"),
+    ("licensed under a creative commons attribution noncommercial noderivatives", "cc-by-nc-nd"),
 )
+#: Words that tell licenses apart.  The short ones stand unedited; a longer one may have one edit.
+SHORT_NAMES = frozenset("mit bsd isc gpl lgpl agpl gnu cc by nc sa nd".split())
+LONG_NAMES = frozenset("apache mozilla attribution noncommercial sharealike noderivatives".split())
+#: Words that change a license when they follow its notice.
+ADDED = regex.compile("(?:non ?commercial|share ?alike|no ?deriv)")
 #: One edit is allowed for so many characters of a notice.
 CHARS_PER_EDIT = 10
 BLOCK = 8_000_000
@@ -65,6 +87,17 @@ class NoticeFinder:
         cuts = [len(self.notice) * k // (self.edits + 1) for k in range(self.edits + 2)]
         self.seeds = [(a, self.notice[a:b]) for a, b in zip(cuts, cuts[1:])]
         self.pattern = regex.compile(f"(?e)(?:{regex.escape(self.notice)}){{e<={self.edits}}}")
+        words = notice.split()
+        self.short_names = [w for w in words if w in SHORT_NAMES]
+        self.long_names = [regex.compile(f"(?:{w}){{e<=1}}") for w in words if w in LONG_NAMES]
+        self.may_be_changed = "attribution" in words
+
+    def names_license(self, text: str, start: int, end: int) -> bool:
+        """Whether a match has the notice's own license and not a neighbouring one."""
+        start, end = text.rfind(" ", 0, start + 1) + 1, text.find(" ", end - 1)
+        match = text[start:end]
+        return ([w for w in match.split() if w in SHORT_NAMES] == self.short_names and all(n.search(match) for n in self.long_names)
+                and not (self.may_be_changed and ADDED.match(text, end + 1)))
 
     def windows(self, text: str) -> list[list[int]]:
         """Parts of the text that hold every match, in order and without overlap."""
@@ -85,8 +118,11 @@ class NoticeFinder:
         for low, high in self.windows(text):
             at = low
             while match := self.pattern.search(text, at, min(high, len(text))):
-                out.append((match.start(), match.end(), sum(match.fuzzy_counts)))
-                at = max(match.end() - 1, at + 1)
+                if self.names_license(text, match.start(), match.end()):
+                    out.append((match.start(), match.end(), sum(match.fuzzy_counts)))
+                    at = max(match.end() - 1, at + 1)
+                else:
+                    at = match.start() + 1
         return out
 
 

@@ -159,3 +159,15 @@ def test_whole_names_their_mentions_and_quoted_secrets_are_replaced(spark):
     family = got[3].split("!")[0]
     assert got[3].split()[3] == family and f"met {family.upper()}, and {family}'s dog." in got[3] and rows[3]["n_replaced"] == 4
     assert got[8].split()[3] == got[1].split()[3].removesuffix("'s")
+
+
+def test_neighbouring_licenses_keep_their_own_labels():
+    finders = [license_scan.NoticeFinder(n, label) for n, label in license_scan.NOTICES]
+    for text, labels in (("released under the BSD license", "bsd"), ("x released under the ISC license.", "isc"), ("released under the GPL license", "gpl"),
+                         ("released under the new license", ""), ("relesed under the MIT licence", "mit"), ("licensed under CC BY-SA 4.0", "cc-by-sa"),
+                         ("licensed under CC BY-ND 4.0", "cc-by-nd"), ("licenced under CC BY-NC 4.0", "cc-by-nc"), ("licensed under CC BY 4.0", "cc-by"),
+                         ("licensed under CC BY-NC-SA 4.0", "cc-by-nc-sa"), ("licensed under a Creative Commons Attribution 4.0", "cc-by"),
+                         ("licensed under a Creative Commons Attribution-NonCommercial 4.0", "cc-by-nc"),
+                         ("licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0", "cc-by-nc-sa"),
+                         ("released under the BSD license released under the MIT license", "bsd,mit")):
+        assert license_scan.scan_text(text, license_scan.PHRASES, finders)[5] == labels, text
