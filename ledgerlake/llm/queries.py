@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe, digest_index, html_text, lang_id, license_scan, likelihood, mixing, ngram_join, surrogates, vector_dedup
+from ledgerlake.llm import bpe, digest_index, html_text, lang_id, license_scan, likelihood, mixing, ngram_join, phrases, surrogates, vector_dedup
 from ledgerlake.llm.common import read_table
 from ledgerlake.session import new_work_path
 
@@ -77,3 +77,8 @@ def personal_data(spark: SparkSession, data_dir: str, key: str = "change me") ->
     """Every document with surrogates in place of personal data; pass a secret ``key`` of your own."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, key)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 most reliable phrases of each language."""
+    return phrases.collocations(read_table(spark, data_dir, "documents").select("text", "lang"))
