@@ -27,10 +27,12 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.common import block_key, blocks, pack_strings, stored, unpack_strings
 from ledgerlake.session import ship_package
 
-#: Bytes of text in one block, and bytes whose polynomial is summed up at once.
-BLOCK, CHUNK = 16_000_000, 1_000_000
+#: Bytes of text in one block, in the part of it that is held as fingerprints, and in a polynomial summed up at once.
+BLOCK, PART, CHUNK = 12_000_000, 4_000_000, 1_000_000
 #: Cells in one range (as a power of two); one task counts one range at a time.
 RANGE_BITS = 23
+#: Ranges whose phrases are added up by text together.
+RANGES = 2
 UNKNOWN = "und"
 
 _WORD, _SPACE, _BREAK = 0, 1, 2
@@ -71,8 +73,8 @@ def word_fingerprints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return _mix(out)
 
 
-class Block:
-    """Words of a block of texts with the fingerprints of all phrases of up to ``longest`` words."""
+class Part:
+    """Words of some texts of a block with the fingerprints of all phrases of up to ``longest`` words."""
 
     def __init__(self, texts: list[bytes], langs: list[str], longest: int):
         joined = b"\n".join([b"", *texts, b""]).lower()  # bytes.lower() changes A-Z alone
@@ -81,7 +83,7 @@ class Block:
         edges = np.flatnonzero(word[1:] != word[:-1]) + 1
         self.starts, self.ends = edges[::2], edges[1::2]
         self.is_word = word
-        piece = np.searchsorted(np.flatnonzero(kind == _BREAK), self.starts)
+        piece = np.searchsorted(np.flatnonzero(kind == _BREAK), self.starts).astype(np.int32)
         self.langs = sorted(set(langs))
         number = np.array([self.langs.index(x) for x in langs], np.int64)
         text_ends = np.cumsum([1, *(len(t) + 1 for t in texts)])[1:]
@@ -94,7 +96,7 @@ class Block:
         for n in range(1, longest + 1):
             if n > 1:
                 total = total[:-1] * _WORD_BASE + words[n - 1:]
-            inside = np.flatnonzero(piece[:len(total)] == piece[n - 1:]) if n <= len(words) else np.empty(0, np.int64)
+            inside = np.flatnonzero(piece[:len(total)] == piece[n - 1:]).astype(np.int32) if n <= len(words) else np.empty(0, np.int32)
             self.grams.append((_mix(total[inside] + salt[inside] + np.uint64(n)), inside))
             if not len(inside):
                 break
@@ -116,8 +118,11 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(zstandard.decompress(data), np.uint32), dtype=np.int64)
 
 
-def _phrases_of(block: Block, frequent: np.ndarray, bits: int) -> pa.Table:
-    """lang, n_words, phrase and f of the phrases in these cells, as often as they stand in this block."""
+FOUND = pa.schema([("lang", pa.string()), ("n_words", pa.int32()), ("phrase", pa.string()), ("f", pa.int64()), ("key", pa.uint64())])
+
+
+def _phrases_of(block: Part, frequent: np.ndarray, bits: int) -> pa.Table:
+    """lang, n_words, phrase, f and fingerprint of the phrases in these cells, as often as they stand in this part."""
     numbers, distinct = block.vocabulary()
     screen = np.zeros(1 << 22, bool)
     low = np.uint64((1 << 22) - 1)
@@ -139,22 +144,32 @@ def _phrases_of(block: Block, frequent: np.ndarray, bits: int) -> pa.Table:
         for k in range(n):
             other |= numbers[places + k] != numbers[pointer + k]
         counts = sizes - np.add.reduceat(other.astype(np.int64), heads) if len(heads) else sizes
-        found = [(places[heads], counts)]
+        found = [(places[heads], counts, keys[heads])]
         if other.any():  # other phrases with the same fingerprint
             split = Counter((block.lang[p], *numbers[p:p + n]) for p in places[other])
-            first = {(block.lang[p], *numbers[p:p + n]): p for p in places[other]}
-            found.append((np.array([first[k] for k in split]), np.array(list(split.values()))))
-        for where, f in found:
+            first = {(block.lang[places[k]], *numbers[places[k]:places[k] + n]): k for k in np.flatnonzero(other)}
+            at = np.array([first[x] for x in split])
+            found.append((places[at], np.array(list(split.values())), keys[at]))
+        for where, f, key in found:
             words = [distinct.take(pa.array(numbers[where + k])) for k in range(n)]
             text = pc.binary_join_element_wise(*words, " ") if n > 1 else words[0]
-            out.append(pa.table({"lang": pa.array(block.langs, pa.string()).take(pa.array(block.lang[where])),
-                                 "n_words": pa.array(np.full(len(where), n, np.int32)), "phrase": text, "f": pa.array(f, pa.int64())}))
+            langs = pa.array(block.langs, pa.string()).take(pa.array(block.lang[where]))
+            out.append(pa.Table.from_arrays([langs, pa.array(np.full(len(where), n, np.int32)), text, pa.array(f, pa.int64()), pa.array(key)], schema=FOUND))
     words = np.bincount(block.lang, minlength=len(block.langs))
-    out.append(pa.table({"lang": pa.array(block.langs, pa.string()), "n_words": pa.array([0] * len(words), pa.int32()),
-                         "phrase": pa.array([""] * len(words), pa.string()), "f": pa.array(words, pa.int64())}))
+    every = len(words)
+    out.append(pa.Table.from_arrays([pa.array(block.langs, pa.string()), pa.array([0] * every, pa.int32()), pa.array([""] * every, pa.string()),
+                                     pa.array(words, pa.int64()), pa.array([0] * every, pa.uint64())], schema=FOUND))
     return pa.concat_tables(out)
 
 
+def _sealed(table: pa.Table) -> bytes:
+    """A table as compressed bytes; phrases in order take up less."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(table.sort_by("phrase").combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
 def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30, text: str = "text", lang: str = "lang") -> DataFrame:
     """``lang``, ``n_words``, ``phrase`` and ``f`` of every phrase that occurs ``least`` times or more in its language.
 
@@ -171,23 +186,29 @@ def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30, text: str
             data = pack_strings(block.column("text").cast(pa.binary()).to_pylist())
             langs = pack_strings(block.column("lang").cast(pa.binary()).to_pylist())
             yield pa.RecordBatch.from_pydict({"block": pa.array([block_key(data + langs)], pa.int64()), "size": pa.array([len(data)], pa.int64()),
-                                              "texts": pa.array([zstandard.compress(data, 1)], pa.binary()), "langs": pa.array([zstandard.compress(langs)], pa.binary())})
+                                              "texts": pa.array([zstandard.compress(data, 6)], pa.binary()), "langs": pa.array([zstandard.compress(langs)], pa.binary())})
 
-    def opened(texts: bytes, langs: bytes) -> Block:
-        return Block(unpack_strings(zstandard.decompress(texts)), [x.decode() for x in unpack_strings(zstandard.decompress(langs))], longest)
+    def parts_of(texts: bytes, langs: bytes) -> Iterator[Part]:
+        said, spoken = unpack_strings(zstandard.decompress(texts)), [x.decode() for x in unpack_strings(zstandard.decompress(langs))]
+        number = np.cumsum([len(t) for t in said]) // PART
+        cuts = [0, *(np.flatnonzero(np.diff(number)) + 1), len(said)]
+        for low, high in zip(cuts, cuts[1:]):
+            yield Part(said[low:high], spoken[low:high], longest)
 
     packed = stored(rows.mapInArrow(pack, "block long, size long, texts binary, langs binary"), "phrase-blocks")
     size = packed.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    bits = max(RANGE_BITS, int(size).bit_length())  # more cells than bytes of text
+    bits = max(RANGE_BITS, int(size).bit_length() - 2)  # a cell for every two to four bytes of text, or about two phrases
     ranges = 1 << (bits - RANGE_BITS)
+    groups = max(1, ranges // RANGES)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Cells of all phrases of a block, by range, repeated as often as the phrase."""
         for batch in batches:
             for k in range(batch.num_rows):
-                block = opened(batch.column("texts")[k].as_py(), batch.column("langs")[k].as_py())
-                cells = np.concatenate([keys >> np.uint64(64 - bits) for keys, _ in block.grams])
-                cells = np.sort(cells.astype(np.uint32 if bits <= 32 else np.uint64))
+                kind = np.uint32 if bits <= 32 else np.uint64
+                cells = np.concatenate([(keys >> np.uint64(64 - bits)).astype(kind) for part in parts_of(batch.column("texts")[k].as_py(), batch.column("langs")[k].as_py())
+                                        for keys, _ in part.grams])
+                cells.sort()
                 cuts = np.searchsorted(cells, (np.arange(ranges + 1, dtype=np.uint64) << np.uint64(RANGE_BITS)).astype(cells.dtype)[:-1])
                 held = [(r, part - part.dtype.type(r << RANGE_BITS)) for r, part in enumerate(np.split(cells, cuts[1:])) if len(part)]
                 yield pa.RecordBatch.from_pydict({"range": pa.array([r for r, _ in held], pa.int32()), "block": pa.array([batch.column("block")[k].as_py()] * len(held), pa.int64()),
@@ -211,13 +232,22 @@ def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30, text: str
     def write_out(left: pa.Table, right: pa.Table) -> pa.Table:
         parts = sorted({(r["range"], r["cells"]) for r in right.to_pylist()})
         frequent = np.concatenate([np.empty(0, np.int64), *(_unpack(cells) + (number << RANGE_BITS) for number, cells in parts)]).astype(np.uint64)
-        return pa.concat_tables([_phrases_of(opened(row["texts"], row["langs"]), frequent, bits) for row in left.select(["texts", "langs"]).to_pylist()]
-                                or [pa.table({"lang": pa.array([], pa.string()), "n_words": pa.array([], pa.int32()), "phrase": pa.array([], pa.string()), "f": pa.array([], pa.int64())})])
+        found = pa.concat_tables([FOUND.empty_table(), *(_phrases_of(part, frequent, bits) for row in left.select(["texts", "langs"]).to_pylist() for part in parts_of(**row))])
+        found = found.group_by(["lang", "n_words", "phrase", "key"]).aggregate([("f", "sum")]).rename_columns({"f_sum": "f"})
+        group = found.column("key").to_numpy() % np.uint64(groups)
+        parts = [(k, found.filter(pa.array(group == k)).drop(["key"])) for k in range(groups)]
+        return pa.table({"group": pa.array([k for k, _ in parts], pa.int32()), "phrases": pa.array([_sealed(t) for _, t in parts], pa.binary())})
+
+    def add(group: pa.Table) -> pa.Table:
+        """Counts of all blocks by text."""
+        total = pa.concat_tables([pa.ipc.open_stream(t.as_py()).read_all() for t in group.column("phrases")])
+        total = total.group_by(["lang", "n_words", "phrase"]).aggregate([("f", "sum")]).rename_columns({"f_sum": "f"})
+        return total.filter((pc.field("f") >= least) | (pc.field("n_words") == 0)).select(["lang", "n_words", "phrase", "f"])
 
     dealt = packed.select("block", "texts", "langs").mapInArrow(deal, "range int, block long, cells binary")
     frequent = dealt.groupBy("range").applyInArrow(count, "block long, range int, cells binary")
-    found = packed.groupBy("block").cogroup(frequent.groupBy("block")).applyInArrow(write_out, "lang string, n_words int, phrase string, f long")
-    return found.groupBy("lang", "n_words", "phrase").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("n_words") == 0))
+    found = packed.select("block", "texts", "langs").groupBy("block").cogroup(frequent.groupBy("block")).applyInArrow(write_out, "group int, phrases binary")
+    return found.groupBy("group").applyInArrow(add, "lang string, n_words int, phrase string, f long")
 
 
 def collocations(docs: DataFrame, per_lang: int = 2000, least: int = 30, longest: int = 4, text: str = "text", lang: str = "lang") -> DataFrame:

@@ -54,7 +54,7 @@ def odd_docs() -> list[tuple]:
     return rows + [(1, None, "en", "", 0), (2, "", None, "", 0), (3, ".", "fr", "", 0), (4, "the of " * 20_000, "en", "", 0)] + rows[:50]
 
 
-def test_collocations_equal_a_plain_count(spark, monkeypatch):
+def test_collocations_equal_a_plain_count(spark):
     rows = odd_docs()
     docs = spark.createDataFrame(rows, DOCS).repartition(3)
     want = brute_collocations(rows, 40, 30)
@@ -67,7 +67,7 @@ def test_collocations_equal_a_plain_count(spark, monkeypatch):
 
 def test_phrases_with_equal_fingerprints_stay_apart():
     rows = odd_docs()
-    block = phrases.Block([(r[1] or "").encode() for r in rows], [r[2] or "und" for r in rows], 4)
+    block = phrases.Part([(r[1] or "").encode() for r in rows], [r[2] or "und" for r in rows], 4)
     block.grams = [(keys % np.uint64(7) << np.uint64(60), places) for keys, places in block.grams]  # nearly all collide
     got = phrases._phrases_of(block, np.arange(1 << 10, dtype=np.uint64), 10)
     counts: dict = defaultdict(int)
@@ -79,5 +79,5 @@ def test_phrases_with_equal_fingerprints_stay_apart():
 def test_word_fingerprints_do_not_depend_on_the_place(monkeypatch):
     monkeypatch.setattr(phrases, "CHUNK", 50)
     data = ("same " * 30 + "x" * 200 + " same").encode()
-    block = phrases.Block([data, b"same"], ["en", "en"], 1)
+    block = phrases.Part([data, b"same"], ["en", "en"], 1)
     assert len(set(block.grams[0][0].tolist())) == 2
