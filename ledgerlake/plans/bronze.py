@@ -3,14 +3,17 @@ application rows changed in a time window, parse reference payloads."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import lit_ts
 from ledgerlake.session import new_work_path
 from ledgerlake.sources import ingest, payloads
-from ledgerlake.sources.tables import Lake, VersionedTable, table_path
+from ledgerlake.sources.tables import Lake, read_if_any, table_path
 
+WINDOWS = "window_start timestamp, window_end timestamp, run string"
 BANK_COLUMNS = ["booking_id", "booked_at", "amount", "indicator", "currency", "counterparty", "ingested_at",
                 "ingested_year_month"]
 
@@ -54,31 +57,37 @@ def build_extract_app_window(spark, data_dir: str, start=None, end="2025-01-01 0
                              out: str | None = None) -> DataFrame:
     """Rows of the four application tables changed in [start, end).
 
-    Each table's full rows are landed in a folder of the window.  The window is
-    stored beside them once all tables are landed, and the next one starts at its
-    end; the first looks back seven days.
+    Each table's full rows are landed in a folder of the run.  Once all tables are
+    landed, a record in ``windows`` names the window and that folder, and the next
+    window starts at its end; the first looks back seven days.  Rows in folders
+    without a record come from runs that broke off, and :func:`landed_rows` skips them.
     """
     out = out or new_work_path(spark, "bronze_app_extract")
-    windows = VersionedTable(spark, f"{out}/windows")
-    if start is None and windows.exists():
-        start = windows.read().agg(F.max("window_end")).first()[0]
+    if start is None:
+        start = read_if_any(spark, f"{out}/windows", WINDOWS).agg(F.max("window_end")).first()[0]
     start, end = ingest.default_window(end, start)
     lake = Lake(spark, data_dir)
-    window = f"window={start:%Y%m%dT%H%M%S}-{end:%Y%m%dT%H%M%S}"
+    run = uuid.uuid4().hex
     parts = []
     for name in ingest.APP_TABLES:
         rows = ingest.extract_window(lake.table(name), start, end)
-        rows.write.mode("overwrite").parquet(f"{out}/{name}/{window}")
-        landed = spark.read.parquet(f"{out}/{name}/{window}")
+        rows.write.parquet(f"{out}/{name}/run={run}")
+        landed = spark.read.schema(rows.schema).parquet(f"{out}/{name}/run={run}")
         parts.append(landed.select(F.lit(name).alias("source"), "id", "org_id", "updated_at"))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
-    done = spark.range(1).select(lit_ts(start).alias("window_start"), lit_ts(end).alias("window_end"))
-    windows.append(done) if windows.exists() else windows.commit(done)
+    done = spark.range(1).select(lit_ts(start).alias("window_start"), lit_ts(end).alias("window_end"), F.lit(run).alias("run"))
+    done.coalesce(1).write.mode("append").parquet(f"{out}/windows")
     return result
 
 
+def landed_rows(spark, out: str, table: str) -> DataFrame:
+    """All rows of an application table that finished extracts have landed."""
+    runs = [r["run"] for r in read_if_any(spark, f"{out}/windows", WINDOWS).select("run").collect()]  # one for each extract
+    return spark.read.parquet(*[f"{out}/{table}/run={run}" for run in runs])
+
+
 def build_explode_provinces(spark, data_dir: str) -> DataFrame:
     return payloads.explode_provinces(Lake(spark, data_dir).api_payloads)
 

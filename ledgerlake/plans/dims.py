@@ -13,9 +13,9 @@ from ledgerlake.functions.columns import (as_date, blank_to_null, date_key, int_
 from ledgerlake.operators.lookups import bounded_broadcast
 from ledgerlake.plans import staging as st
 from ledgerlake.plans.facts import ar_invoices
-from ledgerlake.session import new_work_path
+from ledgerlake.session import cut_lineage
 from ledgerlake.sources import payloads
-from ledgerlake.sources.tables import Lake, VersionedTable
+from ledgerlake.sources.tables import Lake, StoredTable, new_table
 
 CALENDAR_START = dt.date(2023, 1, 1)
 CALENDAR_END = dt.date(2024, 12, 31)
@@ -249,14 +249,18 @@ def quarter_starts(first=dt.date(2023, 4, 1), last=dt.date(2025, 1, 1)) -> list[
     return out
 
 
-def dim_ar_customer_scd2(spark, stg_ar: DataFrame, run_dates, table: VersionedTable) -> DataFrame:
-    """Run the SCD2 step at each date, committing every run to the stored table."""
+def dim_ar_customer_scd2(spark, stg_ar: DataFrame, run_dates, table: StoredTable) -> DataFrame:
+    """Run the SCD2 step at each date; only the versions of customers that changed are written."""
     stg_ar = stg_ar.select("customer_code", "posting_date", "clear_date", "due_date", "amount_vnd",
                            "days_to_clear")
     for d in run_dates:
-        stored = table.read() if table.exists() else None
         snap = ar_customer_snapshot(stg_ar, d).drop("as_of")
-        table.commit(scd2_merge(stored, snap, "customer_code", SCD2_ATTRS, d))
+        if not table.exists():
+            table.create(scd2_merge(None, snap, "customer_code", SCD2_ATTRS, d))
+            continue
+        versions = cut_lineage(scd2_merge(table.read(), snap, "customer_code", SCD2_ATTRS, d))
+        changed = versions.where((F.col("effective_from") == F.lit(d)) & F.col("is_current")).select("customer_code")
+        table.merge(versions.join(changed, "customer_code", "left_semi"))
     return table.read()
 
 
@@ -305,6 +309,6 @@ def build_assign_location(spark, data_dir: str) -> DataFrame:
 
 def build_dim_ar_customer_scd2(spark, data_dir: str, run_dates=None) -> DataFrame:
     run_dates = run_dates or quarter_starts()
-    table = VersionedTable(spark, new_work_path(spark, "dim_ar_customer_scd2"))
+    table = new_table(spark, "dim_ar_customer_scd2", "customer_code")
     out = dim_ar_customer_scd2(spark, ar_invoices(Lake(spark, data_dir)), run_dates, table)
     return out.select("customer_code", "version", "effective_from", "effective_to", "is_current", *SCD2_ATTRS)

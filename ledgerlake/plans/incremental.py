@@ -1,11 +1,8 @@
-"""Incremental maintenance of stored tables without a table format.
-
-A stored table is a ``VersionedTable``: each run reads the current version,
-computes the next one (anti join + union for merges, filter + union for a
-window replacement) and commits it as a new immutable version; an append
-writes only the new rows.  A failed
-run leaves the previous version current; rerunning a run yields the same
-table.
+"""Incremental maintenance of stored tables.
+
+A stored table is a table of Spark's catalog (``StoredTable``).  Appends write only the
+new rows.  Merges overwrite only the partitions that hold changed keys.  Rerunning a run
+yields the same table.
 """
 
 from __future__ import annotations
@@ -21,8 +18,7 @@ from ledgerlake.plans.dims import dim_customer
 from ledgerlake.plans.features import ftr_customer_rfm, ftr_payment_pattern
 from ledgerlake.plans.forecasting import naive_forecast_all
 from ledgerlake.plans.ledger import active_tenants
-from ledgerlake.session import new_work_path
-from ledgerlake.sources.tables import Lake, VersionedTable
+from ledgerlake.sources.tables import Lake, StoredTable, new_table
 
 CUT = dt.date(2024, 7, 1)
 
@@ -92,18 +88,24 @@ def align_schema(target: DataFrame, batch: DataFrame, policy: str = "append_new_
     raise ValueError(f"unknown policy {policy}")
 
 
-def append_with_policy(table: VersionedTable, batch: DataFrame, policy: str) -> DataFrame:
-    """Append ``batch`` to the stored table under a schema policy; nothing is written on failure."""
+def append_with_policy(table: StoredTable, batch: DataFrame, policy: str) -> StoredTable:
+    """Append ``batch`` to the stored table under a schema policy; nothing is written on failure.
+
+    Returns the table, or a new one where the columns change.
+    """
     target = table.read()
     t, b = align_schema(target, batch, policy)
     if t.columns == target.columns:
-        return table.append(b.select(*target.columns))
-    return table.commit(t.unionByName(b))
+        table.append(b)
+        return table
+    wider = new_table(table.spark, "schema_align", table.keys)
+    wider.create(t.unionByName(b))
+    return wider
 
 
 # ---------------------------------------------------------------- jobs
 
-def merge_customer_features(spark, lake: Lake, table: VersionedTable, cut1=CUT, cut2=dt.date(2025, 1, 1)) -> DataFrame:
+def merge_customer_features(spark, lake: Lake, table: StoredTable, cut1=CUT, cut2=dt.date(2025, 1, 1)) -> DataFrame:
     """Run 1 stores RFM features as of cut1; run 2 recomputes as of cut2 the customers with
     lines in [cut1, cut2) (new customers included) and merges them by customer_no."""
     lines = st.stg_sales_lines(lake.sales_snapshot, st.load_code_maps(lake.code_maps))
@@ -115,25 +117,25 @@ def merge_customer_features(spark, lake: Lake, table: VersionedTable, cut1=CUT,
         return f.withColumn("as_of", F.lit(as_date(as_of))).select(*cols)
     c1, c2 = lit_date(as_date(cut1)), lit_date(as_date(cut2))
     if not table.exists():
-        table.commit(run(cut1, lines.where(F.col("month_date") < c1), pay.where(F.col("payment_date") < c1)))
+        table.create(run(cut1, lines.where(F.col("month_date") < c1), pay.where(F.col("payment_date") < c1)))
     changed = lines.where((F.col("month_date") >= c1) & (F.col("month_date") < c2)).select(
         st.customer_number("customer_code").alias("customer_no")).where(F.col("customer_no").isNotNull()).distinct()
     full = run(cut2, lines.where(F.col("month_date") < c2), pay.where(F.col("payment_date") < c2))
     delta = full.join(changed, "customer_no", "left_semi")
-    return table.commit(merge_by_key(table.read(), delta, "customer_no"))
+    return table.merge(delta)
 
 
-def append_after_max(lake: Lake, table: VersionedTable, cut=CUT) -> DataFrame:
+def append_after_max(lake: Lake, table: StoredTable, cut=CUT) -> DataFrame:
     stg = st.stg_bank_txns(lake.bank_txns, lake.fx_rates).select("txn_id", "txn_date", "amount_vnd", "direction")
     if not table.exists():
-        table.commit(stg.where(F.col("txn_date") < lit_date(as_date(cut))))
+        table.create(stg.where(F.col("txn_date") < lit_date(as_date(cut))))
     stored = table.read()
     inc = after_max(stg.where(F.col("txn_date").isNotNull()), stored, "txn_date")
     inc = inc.join(stored.select("txn_id"), "txn_id", "left_anti")
     return table.append(inc.select(*stored.columns))
 
 
-def incremental_payments_lookback(lake: Lake, table: VersionedTable, cut=CUT, lookback_days: int = 7) -> DataFrame:
+def incremental_payments_lookback(lake: Lake, table: StoredTable, cut=CUT, lookback_days: int = 7) -> DataFrame:
     """Run 1 stages payments ingested before ``cut``; run 2 re-stages the rows ingested since
     the stored high-water mark minus the look-back and merges by payment_id (newer wins)."""
     maps = st.load_code_maps(lake.code_maps)
@@ -143,7 +145,7 @@ def incremental_payments_lookback(lake: Lake, table: VersionedTable, cut=CUT, lo
     def stage(rows):
         return st.stg_payments(rows, maps, lake.fx_rates, keep_extra=("ingested_at",)).select(*cols)
     if not table.exists():
-        table.commit(stage(orders.where(F.col("ingested_at") < lit_ts(as_date(cut)))))
+        table.create(stage(orders.where(F.col("ingested_at") < lit_ts(as_date(cut)))))
     stored = table.read()
     hw = stored.agg(F.max("ingested_at").alias("_hw"))
     recent = orders.crossJoin(hw).where(
@@ -152,21 +154,21 @@ def incremental_payments_lookback(lake: Lake, table: VersionedTable, cut=CUT, lo
     # keep the stored row when it comes from a newer delivery than the re-staged one
     cmp = delta.alias("d").join(stored.select("payment_id", F.col("ingested_at").alias("_s_ts")), "payment_id", "left")
     delta = cmp.where(F.col("_s_ts").isNull() | (F.col("ingested_at") >= F.col("_s_ts"))).select(*cols)
-    return table.commit(merge_by_key(stored, delta, "payment_id"))
+    return table.merge(delta)
 
 
-def refresh_changed_customers(lake: Lake, table: VersionedTable, cut=CUT) -> DataFrame:
+def refresh_changed_customers(lake: Lake, table: StoredTable, cut=CUT) -> DataFrame:
     pay = st.stg_payments(lake.shop_orders, st.load_code_maps(lake.code_maps), lake.fx_rates)
     c = lit_date(as_date(cut))
     if not table.exists():
-        table.commit(ftr_payment_pattern(pay.where(F.col("payment_date") < c)))
+        table.create(ftr_payment_pattern(pay.where(F.col("payment_date") < c)))
     changed = pay.where(F.col("is_successful") & (F.col("payment_date") >= c) & F.col("customer_no").isNotNull()) \
         .select("customer_no").distinct()
     delta = ftr_payment_pattern(pay.join(changed, "customer_no", "left_semi"))
-    return table.commit(merge_by_key(table.read(), delta, "customer_no"))
+    return table.merge(delta)
 
 
-def replace_forecast_window(lake: Lake, table: VersionedTable, model: str = "naive", version: str = "v1",
+def replace_forecast_window(lake: Lake, table: StoredTable, model: str = "naive", version: str = "v1",
                             stored_window=("2024-10-01", "2024-12-31"),
                             new_window=("2024-12-01", "2025-01-31")) -> DataFrame:
     pays = st.app_payments_current(lake.app_payments)
@@ -177,64 +179,57 @@ def replace_forecast_window(lake: Lake, table: VersionedTable, model: str = "nai
             "org_id", F.lit(model).alias("model_name"), F.lit(version).alias("model_version"), "forecast_date",
             "predicted", "lower_bound", "upper_bound")
     if not table.exists():
-        table.commit(run(*stored_window))
-    start, end = (lit_date(as_date(x)) for x in new_window)
-    new = run(*new_window)
-    pred = ((F.col("model_name") == model) & (F.col("model_version") == version)
-            & (F.col("forecast_date") >= start) & (F.col("forecast_date") <= end))
-    return table.commit(replace_window(table.read(), new, pred))
+        table.create(run(*stored_window))
+    # a run covers whole tenants and days, so its rows replace exactly those of its window
+    return table.merge(run(*new_window))
 
 
-def append_new_customers(lake: Lake, table: VersionedTable, cut=CUT) -> DataFrame:
+def append_new_customers(lake: Lake, table: StoredTable, cut=CUT) -> DataFrame:
     cols = ["customer_no", "customer_key", "first_seen", "last_seen"]
     c = lit_date(as_date(cut))
     snap, orders = lake.sales_snapshot, lake.shop_orders
     if not table.exists():
         month = F.try_to_date(F.format_string("%06d", F.col("month")), "yyyyMM")
-        table.commit(dim_customer(snap.where(month < c), orders.where(F.to_date("order_date") < c)).select(*cols))
+        table.create(dim_customer(snap.where(month < c), orders.where(F.to_date("order_date") < c)).select(*cols))
     stored = table.read()
     full = dim_customer(snap, orders).select(*cols)
     return table.append(append_new_keys(stored, full, "customer_no"))
 
 
-def _table(spark, name: str) -> VersionedTable:
-    return VersionedTable(spark, new_work_path(spark, name))
-
-
 # ---------------------------------------------------------------- builders (each run twice: the rerun must be a no-op)
 
 def build_merge_customer_features(spark, data_dir: str) -> DataFrame:
-    lake, t = Lake(spark, data_dir), _table(spark, "customer_features")
+    lake, t = Lake(spark, data_dir), new_table(spark, "customer_features", "customer_no")
     merge_customer_features(spark, lake, t)
     return merge_customer_features(spark, lake, t)
 
 
 def build_append_after_max(spark, data_dir: str, cut=CUT) -> DataFrame:
-    lake, t = Lake(spark, data_dir), _table(spark, "bank_after_max")
+    lake, t = Lake(spark, data_dir), new_table(spark, "bank_after_max")
     append_after_max(lake, t, cut)
     return append_after_max(lake, t, cut)
 
 
 def build_incremental_payments_lookback(spark, data_dir: str, cut=CUT) -> DataFrame:
-    lake, t = Lake(spark, data_dir), _table(spark, "payments_lookback")
+    lake, t = Lake(spark, data_dir), new_table(spark, "payments_lookback", "payment_id")
     incremental_payments_lookback(lake, t, cut)
     return incremental_payments_lookback(lake, t, cut).select("payment_id", "status", "amount_vnd", "is_successful")
 
 
 def build_refresh_changed_customers(spark, data_dir: str, cut=CUT) -> DataFrame:
-    lake, t = Lake(spark, data_dir), _table(spark, "payment_pattern")
+    lake, t = Lake(spark, data_dir), new_table(spark, "payment_pattern", "customer_no")
     refresh_changed_customers(lake, t, cut)
     out = refresh_changed_customers(lake, t, cut)
     return out.select("customer_no", "preferred_method", "avg_gap_days", "payment_count", "total_amount_vnd")
 
 
 def build_replace_forecast_window(spark, data_dir: str) -> DataFrame:
-    lake, t = Lake(spark, data_dir), _table(spark, "forecasts")
+    lake, t = Lake(spark, data_dir), new_table(spark, "forecasts", ["model_name", "model_version", "org_id", "forecast_date"])
     replace_forecast_window(lake, t)
     return replace_forecast_window(lake, t)
 
 
 def build_append_new_customers(spark, data_dir: str, cut=CUT) -> DataFrame:
-    lake, t = Lake(spark, data_dir), _table(spark, "dim_customer")
+    lake, t = Lake(spark, data_dir), new_table(spark, "dim_customer")
     append_new_customers(lake, t, cut)
     return append_new_customers(lake, t, cut)

@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import as_date
-from ledgerlake.plans import anomaly, dims, facts, features, forecasting, kpis, quality, reconcile
+from ledgerlake.plans import anomaly, collections_forecast, dims, facts, features, forecasting, kpis, quality, reconcile
 from ledgerlake.plans import staging as st
 from ledgerlake.plans.ledger import active_tenants
 from ledgerlake.session import new_work_path
 from ledgerlake.sources import payloads
-from ledgerlake.sources.tables import Lake, VersionedTable, write_partitioned
+from ledgerlake.sources.tables import Lake, write_partitioned
 
 RUN_DATE = dt.date(2025, 1, 1)
 
@@ -143,20 +143,6 @@ def external_data_sync(spark, lake: Lake, root: str, as_of=dt.datetime(2025, 1,
     return out
 
 
-def daily_collections(lake: Lake) -> DataFrame:
-    """Payments received per tenant and day, each tenant a series of its own."""
-    pays = st.app_payments_current(lake.app_payments).where("org_id IS NOT NULL AND transaction_date IS NOT NULL")
-    return pays.groupBy(F.col("org_id").cast("string").alias("series"), F.col("transaction_date").alias("ds")).agg(
-        F.sum("amount").cast("double").alias("y"))
-
-
-def with_regressors(spark, lake: Lake, days: DataFrame) -> DataFrame:
-    """Rows with the calendar regressors of their ``ds``; the calendar spans the days that occur."""
-    span = days.agg(F.coalesce(F.min("ds"), F.current_date()), F.coalesce(F.max("ds"), F.current_date())).first()
-    calendar = features.seasonality(spark, lake.code_maps, *span).withColumnRenamed("date", "ds")
-    return days.join(F.broadcast(calendar.select("ds", *forecasting.REGRESSORS)), "ds", "left")
-
-
 def ml_training_run(spark, lake: Lake, root: str) -> DataFrame:
     """Fit the anomaly forest and the forecasters, evaluate and save them under ``root``.
 
@@ -169,9 +155,8 @@ def ml_training_run(spark, lake: Lake, root: str) -> DataFrame:
     q = anomaly.anomaly_quality(scored, anomaly.apply_scaler(feats, scaler, anomaly.FEATURES))
     q.write.mode("overwrite").parquet(f"{root}/isolation_forest_quality")
     series = features.cashflow_series(spark, lake)
-    history = series.withColumn("series", F.lit("all")).select("series", "ds", "y", *forecasting.REGRESSORS).unionByName(
-        with_regressors(spark, lake, daily_collections(lake)))
-    VersionedTable(spark, f"{root}/cashflow_model").commit(forecasting.fit_series(history))
+    forecasting.fit_series(series.withColumn("series", F.lit("all"))).write.mode("overwrite").parquet(f"{root}/cashflow_model")
+    collections_forecast.train_forecasters(st.app_payments_current(lake.app_payments), lake.code_maps, f"{root}/collections_forecasters")
     split = forecasting.temporal_split(series)
     naive = forecasting.forecast_metrics(split)
     hist = split.where(F.col("split") == "train").join(series, ["ds", "y"]).withColumn("series", F.lit("holdout"))
@@ -213,13 +198,8 @@ def ml_predict_run(spark, lake: Lake, model_root: str, out_root: str, days: int
     stats = anomaly.alert_statistics(scored, tenants, run_id)
     alerts.write.mode("append").parquet(f"{out_root}/alerts")
     stats.write.mode("append").parquet(f"{out_root}/statistics")
-    active = tenants.select(F.col("org_id").cast("string").alias("series"))
-    last = daily_collections(lake).join(active, "series", "left_semi").groupBy("series").agg(F.max("ds").alias("_last"))
-    ahead = last.select("series", F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", 30))).alias("ds"))
-    models = VersionedTable(spark, f"{model_root}/cashflow_model").read()
-    fc = forecasting.predict_series(models, with_regressors(spark, lake, ahead)).select(
-        F.col("series").cast("bigint").alias("org_id"), F.col("ds").alias("forecast_date"), "predicted",
-        "lower_bound", "upper_bound", F.lit("ridge_calendar").alias("model_name"), F.lit(run_id).alias("run_id"))
+    fc = collections_forecast.predict_collections(spark, f"{model_root}/collections_forecasters", lake.code_maps, run_id).join(
+        tenants.select("org_id").distinct(), "org_id", "left_semi")
     fc.write.mode("append").parquet(f"{out_root}/forecasts")
 
     def written(name, schema, run_col):
@@ -227,7 +207,7 @@ def ml_predict_run(spark, lake: Lake, model_root: str, out_root: str, days: int
         return stored.where(F.col(run_col) == run_id).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("output"), "rows")
     out = written("alerts", alerts.schema, "detection_run_id").unionByName(
-        written("statistics", stats.schema, "detection_run_id")).unionByName(written("forecasts", fc.schema, "run_id"))
+        written("statistics", stats.schema, "detection_run_id")).unionByName(written("forecasts", fc.schema, "prediction_run_id"))
     return out.withColumn("run_id", F.lit(run_id))
 
 

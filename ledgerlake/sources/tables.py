@@ -2,18 +2,17 @@
 
 ``Lake`` resolves table names under one data folder and reads each with its
 declared schema, so column pruning and filter pushdown reach the Parquet
-scan.  Sinks write partitioned Parquet; stored tables that a job merges into
-are kept as numbered versions, so a job never overwrites the files it is
-reading (no table format is needed for the merge).
+scan.  Sinks write partitioned Parquet; tables that a job appends to or merges
+into are tables of Spark's catalog, partitioned by the hash of their key.
 """
 
 from __future__ import annotations
 
-import re
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.session import cut_lineage, new_work_path
 from ledgerlake.sources.schemas import SCHEMAS
 
 
@@ -75,66 +74,72 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-_VERSION = re.compile(r"^(v|add)=(\d+)$")
-
-
-def _jpath(spark: SparkSession, path: str):
-    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-
+_BUCKET = "_bucket"
 
-def _filesystem(spark: SparkSession, path: str):
-    """Hadoop FileSystem of a path, so listing works on any shared store."""
-    jp = _jpath(spark, path)
-    return jp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jp
 
+class StoredTable:
+    """A table of Spark's catalog that successive runs of a job append to or merge into.
 
-class VersionedTable:
-    """A stored table kept as immutable numbered versions under one folder.
-
-    ``commit`` writes a whole new version, ``append`` only the rows that the next
-    version adds to the one before.  Either is visible once it is written
-    completely: a failed write leaves the previous version in place and its number
-    unused, and a merge may read the current version while writing the next one.
+    With ``keys``, rows lie in partitions by the hash of their key.  A merge then overwrites only the
+    partitions that hold a changed key.  ``buckets`` sets their number: one is what a single changed
+    row makes a merge rewrite.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _folders(self, complete: bool = True) -> list[tuple[int, str]]:
-        """Number and name of each version's folder, in order."""
-        fs, root = _filesystem(self.spark, self.path)
-        if not fs.exists(root):
-            return []
-        names = [status.getPath().getName() for status in fs.listStatus(root)]
-        return sorted((int(m.group(2)), n) for n in names if (m := _VERSION.match(n))
-                      and (not complete or fs.exists(_jpath(self.spark, f"{self.path}/{n}/_SUCCESS"))))
-
-    def versions(self) -> list[int]:
-        return [number for number, _ in self._folders()]
+    def __init__(self, spark: SparkSession, name: str, path: str, keys=(), buckets: int = 16):
+        self.spark, self.name, self.path, self.buckets = spark, name, path, buckets
+        self.keys = [keys] if isinstance(keys, str) else list(keys)
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return self.spark.catalog.tableExists(self.name)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The newest version, or a given one: its last whole write and what was added since."""
-        names = [n for number, n in self._folders() if version is None or number <= version]
-        if not names:
-            raise FileNotFoundError(self.path)
-        start = max(k for k, n in enumerate(names) if n.startswith("v="))
-        return self.spark.read.parquet(*[f"{self.path}/{n}" for n in names[start:]])
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name).drop(_BUCKET)
 
-    def _write(self, df: DataFrame, kind: str) -> DataFrame:
-        number = max([0, *(n for n, _ in self._folders(complete=False))]) + 1
-        df.write.mode("errorifexists").parquet(f"{self.path}/{kind}={number}")
-        return self.read(number)
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")) if self.keys else rows
 
-    def commit(self, df: DataFrame) -> DataFrame:
-        return self._write(df, "v")
+    def create(self, rows: DataFrame) -> DataFrame:
+        """Make the table with these rows."""
+        writer = self._with_bucket(rows).hint("rebalance", *([_BUCKET] if self.keys else [])).write.option("path", self.path)
+        if self.keys:  # the option stays with the table, whatever the session's setting
+            writer = writer.partitionBy(_BUCKET).option("partitionOverwriteMode", "dynamic")
+        writer.saveAsTable(self.name)
+        return self.read()
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows with the table's columns; without any, nothing is written."""
-        return self.read() if rows.isEmpty() else self._write(rows, "add")
+        """Add rows; the stored ones are neither read nor written."""
+        self._with_bucket(rows.select(*self.read().columns)).write.insertInto(self.name)
+        return self.read()
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in place of all stored rows with their keys."""
+        rows = cut_lineage(self._with_bucket(rows.select(*self.read().columns)))
+        touched = [r[0] for r in rows.select(_BUCKET).distinct().collect()]  # at most as many as there are buckets
+        if touched:
+            same_key = None
+            keys = rows.select(*[F.col(k).alias(f"_new_{k}") for k in self.keys]).distinct()
+            for k in self.keys:
+                equal = F.col(k).eqNullSafe(F.col(f"_new_{k}"))
+                same_key = equal if same_key is None else same_key & equal
+            kept = self.spark.table(self.name).where(F.col(_BUCKET).isin(touched)).join(keys, same_key, "left_anti")
+            kept.unionByName(rows).hint("rebalance", _BUCKET).write.insertInto(self.name, overwrite=True)
+        return self.read()
+
+
+def new_table(spark: SparkSession, name: str, keys=()) -> StoredTable:
+    """A table not stored yet, under a name and in a folder of its own."""
+    path = new_work_path(spark, name)
+    return StoredTable(spark, f"{name}_{path.rsplit('/', 1)[-1]}", path, keys)
+
+
+def read_if_any(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parquet rows at ``path``, or none where nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def with_ingest_meta(df: DataFrame, ingested_at_col: str = "ingested_at",

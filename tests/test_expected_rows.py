@@ -14,7 +14,7 @@ from ledgerlake.operators.matching import DayBand, RatioBand, band_join, mutual_
 from ledgerlake.plans import anomaly, bronze, forecasting, incremental, kpis, ledger, reconcile
 from ledgerlake.plans.facts import bank_fact, payments, shipments
 from ledgerlake.session import new_work_path
-from ledgerlake.sources.tables import Lake, VersionedTable, write_partitioned
+from ledgerlake.sources.tables import Lake, new_table, write_partitioned
 
 D = dt.date
 
@@ -54,19 +54,19 @@ def test_position_assignment_has_no_row_limit(spark):
 
 
 def test_stored_table_after_a_failed_write_and_with_appends(spark):
-    table = VersionedTable(spark, new_work_path(spark, "t"))
+    table = new_table(spark, "t", "k")
     first = spark.createDataFrame([(1,)], "k long")
-    table.commit(first)
+    table.create(first)
     broken = spark.range(1).select(F.raise_error(F.lit("stop")).cast("long").alias("k"))
-    with pytest.raises(Exception, match="stop"):
-        table.commit(broken)
-    assert rows(table.read()) == [(1,)]
+    for write in (table.merge, table.append):
+        with pytest.raises(Exception, match="stop"):
+            write(broken)
+        assert rows(table.read()) == [(1,)]
+    stored = set(spark.table(table.name).inputFiles())
     table.append(spark.createDataFrame([(2,)], "k long"))
-    versions = table.versions()
     table.append(first.limit(0))
-    assert table.versions() == versions and rows(table.read()) == [(1,), (2,)]
-    assert rows(table.read(versions[0])) == [(1,)]
-    assert rows(table.commit(first)) == [(1,)]
+    assert stored < set(spark.table(table.name).inputFiles()) and rows(table.read()) == [(1,), (2,)]
+    assert rows(table.merge(first)) == [(1,), (2,)]
 
 
 def test_partitions_are_written_whole(spark):
@@ -81,9 +81,12 @@ def test_extract_goes_on_where_it_ended(spark, sf001):
     one = bronze.build_extract_app_window(spark, sf001, start="2024-06-01 00:00:00", end="2024-06-10 12:00:00", out=out)
     two = bronze.build_extract_app_window(spark, sf001, end="2024-06-10 18:00:00", out=out)
     assert one.agg(F.max("updated_at") < "2024-06-10 12:00:00").first()[0]
-    windows = rows(VersionedTable(spark, f"{out}/windows").read())
+    windows = rows(spark.read.parquet(f"{out}/windows"))
     assert windows[1][0] == windows[0][1] == dt.datetime(2024, 6, 10, 12)
     assert one.count() > 0 and two.where("updated_at < '2024-06-10 12:00:00'").count() == 0
+    spark.read.parquet(f"{out}/app_invoices").drop("run").write.parquet(f"{out}/app_invoices/run=broken-off")
+    taken = one.unionByName(two).where("source = 'app_invoices'").count()
+    assert bronze.landed_rows(spark, out, "app_invoices").count() == taken
 
 
 def test_backtest_of_a_short_history(spark):

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.plans import dims, features, ledger, reconcile
 from ledgerlake.plans.facts import bank_fact, payments
-from ledgerlake.sources.tables import Lake, VersionedTable
-from ledgerlake.session import new_work_path
+from ledgerlake.sources.tables import Lake, new_table
 
 D = dt.date
 
@@ -134,12 +133,18 @@ def test_link_bank_payment_invariants(spark, sf001):
     assert matched.where(F.col("total_score") < 30).count() == 0
 
 
-def test_versioned_table_commit_and_rerun(spark):
-    t = VersionedTable(spark, new_work_path(spark, "t"))
+def test_merge_leaves_other_partitions_alone(spark):
+    t = new_table(spark, "t", "k")
     assert not t.exists()
-    t.commit(spark.createDataFrame([(1, "a")], "k long, v string"))
-    t.commit(t.read().union(spark.createDataFrame([(2, "b")], "k long, v string")))
-    assert t.versions() == [1, 2] and t.read().count() == 2 and t.read(1).count() == 1
+    t.create(spark.range(500).select(F.col("id").alias("k"), F.lit("a").alias("v")))
+    files = set(spark.table(t.name).inputFiles())
+    t.merge(spark.createDataFrame([(7, "b"), (7, "c"), (None, "d")], "k long, v string"))
+    kept = set(spark.table(t.name).inputFiles()) & files
+    assert t.read().count() == 502 and {r["v"] for r in t.read().where("k = 7").collect()} == {"b", "c"}
+    assert len(files) - 2 <= len(kept) < len(files)
+    t.merge(t.read().limit(0))
+    t.merge(spark.createDataFrame([(None, "e")], "k long, v string"))
+    assert [r["v"] for r in t.read().where("k IS NULL").collect()] == ["e"]
 
 
 def test_connected_components_chain_and_islands(spark):
