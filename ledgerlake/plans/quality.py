@@ -4,7 +4,6 @@ aggregate per table (a single scan) returning PASS/WARN/FAIL rows."""
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -114,15 +113,28 @@ def relationship_checks(alloc_cur: DataFrame, inv_cur: DataFrame, payments_raw:
     return _union([a1, a2, i1, i2])
 
 
-def freshness(lake: Lake, as_of=dt.datetime(2025, 1, 1), warn_days: int = 2, crit_days: int = 7) -> DataFrame:
-    sources = [("bank_txns", "ingested_at"), ("shop_orders", "ingested_at"), ("app_invoices", "updated_at"),
-               ("api_payloads", "fetched_at")]
-    r = _union([lake.table(t).agg(F.max(c).alias("newest")).select(F.lit(t).alias("source"), "newest")
-                for t, c in sources])
-    age = ((F.unix_micros(lit_ts(as_of)) - F.unix_micros("newest")) / F.lit(86_400_000_000)).cast("int")
+#: Column that dates each source, and the days from which its age is a warning and critical.
+SOURCES = {"bank_txns": ("ingested_at", 1, 2), "shop_orders": ("ingested_at", 1, 2), "app_invoices": ("updated_at", 1, 2), "api_payloads": ("fetched_at", 30, 30)}
+
+
+def freshness(lake: Lake, as_of=None) -> DataFrame:
+    """Whole days from each source's newest data to ``as_of``, by default the newest time of all sources.
+
+    Data from after ``as_of`` doesn't count; a source without earlier data is critical.
+    """
+    def newest(until) -> DataFrame:
+        return _union([lake.table(t).agg(F.max(F.when(F.col(c) <= until, F.col(c)) if until is not None else F.col(c)).alias("newest")).select(
+            F.lit(t).alias("source"), "newest", F.lit(warn).alias("_warn"), F.lit(critical).alias("_critical")) for t, (c, warn, critical) in SOURCES.items()])
+
+    if as_of is None:
+        r = newest(None).withColumn("_as_of", F.max("newest").over(Window.partitionBy()))  # one row for each source
+    else:
+        r = newest(lit_ts(as_of)).withColumn("_as_of", lit_ts(as_of))
+    age = F.floor((F.unix_micros("_as_of") - F.unix_micros("newest")) / F.lit(86_400_000_000)).cast("int")
     r = r.withColumn("age_days", age)
-    return r.withColumn("status", F.when(F.col("age_days") > crit_days, "CRITICAL")
-                        .when(F.col("age_days") > warn_days, "WARN").otherwise("OK"))
+    status = (F.when(F.col("age_days").isNull() | (F.col("age_days") > F.col("_critical")), "CRITICAL")
+              .when(F.col("age_days") > F.col("_warn"), "WARN").otherwise("OK"))
+    return r.select("source", "newest", "age_days", status.alias("status"))
 
 
 def kl_drift(pay: DataFrame, ref=("2023-01-01", "2024-01-01"), cur=("2024-01-01", "2025-01-01"),
@@ -214,7 +226,7 @@ def build_dq_relationship(spark, data_dir: str) -> DataFrame:
                                lake.parties)
 
 
-def build_dq_freshness(spark, data_dir: str, as_of=dt.datetime(2025, 1, 1)) -> DataFrame:
+def build_dq_freshness(spark, data_dir: str, as_of=None) -> DataFrame:
     return freshness(Lake(spark, data_dir), as_of)
 
 

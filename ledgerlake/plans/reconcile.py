@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import as_date, lit_date, pct
+from ledgerlake.functions.columns import as_date, int_before_dot, lit_date, pct
 from ledgerlake.operators.matching import AbsBand, DayBand, RatioBand, band_join, mutual_best, nearest_in_amount, rank_within
 from ledgerlake.plans import staging as st
 from ledgerlake.plans.facts import DEFAULT_AS_OF, bank_fact, fact_payments, payments, sales_lines, shipments
@@ -157,57 +157,87 @@ def auto_match(fact_bank: DataFrame, fact_pay: DataFrame, day=AUTO_MATCH_DAY, to
                           F.when(F.col("_has_day"), "day").otherwise("last_30_days").alias("window"))
 
 
-def apply_decisions(links: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Fold review decisions (``bank_txn_id``, ``payment_id``, ``decision``, ``decided_at``) over
-    the suggested pairs: the newest decision per pair wins.  Returns every suggestion with its
-    review state: 'confirmed', 'rejected' or 'pending'."""
-    latest = decisions.groupBy("bank_txn_id", "payment_id").agg(
-        F.max(F.struct("decided_at", "decision")).alias("_d"))
-    latest = latest.select("bank_txn_id", "payment_id", F.lower(F.trim("_d.decision")).alias("decision"))
-    sugg = links.where(F.col("match_confidence") != "UNMATCHED")
-    j = sugg.join(latest, ["bank_txn_id", "payment_id"], "left")
-    state = (F.when(F.col("decision") == "confirm", "confirmed").when(F.col("decision") == "reject", "rejected")
-             .otherwise("pending"))
-    return j.withColumn("review_state", state)
-
-
-def pending_review(links: DataFrame, reviewed: DataFrame) -> DataFrame:
-    """Bank inflows still waiting for a person: unmatched, or a suggestion neither confirmed nor
-    rejected, or a rejected suggestion (the inflow needs a new match)."""
-    done = reviewed.where(F.col("review_state") == "confirmed").select("bank_txn_id")
-    open_rows = links.join(done, "bank_txn_id", "left_anti")
-    state = reviewed.select("bank_txn_id", "review_state")
-    out = open_rows.join(state, "bank_txn_id", "left")
-    reason = (F.when(F.col("match_confidence") == "UNMATCHED", "no_suggestion")
-              .when(F.col("review_state") == "rejected", "suggestion_rejected").otherwise("awaiting_decision"))
-    return out.select("bank_txn_id", "bank_date", "bank_amount_vnd", "payment_id", "match_confidence",
-                      reason.alias("pending_reason"))
+def settled_by_review(reviews: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What people decided on bookings and orders: pairs that are confirmed, and pairs that are rejected.
+
+    The newest decision on a pair counts, of equally new ones that with the greater id.  A booking pays one
+    order and an order is paid by one booking: of clashing confirmations the newest holds, first for each booking
+    and then for each order.  Confirmations of unknown orders are void.  A rejection without an order
+    (``payment_id`` NULL) is one of every suggestion for that booking.
+    """
+    rows = reviews.select(F.col("booking_id").alias("bank_txn_id"), int_before_dot("order_id").alias("payment_id"), F.lower(F.trim("action")).alias("action"),
+                          F.struct("reviewed_at", "review_id").alias("at"))
+    newest = rows.groupBy("bank_txn_id", "payment_id").agg(F.max(F.struct("at", "action")).alias("last")).select("bank_txn_id", "payment_id", "last.*")
+    confirmed = newest.where("action = 'confirm'").join(orders.select("payment_id").distinct(), "payment_id", "left_semi")
+    confirmed = confirmed.groupBy("bank_txn_id").agg(F.max(F.struct("at", "payment_id")).alias("last")).select("bank_txn_id", "last.*")
+    confirmed = confirmed.groupBy("payment_id").agg(F.max(F.struct("at", "bank_txn_id")).alias("last")).select("payment_id", "last.*")
+    general = rows.where("action = 'reject' AND payment_id IS NULL").groupBy("bank_txn_id").agg(F.max("at").alias("rejected_at"))
+    confirmed = confirmed.join(general, "bank_txn_id", "left").where("rejected_at IS NULL OR rejected_at < at")
+    return confirmed.select("bank_txn_id", "payment_id"), newest.where("action = 'reject'").select("bank_txn_id", "payment_id")
+
+
+def match_review_queue(links: DataFrame, reviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """Bank inflows that wait for a person, with the suggested payment and why they wait.
+
+    Confirmed bookings are done.  The others wait because there is no suggestion, because it was rejected,
+    because another booking was confirmed for its order, or because nobody has decided yet.
+    """
+    confirmed, rejected = settled_by_review(reviews, orders)
+    waiting = links.join(confirmed, "bank_txn_id", "left_anti")
+    pairs = rejected.where("payment_id IS NOT NULL").select("bank_txn_id", "payment_id", F.lit(True).alias("_pair"))
+    every = rejected.where("payment_id IS NULL").select("bank_txn_id", F.lit(True).alias("_all"))
+    taken = confirmed.select("payment_id", F.lit(True).alias("_taken"))
+    reason = (F.when(F.col("payment_id").isNull(), "no_suggestion").when(F.coalesce("_pair", "_all", F.lit(False)), "suggestion_rejected")
+              .when(F.col("_taken"), "order_settled").otherwise("awaiting_decision"))
+    return (waiting.join(pairs, ["bank_txn_id", "payment_id"], "left").join(every, "bank_txn_id", "left").join(taken, "payment_id", "left")
+            .select("bank_txn_id", "bank_date", "bank_amount_vnd", "payment_id", "match_confidence", reason.alias("pending_reason")))
+
+
+# ---------------------------------------------------------------- order to cash
+
+def order_to_cash(orders: DataFrame, maps: DataFrame, fx: DataFrame, fact_bank: DataFrame) -> DataFrame:
+    """Every shop order with the days it was shipped, delivered, paid and received by the bank, and what is missing."""
+    # one row per order first, so that its payment and its shipment never come from different deliveries
+    source = [*st.PAYMENT_SOURCE, *(c for c in st.SHIPMENT_SOURCE if c not in st.PAYMENT_SOURCE)]
+    one = cut_lineage(st.latest_orders(orders, source).drop("order_no"))
+    pay = cut_lineage(st.stg_payments(one, maps, fx))
+    ship = st.stg_shipments(one, maps).select(F.col("shipment_id").alias("payment_id"), "ship_date", "delivery_date", "delivery_status", F.lit(True).alias("_shipped"))
+    bank = link_bank_payment(fact_bank, pay).where("payment_id IS NOT NULL").select("payment_id", "bank_txn_id", "bank_date")
+    paid = F.coalesce("is_successful", F.lit(False))
+    gap = (F.when((F.col("delivery_status") == "delivered") & ~F.coalesce(F.col("status").isin("paid", "refunded"), F.lit(False)), "DELIVERED_UNPAID")
+           .when(paid & F.col("_shipped").isNull(), "PAID_UNSHIPPED").when(paid & F.col("bank_txn_id").isNull(), "PAID_UNBANKED"))
+    return pay.join(ship, "payment_id", "left").join(bank, "payment_id", "left").select(
+        F.col("payment_id").alias("order_no"), "order_date", "amount_vnd", F.col("status").alias("payment_status"), "ship_date", "delivery_date",
+        F.when(paid, F.col("payment_date")).alias("paid_date"), "bank_txn_id", "bank_date", F.datediff("bank_date", "order_date").alias("days_to_cash"), gap.alias("gap"))
 
 
 # ---------------------------------------------------------------- order <-> payment
 
 def order_keys(lines: DataFrame) -> DataFrame:
+    """Customer, product and month of the sales lines with the revenue of each; walk-in customers left out."""
     o = lines.select(st.customer_number("customer_code").alias("customer_no"), "product_code",
-                     F.col("month_date").alias("order_month"))
-    o = o.where(F.col("customer_no").isNotNull() & (F.col("customer_no") != 0)).distinct()
+                     F.col("month_date").alias("order_month"), "revenue")
+    o = o.where(F.col("customer_no").isNotNull() & (F.col("customer_no") != 0)).groupBy("customer_no", "product_code", "order_month").agg(
+        F.sum("revenue").alias("order_amount"))
     key = F.md5(F.concat_ws("-", F.col("customer_no").cast("string"), "product_code",
                             F.col("order_month").cast("string")))
     return o.withColumn("order_key", key)
 
 
 def link_order_payment(lines: DataFrame, pay: DataFrame, days: int = 30) -> DataFrame:
+    """One payment per order of the same customer and product: nearest in time by steps, then nearest in amount."""
     orders = order_keys(lines).where(F.col("product_code").isNotNull())
     p = pay.where(F.col("is_successful") & F.col("payment_date").isNotNull()).select(
-        "customer_no", F.trim("product_id").alias("product_code"), "payment_id", "payment_date")
+        "customer_no", F.trim("product_id").alias("product_code"), "payment_id", "payment_date", "amount_vnd")
     p = p.where(F.col("product_code").isNotNull() & F.col("customer_no").isNotNull())
     cands = band_join(orders, p, on=["customer_no", "product_code"],
                       bands=[DayBand("order_month", "payment_date", -days, days)])
     gap = F.abs(F.datediff("payment_date", "order_month"))
-    cands = cands.withColumn("days_apart", gap).withColumn(
-        "score", (80 + F.when(gap <= 7, 20).when(gap <= 15, 15).otherwise(10)).cast("int"))
+    cands = cands.withColumn("days_apart", gap).withColumn("_difference", F.abs(F.col("order_amount") - F.col("amount_vnd"))).withColumn(
+        "score", (80 + F.when(gap <= 3, 20).when(gap <= 7, 15).otherwise(10)).cast("int"))
     best = mutual_best(cands, "order_key", "payment_id",
-                       [F.col("score").desc(), "days_apart", "payment_id"],
-                       [F.col("score").desc(), "days_apart", "order_key"])
+                       [F.col("score").desc(), F.col("_difference").asc_nulls_last(), "payment_id"],
+                       [F.col("score").desc(), F.col("_difference").asc_nulls_last(), "order_key"])
     best = best.where(F.col("score") >= 50)
     return best.select("order_key", "customer_no", "product_code", "order_month", "payment_id", "payment_date",
                        "days_apart", "score")
@@ -479,3 +509,14 @@ def build_bulk_import_validate(spark, data_dir: str, cut=dt.date(2024, 7, 1), wr
         inv.join(ok, "id", "left_semi").write.parquet(f"{path}/imported")
         return stored
     return res
+
+
+def build_match_review_queue(spark, data_dir: str) -> DataFrame:
+    lake = Lake(spark, data_dir)
+    pay = cut_lineage(payments(lake))
+    return match_review_queue(link_bank_payment(bank_fact(lake), pay), lake.match_reviews, pay)
+
+
+def build_order_to_cash(spark, data_dir: str) -> DataFrame:
+    lake = Lake(spark, data_dir)
+    return order_to_cash(lake.shop_orders, st.load_code_maps(lake.code_maps), lake.fx_rates, bank_fact(lake))

@@ -71,7 +71,13 @@ CODE_MAPS = _schema(("map_name", S), ("source_code", S), ("target_code", S), ("a
 
 API_PAYLOADS = _schema(("payload_id", L), ("source", S), ("fetched_at", TS), ("payload", S))
 
+MATCH_REVIEWS = _schema(("review_id", L), ("booking_id", S), ("order_id", S), ("action", S), ("notes", S), ("reviewed_at", TS))
+
+STATEMENT_FILES = _schema(("file_id", L), ("file_name", S), ("received_at", TS), ("content", S))
+
 SCHEMAS = {
+    "match_reviews": MATCH_REVIEWS,
+    "statement_files": STATEMENT_FILES,
     "sales_snapshot": SALES_SNAPSHOT,
     "shop_orders": SHOP_ORDERS,
     "bank_txns": BANK_TXNS,

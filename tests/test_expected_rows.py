@@ -98,13 +98,14 @@ def test_backtest_of_a_short_history(spark):
 
 
 def test_order_payment_pairs(spark):
-    lines = spark.createDataFrame([("000000007", "SP1", D(2024, 5, 1)), ("000000007", "SP2", D(2024, 5, 1))],
-                                  "customer_code string, product_code string, month_date date")
-    pay = spark.createDataFrame([(1, 7, "SP1", D(2024, 5, 9), True), (2, 7, "SP1", D(2024, 5, 3), True), (3, 7, "SP2", D(2024, 6, 30), True),
-                                 (4, 8, "SP1", D(2024, 5, 1), True), (5, 7, "SP1", D(2024, 5, 1), False)],
-                                "payment_id long, customer_no long, product_id string, payment_date date, is_successful boolean")
+    lines = spark.createDataFrame([("000000007", "SP1", D(2024, 5, 1), 60.0), ("000000007", "SP1", D(2024, 5, 1), 40.0), ("000000007", "SP2", D(2024, 5, 1), 1.0)],
+                                  "customer_code string, product_code string, month_date date, revenue double")
+    pay = spark.createDataFrame([(1, 7, "SP1", D(2024, 5, 9), True, 100.0), (2, 7, "SP1", D(2024, 5, 3), True, 130.0), (3, 7, "SP2", D(2024, 6, 30), True, 1.0),
+                                 (4, 8, "SP1", D(2024, 5, 1), True, 100.0), (5, 7, "SP1", D(2024, 5, 1), False, 100.0), (6, 7, "SP1", D(2024, 5, 1), True, None),
+                                 (7, 7, "SP1", D(2024, 4, 28), True, 90.0)],
+                                "payment_id long, customer_no long, product_id string, payment_date date, is_successful boolean, amount_vnd double")
     got = reconcile.link_order_payment(lines, pay).select("product_code", "payment_id", "days_apart", "score")
-    assert rows(got) == [("SP1", 2, 2, 100)]
+    assert rows(got) == [("SP1", 7, 3, 100)]
 
 
 def test_order_shipment_pairs_equal_ranking_of_all_candidates(spark, sf001):

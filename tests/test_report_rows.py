@@ -148,15 +148,28 @@ def test_unmatched_lines_and_match_rate(spark, links):
     assert rows(reconcile.match_rate(links.where("payment_id IS NULL"))) == [(1, 0, 0.0, "WARN")]
 
 
+REVIEW = "review_id long, booking_id string, order_id string, action string, reviewed_at timestamp"
+
+
 def test_newest_decision_counts_in_the_review_queue(spark, links):
     at = lambda hour: dt.datetime(2025, 1, 1, hour)
-    decisions = spark.createDataFrame([("b1", 1, "reject", at(1)), ("b1", 1, " Confirm", at(2)), ("b2", 2, "reject", at(1))],
-                                      "bank_txn_id string, payment_id long, decision string, decided_at timestamp")
-    queue = reconcile.pending_review(links, reconcile.apply_decisions(links, decisions))
+    orders = spark.createDataFrame([(k,) for k in range(1, 6)], "payment_id long")
+    decisions = [(1, "b1", "1.0", "reject", at(1)), (2, "b1", "1.0", " Confirm", at(2)), (2, "b1", "1.0", " Confirm", at(2)), (3, "b2", "2.0", "reject", at(1))]
+    queue = reconcile.match_review_queue(links, spark.createDataFrame(decisions, REVIEW), orders)
     assert rows(queue.select("bank_txn_id", "pending_reason")) == [
         ("b2", "suggestion_rejected"), ("b3", "awaiting_decision"), ("b4", "no_suggestion")]
 
 
+def test_clashing_reviews(spark, links):
+    at = lambda hour: dt.datetime(2025, 1, 1, hour)
+    orders = spark.createDataFrame([(k,) for k in range(1, 6)], "payment_id long")
+    decisions = [(1, "b1", "1.0", "confirm", at(1)), (2, "b4", "1.0", "confirm", at(1)),  # the greater id holds: b4 pays order 1
+                 (3, "b2", "2.0", "confirm", at(1)), (4, "b2", "5.0", "confirm", at(3)), (5, "b2", None, "reject", at(4)),  # nothing left for b2
+                 (6, "b3", "99.0", "confirm", at(5)), (7, "nowhere", "3.0", "reject", at(5))]  # no such order or booking
+    queue = reconcile.match_review_queue(links, spark.createDataFrame(decisions, REVIEW), orders)
+    assert rows(queue.select("bank_txn_id", "pending_reason")) == [("b1", "order_settled"), ("b2", "suggestion_rejected"), ("b3", "awaiting_decision")]
+
+
 def test_bulk_import_gives_each_invoice_a_result(spark):
     june, july = D(2024, 6, 1), D(2024, 7, 1)
     batch = spark.createDataFrame([(1, 1, "A1", june, 7, 100), (2, 1, " a1", july, 7, 100), (3, 1, "B", july, 7, 100), (4, 1, "b ", july, 7, 100),
