@@ -9,6 +9,7 @@ second pass gives them the label of the nearest decided neighbours.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -29,13 +30,20 @@ con del el es las lo los no para por se su una y
 các có của không là một những này và với
 """.split())
 #: Elements that never hold text of the page.
-HIDDEN = {"head", "script", "style", "noscript", "template", "svg", "iframe", "object", "select", "textarea", "button", "form"}
+HIDDEN = {"head", "script", "style", "noscript", "template", "svg", "iframe", "object", "select", "textarea", "button"}
 #: Elements around the main text; a header inside an article belongs to it.
 AROUND = {"nav", "footer", "aside", "menu", "dialog"}
 MAIN = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+#: Elements that end an open paragraph, and those that a paragraph does not reach out of.
+ENDS_P = {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4",
+          "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
+SCOPES = {"td", "th", "caption", "table", "object", "template", "button"}
+#: Other elements that end open ones, and how far up.
+IMPLIED = {"li": (("li",), {"ul", "ol", "menu"}), "dt": (("dt", "dd"), {"dl"}), "dd": (("dt", "dd"), {"dl"}), "option": (("option",), {"select", "datalist"}),
+           "td": (("td", "th"), {"tr", "table"}), "th": (("td", "th"), {"tr", "table"}), "tr": (("tr",), {"table"})}
 #: Words in class, id or role that mark what surrounds the main text.
 MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|nav|navbar|"
                    r"navigation|newsletter|notice|popup|promo|related|share|sidebar|social|sponsored|subscribe)(?=$|[\s_-])", re.I)
@@ -56,7 +64,7 @@ def is_marked(attrs: list[tuple[str, str | None]]) -> bool:
 class Block:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
-    place: str = ""  # "main", "around" or neither
+    place: str = ""  # "main", "around", "form" or neither
     text: str = ""
 
 
@@ -66,6 +74,7 @@ class BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str]] = []
+        self.inside: Counter[str] = Counter()  # how often each tag is open
         self.blocks = [Block()]
 
     def place(self) -> str:
@@ -75,30 +84,52 @@ class BlockParser(HTMLParser):
         if self.blocks[-1].parts:
             self.blocks.append(Block())
 
+    def close_from(self, k: int) -> None:
+        self.inside.subtract(t for t, _ in self.open[k:])
+        del self.open[k:]
+
+    def close_implied(self, tag: str) -> None:
+        """End elements whose end tag may be left out, where ``tag`` cannot stand inside them."""
+        for ended, around in ([(("p",), SCOPES)] if tag in ENDS_P else []) + ([IMPLIED[tag]] if tag in IMPLIED else []):
+            if not any(self.inside[t] for t in ended):
+                continue
+            for k in range(len(self.open) - 1, -1, -1):
+                if self.open[k][0] in ended:
+                    self.close_from(k)
+                    break
+                if self.open[k][0] in around:
+                    break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.cut()
+            self.close_implied(tag)
         if tag in VOID:
             if tag == "br":
                 self.handle_data(" ")
             return
         place, marked = self.place(), is_marked(attrs)
-        if tag == "main" or tag == "article" and not any(t == "article" for t, _ in self.open):
+        if tag == "main" or tag == "article" and not self.inside["article"]:
             marked = marked and place == "around"  # an article inside another may be a comment on it
-        if tag in HIDDEN:
+        if place == "hidden" or tag in HIDDEN:
             place = "hidden"
         elif tag in AROUND or tag == "header" and place != "main" or marked and tag not in ("html", "body"):
-            place = place if place == "hidden" else "around"
-        elif tag in MAIN and not any(t in MAIN for t, _ in self.open):
+            place = "around"
+        elif tag in MAIN and not any(self.inside[t] for t in MAIN):
             place = "main"
+        elif tag == "form":
+            place = "around" if place in ("main", "around") else "form"
         self.open.append((tag, place))
+        self.inside[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.cut()
+        if not self.inside[tag]:
+            return
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
-                del self.open[k:]
+                self.close_from(k)
                 return
             if tag in INLINE and self.open[k][0] not in INLINE:
                 return
@@ -109,7 +140,7 @@ class BlockParser(HTMLParser):
         block = self.blocks[-1]
         block.parts.append(data)
         block.place = self.place()
-        if any(t == "a" for t, _ in self.open):
+        if self.inside["a"]:
             block.linked += len("".join(data.split()))
 
 
@@ -123,11 +154,9 @@ def first_pass(block: Block, listed: bool = True) -> str:
     """"good", "bad" or "open" for one block; ``listed`` tells whether stop words of its language are known."""
     size = len(block.text)
     links = block.linked / max(1, len(block.text.replace(" ", "")))
-    if block.place == "around" or links > FEW_LINKS and (block.place != "main" or links > 0.9 and size >= SHORT):
-        return "bad"
     if block.place == "main":
         return "good"
-    if "\N{COPYRIGHT SIGN}" in block.text:
+    if block.place in ("around", "form") or links > FEW_LINKS or "\N{COPYRIGHT SIGN}" in block.text and size < LONG:
         return "bad"
     if not listed:
         return "open" if size < SHORT else "good"
@@ -164,6 +193,10 @@ def main_text(html: str | None) -> str:
         if block.text:
             found.append(block)
     labels = label_blocks(found)
+    if "good" not in labels and any(b.place == "form" for b in found):  # some pages are one form as a whole
+        for block in found:
+            block.place = "" if block.place == "form" else block.place
+        labels = label_blocks(found)
     before, after, near = [], [], ("bad", len(found) + 1)
     for seen, order in ((before, range(len(found))), (after, range(len(found) - 1, -1, -1))):
         near = ("bad", len(found) + 1)

@@ -171,3 +171,36 @@ def test_neighbouring_licenses_keep_their_own_labels():
                          ("licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0", "cc-by-nc-sa"),
                          ("released under the BSD license released under the MIT license", "bsd,mit")):
         assert license_scan.scan_text(text, license_scan.PHRASES, finders)[5] == labels, text
+
+
+def test_main_text_of_pages_with_left_out_end_tags():
+    assert html_text.main_text("<article><p class=ad>Buy<p>One<ul><li class=share>Tweet<li>Two</ul><table><tr><td class=promo>Now<td>Three<tr><td>Four</table></article>") == "One\n\nTwo\n\nThree\n\nFour"
+    assert html_text.main_text("<template><article>No</article></template><article>Yes<p><a href=1>" + "linked words " * 8 + "</a></article>").startswith("Yes\n\nlinked")
+
+
+def test_main_text_without_article_elements():
+    long = "It is the story of the town and of the people that live in it, as it was told to us by them. " * 3
+    field, foot = "<p>Your name <input> is needed for the list of the readers</p>", "<p>\N{COPYRIGHT SIGN} 2024 by the town</p>"
+    assert html_text.main_text(f"<form><p>{long}</p>{foot}</form>") == long.strip()
+    assert html_text.main_text(f"<p>{long}</p><form>{field * 5}</form><p>\N{COPYRIGHT SIGN} {long}</p>{foot}") == f"{long.strip()}\n\n\N{COPYRIGHT SIGN} {long.strip()}"
+    # stop words: a list of names is no text, a short line between two paragraphs belongs to them
+    names = "Anna Berg, Carl Dahl, Eva Falk, Gerd Holm, Ida Jung, Karl Lind, Mia Nord, Otto Palm, Rita Sand, Tom Ulm, " * 3
+    assert html_text.main_text(f"<p>{long}</p><p>So it was.</p><p>{long}</p><div>{names}</div><div>{names}</div>") == f"{long.strip()}\n\nSo it was.\n\n{long.strip()}"
+
+
+def test_main_text_takes_time_in_proportion():
+    for part in ("<p>x", "<b>x", "<div>x", "</i>x", "<a href=1>x"):
+        import time
+        took = []
+        for n in (10_000, 40_000):
+            start = time.perf_counter()
+            html_text.main_text("<article>" + part * n)
+            took.append(time.perf_counter() - start)
+        assert took[1] < 12 * took[0] + 0.5, part
+
+
+def test_extracted_pages(spark):
+    rows = [(1, None, "x"), (2, "", "x"), (3, "<article>A</article>", "x"), (3, "<article>A</article>", "x"), (4, "<article>" + "word " * 200_000 + "</article>", "x")]
+    pages = spark.createDataFrame(rows, "page_id long, html string, text string")
+    assert [(r["page_id"], len(r["text"])) for r in html_text.extract_main_text(pages).orderBy("page_id").collect()] == [(1, 0), (2, 0), (3, 1), (3, 1), (4, 999_999)]
+    assert html_text.extract_main_text(pages.where("false")).count() == 0
