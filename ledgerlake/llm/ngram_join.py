@@ -98,7 +98,8 @@ def _repeated(rows: DataFrame, n: int) -> DataFrame:
     """set_key and the number of its n-grams that other sets have too (hash collisions can only add to it).
 
     A block sends each n-gram once to the task of its hash range: 4 bytes of hash and 2 for the
-    document, or a mark where several documents of the block have it.
+    document, or a mark where several documents of the block have it.  With them go the keys of these
+    documents alone, so what a task reads is bounded by its n-grams, however many documents there are.
     """
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     ranges = max(1, size // TEXT_PER_RANGE)
@@ -122,12 +123,18 @@ def _repeated(rows: DataFrame, n: int) -> DataFrame:
             cuts = np.searchsorted(part[order], np.arange(ranges + 1))
             low = (grams & np.uint64(0xFFFFFFFF)).astype(np.uint32)[order]
             owner, block = owner[order], block_key(keys.tobytes())
+            several = np.flatnonzero(here)
             for k in range(ranges):
                 a, b = cuts[k], cuts[k + 1]
+                if a == b and (k or not len(several)):
+                    continue
+                used, place = np.unique(owner[a:b], return_inverse=True)
+                place = np.where(owner[a:b] == SEVERAL, SEVERAL, place).astype(np.uint16)
+                own = several if k == 0 else several[:0]
                 yield pa.RecordBatch.from_pydict({
-                    "part": pa.array([k], pa.int32()), "block": pa.array([block], pa.int64()), "keys": pa.array([keys.tobytes()], pa.binary()),
-                    "grams": pa.array([low[a:b].tobytes()], pa.binary()), "owners": pa.array([owner[a:b].tobytes()], pa.binary()),
-                    "here": pa.array([here.astype(np.int64).tobytes() if k == 0 else b""], pa.binary())})
+                    "part": pa.array([k], pa.int32()), "block": pa.array([block], pa.int64()), "keys": pa.array([keys[used[used != SEVERAL]].tobytes()], pa.binary()),
+                    "grams": pa.array([low[a:b].tobytes()], pa.binary()), "owners": pa.array([place.tobytes()], pa.binary()),
+                    "here_keys": pa.array([keys[own].tobytes()], pa.binary()), "here": pa.array([here[own].astype(np.int64).tobytes()], pa.binary())})
 
     def count(group: pa.Table) -> pa.Table:
         parts = group.to_pylist()
@@ -137,8 +144,7 @@ def _repeated(rows: DataFrame, n: int) -> DataFrame:
         owner = np.concatenate([np.where(o == SEVERAL, -1, o + np.int64(s)) for o, s in zip(owners, starts, strict=False)])
         grams = np.concatenate([np.frombuffer(p["grams"], np.uint32) for p in parts])
         every = np.concatenate(keys)
-        same = np.unique(every, return_inverse=True)[1]
-        held = np.where(owner < 0, -1, same[owner])
+        held = np.append(np.unique(every, return_inverse=True)[1], -1)[owner]
         counts = np.zeros(len(every), np.int64)
         if len(grams):
             order = np.argsort(grams, kind="stable")
@@ -147,28 +153,24 @@ def _repeated(rows: DataFrame, n: int) -> DataFrame:
             shared = np.minimum.reduceat(held, runs) != np.maximum.reduceat(held, runs)
             found = owner[np.repeat(shared, np.diff(np.append(runs, len(grams))))]
             counts += np.bincount(found[found >= 0], minlength=len(every))
-        for p, s in zip(parts, starts, strict=False):
-            if p["here"]:
-                counts[s:s + len(p["here"]) // 8] += np.frombuffer(p["here"], np.int64)
-        out: dict[str, list] = {"block": [], "keys": [], "places": [], "counts": []}
+        out: dict[str, list] = {"block": [], "keys": [], "counts": []}
         for p, s, k in zip(parts, starts, keys, strict=False):
-            places = np.flatnonzero(counts[s:s + len(k)])
-            for name, value in zip(out, (p["block"], p["keys"] if p["here"] else b"", places.astype(np.uint16).tobytes(),
-                                         counts[s:s + len(k)][places].astype(np.uint32).tobytes()), strict=True):
-                out[name].append(value)
+            here = counts[s:s + len(k)]
+            out["block"].append(p["block"])
+            out["keys"].append(k[here > 0].tobytes() + p["here_keys"])
+            out["counts"].append(here[here > 0].tobytes() + p["here"])
         return pa.table(out)
 
     def add(group: pa.Table) -> pa.Table:
         """Sum of a block's counts over all hash ranges."""
-        parts = group.to_pylist()
-        keys = np.frombuffer(max((p["keys"] for p in parts), key=len), np.int64)
-        counts = np.zeros(len(keys), np.int64)
-        for p in parts:
-            counts[np.frombuffer(p["places"], np.uint16)] += np.frombuffer(p["counts"], np.uint32)
-        return pa.table({"set_key": keys[counts > 0], "repeated": counts[counts > 0]})
-
-    dealt = rows.mapInArrow(deal, "part int, block long, keys binary, grams binary, owners binary, here binary")
-    counts = dealt.groupBy("part").applyInArrow(count, "block long, keys binary, places binary, counts binary")
+        keys, counts = (np.frombuffer(b"".join(x.as_py() for x in group.column(c)), np.int64) for c in ("keys", "counts"))
+        keys, place = np.unique(keys, return_inverse=True)
+        total = np.zeros(len(keys), np.int64)
+        np.add.at(total, place, counts)
+        return pa.table({"set_key": keys, "repeated": total})
+
+    dealt = rows.mapInArrow(deal, "part int, block long, keys binary, grams binary, owners binary, here_keys binary, here binary")
+    counts = dealt.groupBy("part").applyInArrow(count, "block long, keys binary, counts binary")
     sums = counts.groupBy("block").applyInArrow(add, "set_key long, repeated long")
     return sums.groupBy("set_key").agg(F.max("repeated").alias("repeated"))
 
