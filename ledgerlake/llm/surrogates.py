@@ -2,7 +2,7 @@
 
 Every detected entity is replaced by one of the same type and format that follows
 from a secret key and the entity itself.  The same entity gets the same surrogate in
-every document, without a table of entities.  Names are found by a title; where the same text
+every document, without a table of entities.  Names are found by a title or by words that introduce them; where the same text
 has a name's words without it, they get the same surrogates.  Numbers are permuted, so two of them never get
 one surrogate; for names, addresses and secrets the distinct surrogates are counted against
 the distinct entities, and all are drawn anew and longer until none coincide.
@@ -21,6 +21,10 @@ from ledgerlake.llm.html_text import STOP_WORDS
 
 MALE = ("Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr", "Don", "Ông", "господин", "Господин", "г-н")
 FEMALE = ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Mlle", "Señora", "Sra", "Doña", "Bà", "госпожа", "Госпожа", "г-жа")
+#: Titles that tell no gender.
+NEUTRAL = ("Dr", "Prof", "Professor", "Doctor")
+#: Words before a name that has no title.
+NAMED = ("My name is", "my name is", "Name:", "Signed by", "signed by", "Patient:", "Kind regards,", "Best regards,", "Yours sincerely,")
 
 #: Small words inside names; they stay as they are.
 PARTICLES = ("af", "al", "av", "bin", "bint", "da", "das", "de", "degli", "dei", "del", "della", "den", "der", "di", "do", "dos", "du", "e", "el",
@@ -31,22 +35,29 @@ _WORD = r"\p{Lu}(?:[\p{L}\p{M}]|['’-](?=\p{L})(?!s(?!\p{L})))++"
 _INITIALS = rf"(?:\p{{Lu}}\p{{M}}*+\.-?)++|\p{{Lu}}(?= (?:\p{{Lu}} ){{0,3}}{_WORD})"
 _PART = rf"(?:{_WORD}|{_INITIALS})"
 _NAME = rf"{_PART}(?: (?:(?:{'|'.join(PARTICLES)}) ){{0,3}}{_PART})*+"
-_SECRET = r"[^\s\"',;]{4,128}"
+_SECRET = r"[^\s\"',;]{4,}+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: What is detected; of several at one place the first is taken.
 PATTERNS = {
     "email": r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]{1,64}@[\p{L}\d-]{1,63}(?:\.[\p{L}\d-]{1,63}){1,8}",
-    "secret": r"\b(?:AKIA[0-9A-Z]{16}|(?=[a-fA-F]{0,63}\d)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64}))\b"
+    "secret": r"\b(?:AKIA[0-9A-Z]{16}|(?=[a-fA-F]{0,63}\d)(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+))\b"
               # the first condition is quick and fails at most places
               r"|(?<=[=:\s\"'])(?<=[=:][\s\"']{0,4})(?:"
               rf"(?<=\b(?i:password|passwd|pwd|api_key)[\"']?\s{{0,3}}[=:]\s{{0,3}}[\"']?){_SECRET}"
               rf"|(?<=\b(?i:secret)[\"']?\s{{0,3}}[=:](?:\s{{0,3}}[\"'])?){_SECRET}"
-              rf"|(?<=\b(?i:secret)\s{{0,3}}[=:]\s{{1,3}})(?=\S{{0,127}}\d){_SECRET})",  # without a digit it may be a plain sentence
-    "phone": r"(?<![\d+])\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)",
+              rf"|(?<=\b(?i:secret)\s{{0,3}}[=:]\s{{1,3}})(?=\S*\d){_SECRET})",  # without a digit it may be a plain sentence
+    "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,4})?\b(?<=\d.{0,6})",
+    "birth": r"(?=\d)(?<=\b(?:(?i:born|birth|dob|birthday)(?: on| is)?|geboren am|née? le|nacid[oa] el)[: ]{1,2})(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})(?!\d)",
+    "street": r"(?<![\p{L}\d.,])\d{1,5} (?:\p{Lu}\p{L}++ ){1,3}(?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Blvd)\b"
+              r"|(?<![\p{L}\d])\p{Lu}\p{L}{2,40}(?:straße|strasse|weg|gasse) \d{1,4}\b",
+    "phone": r"(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])|(?<![\d.,+-])(?<![\d] )0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4}(?![ .,-]?\d)|(?<![\d+])\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)",
     "number": r"(?<![\d.])(?:\d{4}[ -]?){3}\d{4}(?![\d.]\d)(?!\d)|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "address": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
-    "name": rf"(?<![\p{{L}}\d])(?:{'|'.join(MALE + FEMALE)})\.? (?:(?:{'|'.join(PARTICLES)}) ){{0,3}}{_NAME}",
+    "name": rf"(?<![\p{{L}}\d])(?:{'|'.join(MALE + FEMALE + NEUTRAL)})\.? (?:(?:{'|'.join(PARTICLES)}) ){{0,3}}{_NAME}",
+    "person": rf"(?=\p{{Lu}})(?<=(?:{'|'.join(NAMED)})\s{{1,3}}){_NAME}",
 }
+#: Of kinds that are found by the words before them: what they look like alone.
+ALONE = {"birth": r"\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4}", "person": _NAME}
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 #: Letters that the sixteen digits of a hash stand for, by script: consonants, then vowels.
@@ -81,7 +92,8 @@ class Surrogates:
         n_left = F.floor(size / 2).cast("int")
         n_right = size - n_left
         powers = [F.rpad(F.lit("1"), n + 1, F.lit("0")).cast("long") for n in (n_left, n_right)]
-        left, right = self._permute(kind, F.left(plain, n_left).cast("long"), F.right(plain, n_right).cast("long"), *powers)
+        first = F.coalesce(F.left(plain, n_left).try_cast("long"), F.lit(0))  # of a single digit nothing is on the left
+        left, right = self._permute(kind, first, F.right(plain, n_right).try_cast("long"), *powers)
         new = F.concat(F.lpad(left.cast("string"), n_left, F.lit("0")), F.lpad(right.cast("string"), n_right, F.lit("0")))
         start = F.struct(new.alias("rest"), F.lit("").alias("out"))
         step = lambda a, c: F.when(c.rlike(r"^\d$"), F.struct(
@@ -102,11 +114,19 @@ class Surrogates:
 
     def secret(self, value: Column) -> Column:
         """As many characters; letters stay in one case where the secret has one."""
-        stream = F.concat(self._hash("secret", value), self._hash("secret-more", value))
+        stream = F.repeat(F.concat(self._hash("secret", value), self._hash("secret-more", value)), F.ceil(F.length(value) / 128).cast("int"))
         prefix = F.regexp_extract(value, "^AKIA", 0)
         new = F.concat(prefix, F.left(stream, F.length(value) - F.length(prefix)))
         return F.when(value == F.upper(value), F.upper(new)).otherwise(new)
 
+    def street(self, value: Column) -> Column:
+        """Another house number and street; the word for a street stays."""
+        number, ending = F.regexp_extract(value, r"\d+", 0), F.regexp_extract(value, r"(straße|strasse|weg|gasse) \d+$", 1)
+        named = F.trim(F.regexp_replace(value, r"^\d+ | \S+$", ""))
+        new = F.initcap(self._word("street", F.lower(named), "Latin", 3))
+        number = self.digits("house", number)
+        return F.when(ending != "", F.concat(new, ending, F.lit(" "), number)).otherwise(F.concat_ws(" ", number, new, F.substring_index(value, " ", -1)))
+
     def email(self, value: Column) -> Column:
         """Local part and domain get surrogates of their own, so that addresses of one domain still share it."""
         lower = F.lower(value)
@@ -141,7 +161,8 @@ class Surrogates:
         """The words after the title, each as ``old`` and ``new``."""
         words = F.split(value, " ")
         title = F.get(words, F.lit(0))
-        female = F.regexp_replace(title, r"\.$", "").isin(*FEMALE)
+        title = F.regexp_replace(title, r"\.$", "")
+        female = title.isin(*FEMALE) | title.isin(*NEUTRAL) & F.get(words, F.lit(1)).endswith("a")
 
         def of(word: Column, place: Column) -> Column:
             last = place == F.size(words) - 2
@@ -162,7 +183,8 @@ class Surrogates:
 
         Initials, particles and frequent short words of a language tell of nobody.
         """
-        names = F.filter(found, lambda e: e.rlike(rf"^(?:{PATTERNS['name']})$"))
+        names = F.transform(F.filter(found, lambda e: e.rlike(rf"^(?:{PATTERNS['name']}|{_NAME})$")),
+                            lambda e: F.when(e.rlike(rf"^(?:{PATTERNS['name']})$"), e).otherwise(F.concat(F.lit("Dr "), e)))
         words = F.filter(F.flatten(F.transform(names, self.name_words)), lambda w: w["old"].rlike(r"^\p{Lu}[^.]")
                          & ~F.lower(w["old"]).isin(*sorted(STOP_WORDS.union(PARTICLES))))
         upper = F.transform(words, lambda w: F.struct(F.upper(w["old"]).alias("old"), F.upper(w["new"]).alias("new")))
@@ -171,10 +193,12 @@ class Surrogates:
 
     def of(self, entity: Column) -> Column:
         """Surrogate of one entity found by :data:`ENTITY`."""
-        whole = {kind: entity.rlike(rf"^(?:{pattern})$") for kind, pattern in PATTERNS.items() if kind != "secret"}
+        whole = {kind: entity.rlike(rf"^(?:{pattern})$") for kind, pattern in (PATTERNS | ALONE).items() if kind != "secret"}
+        untitled = F.substr(self.name(F.concat(F.lit("Dr "), entity)), F.lit(4))
         return (F.when(whole["email"], self.email(entity)).when(whole["phone"], self.phone(entity))
                 .when(whole["number"], self.digits("number", entity)).when(whole["address"], self.address(entity))
-                .when(whole["name"], self.name(entity)).otherwise(self.secret(entity)))
+                .when(whole["account"] | whole["birth"], self.digits("account", entity)).when(whole["street"], self.street(entity))
+                .when(whole["name"], self.name(entity)).when(whole["person"], untitled).otherwise(self.secret(entity)))
 
 
 def entities(text: Column) -> Column:
@@ -184,7 +208,7 @@ def entities(text: Column) -> Column:
     plain search passes over them much faster than the patterns do.
     """
     likely = text.rlike(r"[\d@=:]")
-    for mark in ("AKIA", *MALE, *FEMALE):
+    for mark in ("AKIA", *MALE, *FEMALE, *NEUTRAL, *NAMED):
         likely = likely | text.contains(mark)
     return F.when(likely, F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))).otherwise(F.array().cast("array<string>"))
 

@@ -204,3 +204,20 @@ def test_extracted_pages(spark):
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
     assert [(r["page_id"], len(r["text"])) for r in html_text.extract_main_text(pages).orderBy("page_id").collect()] == [(1, 0), (2, 0), (3, 1), (3, 1), (4, 999_999)]
     assert html_text.extract_main_text(pages.where("false")).count() == 0
+
+
+def test_accounts_streets_birthdays_and_introduced_names(spark):
+    # all of it is made up
+    long = "a1" * 200
+    texts = ["Dr. Anna Jones called 555-123-4567 and 0171 555 7713.", "My name is John Smith. Smith lives at 12 Oak Street, or Lindenstraße 7.", "Pay to DE89 3704 0044 0532 0130 00 now",
+             "She was born on 1984-03-12 in Hull", f"password={long} {'ab12' * 30}", "Kind regards,\nPaul Weber",
+             "In 1984 it cost 12 dollars; see 10.5 and page 0300. The Main Street was long. Version 2024-03-12."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in surrogates.replace_personal_data(docs, "key").collect()}
+    got = [rows[k]["text"] for k in range(len(texts))]
+    for word in ("Anna", "Jones", "555-123", "555 7713", "John", "Smith", "Oak", "Linden", "3704", "1984-03-12 in", "a1a1", "ab12ab12", "Paul", "Weber"):
+        assert not any(word in t for t in got), word
+    assert got[6] == texts[6] and [len(got[k]) for k in (2, 3, 4)] == [len(texts[k]) for k in (2, 3, 4)]
+    assert " Street, or " in got[1] and "straße " in got[1] and got[2].startswith("Pay to DE") and got[5].startswith("Kind regards,\n")
+    assert got[1].split()[4].strip(".") == got[1].split()[5]
+    assert surrogates.replace_personal_data(docs.where("false"), "key").count() == 0
