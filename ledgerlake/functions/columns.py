@@ -145,13 +145,3 @@ def surrogate_key(*cols) -> Column:
 
 def md5_text(c) -> Column:
     return F.md5(col(c).cast("string"))
-
-
-def bucketize(value, rules, otherwise=None) -> Column:
-    """Searched CASE from ``[(condition, label), ...]``, first match wins."""
-    expr = None
-    for cond, label in rules:
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    if expr is None:
-        return F.lit(otherwise)
-    return expr.otherwise(otherwise) if otherwise is not None else expr

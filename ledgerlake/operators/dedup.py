@@ -60,14 +60,3 @@ def distinct_by(df: DataFrame, keys, cols=None) -> DataFrame:
     keys = [keys] if isinstance(keys, str) else list(keys)
     cols = list(cols) if cols is not None else list(df.columns)
     return df.select(*keys, *[c for c in cols if c not in keys]).distinct()
-
-
-def dedup_first(df: DataFrame, keys, order) -> DataFrame:
-    """Keep the first row per key after sorting by ``order`` ascending (unlike
-    ``dropDuplicates`` the survivor is defined)."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    sort = [_as_col(c).asc_nulls_last() for c in order]
-    if rest:
-        sort.append(F.struct(*rest).asc())
-    return _top_per_key(df, keys, sort)

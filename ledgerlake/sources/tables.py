@@ -27,12 +27,6 @@ def read_bronze(spark: SparkSession, path, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
 
-def read_csv_typed(spark: SparkSession, path, schema, header: bool = True) -> DataFrame:
-    """CSV scan with an explicit schema; malformed values become NULL, rows are kept."""
-    return (spark.read.schema(schema).option("header", str(header).lower())
-            .option("mode", "PERMISSIVE").csv(path))
-
-
 class Lake:
     """Raw tables of one data folder, read lazily with declared schemas."""
 
@@ -140,33 +134,3 @@ def read_if_any(spark: SparkSession, path: str, schema: str) -> DataFrame:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
-
-
-def with_ingest_meta(df: DataFrame, ingested_at_col: str = "ingested_at",
-                     ts_col: str | None = None, out: str = "ingested_year_month") -> DataFrame:
-    """Add the ``yyyyMM`` text of a timestamp as a partition column."""
-    src = F.col(ts_col or ingested_at_col)
-    return df.withColumn(out, F.date_format(src, "yyyyMM"))
-
-
-def select_existing(df: DataFrame, cols) -> DataFrame:
-    """Project to a declared output list, ignoring names the frame lacks."""
-    return df.select([c for c in cols if c in df.columns])
-
-
-def register_catalog(spark: SparkSession, data_dir: str, database: str = "bronze") -> list[str]:
-    """Create a database and one external Parquet table per raw table of a folder.
-
-    The tables point at the files in place (``CREATE TABLE ... USING parquet
-    LOCATION``) with the declared schemas, so SQL users can query them by name.
-    Returns the registered table names.
-    """
-    from ledgerlake.sources.schemas import SCHEMAS
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    names = []
-    for name, schema in SCHEMAS.items():
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}) USING parquet "
-                  f"LOCATION '{table_path(data_dir, name)}'")
-        names.append(f"{database}.{name}")
-    return names
