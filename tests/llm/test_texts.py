@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import os
 import random
+from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -131,6 +133,30 @@ def test_words_that_share_an_id_have_their_own_probability(spark):
     assert got[1] - got[2] == pytest.approx(math.log(3)) and got[4] == 0 and len(got) == 4
 
 
+def test_likelihood_equals_a_plain_sum_over_words(spark, monkeypatch):
+    monkeypatch.setattr(likelihood, "BLOCK", 60)  # several blocks in one task
+    random.seed(5)
+    texts = [" ".join(random.choice("abcdefgh") * random.randint(1, 3) for _ in range(random.randint(0, 12))) for _ in range(60)] + [None, " ", "a " * 3000]
+    docs = spark.createDataFrame([(k % 50, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, ids string").coalesce(2)
+    counts = Counter(w for t in texts for w in (t or "").split())
+    vocabulary = likelihood.Vocabulary({w: k for k, w in enumerate(sorted(counts, key=lambda w: (-counts[w], w))[:5])})
+    group = Counter()
+    for w, n in counts.items():
+        group[vocabulary[w]] += n
+    network = likelihood.WindowNetwork()
+    expected = []
+    for k, t in enumerate(texts):
+        words, total = (t or "").split(), 0.0
+        for at, w in enumerate(words):
+            near = [vocabulary[words[at + d]] if 0 <= at + d < len(words) else likelihood.WORDS for d in likelihood.WINDOW]
+            share = 1 if w in dict(vocabulary) else counts[w] / group[vocabulary[w]]
+            total += network.log_probabilities(np.array(near)[:, None], np.array([vocabulary[w]]))[0] + math.log(share)
+        expected.append((k % 50, len(words), pytest.approx(total, rel=1e-4)))
+    got = likelihood.score_documents(docs, vocabulary, network.weights).collect()
+    assert sorted((r["doc_id"], r["n_words"], r["log_likelihood"]) for r in got) == sorted(expected, key=lambda r: (r[0], r[1], r[2].expected))
+    assert likelihood.pseudo_likelihood(docs.where("doc_id < 0")).count() == 0
+
+
 def test_marks_do_not_remove_the_main_element():
     for page in ('<main class="site-main has-sidebar"><article>Text</article></main>', '<article class="post category-social-media">Text</article>',
                  '<main class="content share"><article class="post social"><p>Text</p><article class="comment">No</article></article></main>',
