@@ -122,11 +122,11 @@ def band_join(left: DataFrame, right: DataFrame, on=(), bands=(), how: str = "in
 
 def nearest_in_amount(left: DataFrame, right: DataFrame, left_id: str, right_id: str, days: int, amount: RatioBand,
                       day: tuple[str, str], on=()) -> DataFrame:
-    """For every row and every day gap of 0 to ``days``, its nearest partners in amount: one not above it, one not below.
+    """Ids of the nearest partners in amount of every row for every day gap of 0 to ``days``: one not above it, one not below.
 
     Both sides are searched, so the result holds each left row's and each right row's best pair
     under any order that, for a given day gap, prefers the nearer amount and then the smaller id.
-    Pairs satisfy the amount band and agree in the ``on`` columns; some occur more than once.
+    Pairs satisfy the amount band and agree in the ``on`` columns; each is returned once.
     Rows of one day gap and amount bucket are sorted together, and running windows find the
     latest row of the other side, so no pair is formed that is not returned.
     """
@@ -134,11 +134,11 @@ def nearest_in_amount(left: DataFrame, right: DataFrame, left_id: str, right_id:
     keys = [*on, "_day", "_gap", "_bucket"]
     in_left, in_right = _ratio_buckets(amount, bands=4)  # wide ones repeat fewer rows
     l = left.where(F.col(amount.left) > 0).select(
-        *on, F.struct(*left.columns).alias("_l"), F.col(left_day).alias("_from"), F.col(amount.left).alias("_amount"),
+        *on, F.struct(left_id, amount.left).alias("_l"), F.col(left_day).alias("_from"), F.col(amount.left).alias("_amount"),
         in_left.alias("_bucket"), F.explode(F.sequence(F.lit(-days), F.lit(days))).alias("_shift"))
     l = l.select(*on, "_l", "_amount", "_bucket", F.date_add("_from", F.col("_shift")).alias("_day"), F.abs("_shift").alias("_gap"))
     r = right.where(F.col(amount.right) > 0).select(
-        *on, F.struct(*[c for c in right.columns if c not in on]).alias("_r"), F.col(right_day).alias("_day"),
+        *on, F.struct(right_id, amount.right).alias("_r"), F.col(right_day).alias("_day"),
         F.col(amount.right).alias("_amount"), F.explode(in_right).alias("_bucket"))
     r = r.withColumn("_gap", F.explode(F.sequence(F.lit(0), F.lit(days))))
     rows = l.unionByName(r, allowMissingColumns=True)
@@ -150,7 +150,8 @@ def nearest_in_amount(left: DataFrame, right: DataFrame, left_id: str, right_id:
                                      for side in ("_l", "_r")]).alias(name) for name, w in (("_up", up), ("_down", down))])
     pairs = pairs.select(F.explode(F.array("_up", "_down")).alias("_pair")).select("_pair.*")
     pairs = pairs.where("_l IS NOT NULL AND _r IS NOT NULL").select("_l.*", "_r.*")
-    return pairs.where(F.abs(F.col(amount.right) - F.col(amount.left)) / F.col(amount.left) <= amount.tol)
+    near = F.abs(F.col(amount.right) - F.col(amount.left)) / F.col(amount.left) <= amount.tol
+    return pairs.where(near).select(left_id, right_id).distinct()
 
 
 def rank_within(df: DataFrame, partition, order, name: str) -> DataFrame:

@@ -11,19 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.session import new_work_path
+from ledgerlake.session import stored
 
 #: Parts that a value range is cut into in one pass.
 PARTS = 4096
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """Write a few rows per group and read them back, so that Spark knows their size when it joins them."""
-    path = new_work_path(df.sparkSession, "percentile_ranges")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _rows_in(rows: DataFrame, ranges: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(ranges, keys).where(F.col("__value").between(F.col("__lo"), F.col("__hi")))
 
@@ -48,15 +41,15 @@ def aggregate_with_percentile(rows: DataFrame, keys: list[str], value: str, shar
     a group are sorted together; larger groups are narrowed by counting until so few are left.
     """
     rows = rows.dropna(subset=[*keys, value]).withColumn("__value", F.col(value).cast("double"))
-    stats = _stored(rows.groupBy(*keys).agg(*others, F.min("__value").alias("__lo"), F.max("__value").alias("__hi"),
-                                            F.count(F.lit(1)).alias("__inside")))
+    stats = stored(rows.groupBy(*keys).agg(*others, F.min("__value").alias("__lo"), F.max("__value").alias("__hi"),
+                                           F.count(F.lit(1)).alias("__inside")), "group_statistics")
     place = (F.col("__inside") - 1) * F.lit(share)
     ranges = stats.select(*keys, "__lo", "__hi", "__inside", F.lit(0).cast("long").alias("__below"),
                           F.array_distinct(F.array(F.floor(place), F.ceil(place))).alias("__ranks"))
     rows, several = rows.select(*keys, "__value"), F.col("__lo") < F.col("__hi")
     large = several & (F.col("__inside") > most_rows)
     while not ranges.where(large).isEmpty():
-        ranges = _stored(ranges.where(~large).unionByName(_narrowed(rows, ranges.where(large), keys)))
+        ranges = stored(ranges.where(~large).unionByName(_narrowed(rows, ranges.where(large), keys)), "percentile_ranges")
 
     rank = F.col("__below") + F.row_number().over(Window.partitionBy(*keys, "__below").orderBy("__value")) - 1
     sorted_rows = _rows_in(rows, ranges.where(several), keys).withColumn("__rank", rank)

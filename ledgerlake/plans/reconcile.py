@@ -19,7 +19,7 @@ from ledgerlake.functions.columns import as_date, int_before_dot, lit_date, pct
 from ledgerlake.operators.matching import AbsBand, DayBand, RatioBand, band_join, mutual_best, nearest_in_amount, rank_within
 from ledgerlake.plans import staging as st
 from ledgerlake.plans.facts import DEFAULT_AS_OF, bank_fact, fact_payments, payments, sales_lines, shipments
-from ledgerlake.session import cut_lineage, new_work_path, ship_package
+from ledgerlake.session import cut_lineage, new_work_path, ship_package, stored
 from ledgerlake.sources.tables import Lake
 
 BANK_WINDOW_DAYS = 7
@@ -39,7 +39,7 @@ def names_inside(texts: DataFrame, names: DataFrame, text: str, name: str) -> Da
     An equality join on the texts' substrings, as long as the longest name at most, so the
     work grows with the number of distinct texts and not with texts times names.
     """
-    names = names.select(name).where(F.col(name) != "").distinct()
+    names = stored(names.select(name).where(F.col(name) != "").distinct(), "names")
     longest = names.agg(F.max(F.length(name))).scalar()
     starts = texts.select(text).where(F.col(text) != "").distinct().select(
         text, F.explode(F.sequence(F.lit(1), F.length(text))).alias("_start"))
@@ -57,23 +57,26 @@ def link_bank_payment(fact_bank: DataFrame, pay: DataFrame, days: int = BANK_WIN
     For a given day gap and name score the nearest amount scores best, so the candidates are each
     row's nearest partners among all rows, and among the rows whose names match.
     """
-    left = bank_inflows(fact_bank).select(
+    left = stored(bank_inflows(fact_bank).select(
         F.col("txn_id").alias("bank_txn_id"), F.col("txn_date").alias("bank_date"),
         F.col("amount_vnd").alias("bank_amount_vnd"),
-        F.lower(F.trim("counterparty_name")).alias("_cp"))
-    right = pay.where(F.col("is_successful") & F.col("payment_date").isNotNull()).select(
+        F.lower(F.trim("counterparty_name")).alias("_cp")), "bank_inflows")
+    right = stored(pay.where(F.col("is_successful") & F.col("payment_date").isNotNull()).select(
         "payment_id", "payment_date", F.col("amount_vnd").alias("payment_amount_vnd"),
-        F.lower(F.split_part(F.col("customer_email"), F.lit("@"), F.lit(1))).alias("_local"))
+        F.lower(F.split_part(F.col("customer_email"), F.lit("@"), F.lit(1))).alias("_local")), "successful_payments")
     # group keys: none for the search among all rows, a name and whether it is the whole text for those that match
     everyone = F.struct(F.lit(None).cast("string").alias("_name"), F.lit(None).cast("boolean").alias("_equal"))
-    named = names_inside(left, right, "_cp", "_local").groupBy("_cp").agg(F.collect_list(
-        F.struct(F.col("_local").alias("_name"), (F.col("_cp") == F.col("_local")).alias("_equal"))).alias("_names"))
-    banks = left.join(named, "_cp", "left").select(
-        *left.columns, F.explode(F.concat(F.array(everyone), F.coalesce("_names", F.array()))).alias("_group"))
-    own = [F.struct(F.col("_local").alias("_name"), F.lit(equal).alias("_equal")) for equal in (True, False)]
-    pays = right.withColumn("_group", F.explode(F.when(F.col("_local") != "", F.array(everyone, *own)).otherwise(F.array(everyone))))
-    cands = nearest_in_amount(banks, pays, "bank_txn_id", "payment_id", days, RatioBand("bank_amount_vnd", "payment_amount_vnd", tol),
-                              ("bank_date", "payment_date"), on=["_group"]).drop("_group")
+    same = (F.col("_cp") == F.col("_local")).alias("_equal")
+    found = stored(names_inside(left, right, "_cp", "_local").select("_cp", "_local", F.struct(F.col("_local").alias("_name"), same).alias("_group")), "names_found")
+
+    def grouped(rows: DataFrame, name: str) -> DataFrame:
+        """Each row once for the search among all rows and once for every group of its name that has rows on both sides."""
+        groups = found.groupBy(name).agg(F.collect_set("_group").alias("_groups"))
+        return rows.join(groups, name, "left").withColumn("_group", F.explode(F.concat(F.array(everyone), F.coalesce("_groups", F.array()))))
+
+    pairs = nearest_in_amount(grouped(left, "_cp"), grouped(right, "_local"), "bank_txn_id", "payment_id", days,
+                              RatioBand("bank_amount_vnd", "payment_amount_vnd", tol), ("bank_date", "payment_date"), on=["_group"])
+    cands = pairs.join(left, "bank_txn_id").join(right, "payment_id")
     diff = F.abs(F.col("bank_amount_vnd") - F.col("payment_amount_vnd"))
     ratio = diff / F.col("bank_amount_vnd")
     gap = F.abs(F.datediff("payment_date", "bank_date"))
@@ -86,7 +89,7 @@ def link_bank_payment(fact_bank: DataFrame, pay: DataFrame, days: int = BANK_WIN
     cands = cands.select("*", amount_score.alias("amount_score"), date_score.alias("date_score"),
                          F.coalesce(name_score, F.lit(0)).alias("name_score"))
     cands = cands.withColumn("total_score", F.col("amount_score") + F.col("date_score") + F.col("name_score"))
-    cands = cands.where(F.col("total_score") >= 30).dropDuplicates(["bank_txn_id", "payment_id"])
+    cands = cands.where(F.col("total_score") >= 30)
     best = mutual_best(
         cands, "bank_txn_id", "payment_id",
         [F.col("total_score").desc(), "_adiff", "_gap", "payment_id"],

@@ -78,6 +78,17 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{base}{sep}ledgerlake/{name}/{uuid.uuid4().hex}"
 
 
+def stored(df, name: str):
+    """Write a result to the shared work folder and read it back.
+
+    The work before this point is done once, and Spark knows the size of what it
+    reads, so a later join broadcasts it only if it is small.
+    """
+    path = new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df):
     """Materialise a DataFrame to the shared checkpoint folder (reliable, not local)."""
     checkpoint_dir(df.sparkSession)
