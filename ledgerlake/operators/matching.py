@@ -11,7 +11,9 @@ with the product of the two sides.
 
 Where only the best partner counts and nearer amounts are better,
 ``nearest_in_amount`` takes the place of all pairs in a band: it returns a
-bounded number of pairs per row, however dense the data.
+bounded number of pairs per row, however dense the data.  Where any amount
+in the band will do and the earliest partner counts, ``first_in_band`` does
+the same.
 
 ``mutual_best`` keeps pairs that rank first on both sides (two windows over
 the candidates, each partitioned by one side's id).
@@ -154,6 +156,61 @@ def nearest_in_amount(left: DataFrame, right: DataFrame, left_id: str, right_id:
     return pairs.where(near).select(left_id, right_id).distinct()
 
 
+def _ratio_limits(b: RatioBand, side: str) -> tuple[Column, Column]:
+    """Smallest and largest amount of the other side that satisfies the band of an amount of ``side``.
+
+    Products are rounded, so the band's own condition decides between the numbers next to them.
+    """
+    x = F.col(b.left if side == "left" else b.right)
+
+    def inside(y: Column) -> Column:
+        return F.abs(y - x) / (x if side == "left" else y) <= b.tol
+
+    def around(y: Column) -> Column:
+        return F.filter(F.transform(F.sequence(F.lit(-8), F.lit(8)), lambda step: y + step * (y * 2.0 ** -53)), inside)
+    low, high = (x * (1 - b.tol), x * (1 + b.tol)) if side == "left" else (x / (1 + b.tol), x / (1 - b.tol))
+    return F.array_min(around(low)), F.array_max(around(high))
+
+
+def first_in_band(left: DataFrame, right: DataFrame, left_id: str, right_id: str, days: DayBand, amount: RatioBand,
+                  side: str = "left", n: int = 1, on=()) -> DataFrame:
+    """Ids of the first ``n`` partners of every row of ``side``: fewest days apart, then smallest id.
+
+    Pairs satisfy both bands and agree in the ``on`` columns.  Amounts are cut into blocks a little
+    narrower than the band, so what a row reaches is the upper end of one block and the lower end of
+    the next: a running minimum over each block's sorted amounts answers every row, without pairs.
+    """
+    on = list(on)
+    rows, others, row_id, other_id, row_day, other_day, other_amount, sign = (
+        (left, right, left_id, right_id, days.left, days.right, amount.right, 1) if side == "left"
+        else (right, left, right_id, left_id, days.right, days.left, amount.left, -1))
+    width = (math.log(1 + amount.tol) - math.log(1 - amount.tol)) * (1 - _EPS)
+
+    def block(value) -> Column:
+        return F.floor(F.ln(value) / width)
+    low, high = _ratio_limits(amount, side)
+    asked = rows.dropna(subset=[*on, row_day]).where((F.col(amount.left if side == "left" else amount.right) > 0)).select(
+        *on, F.col(row_id).alias("_row"), F.col(row_day).alias("_from"), low.alias("_low"), high.alias("_high"))
+    asked = asked.select("*", F.explode(F.sequence(block("_low"), block("_high"))).alias("_block"))
+    asked = asked.select("*", F.explode(F.sequence(F.lit(days.lo), F.lit(days.hi))).alias("_gap"))
+    upper = F.col("_block") == block("_low")
+    asked = asked.select(*on, "_row", "_gap", "_block", F.date_add("_from", sign * F.col("_gap")).alias("_day"),
+                         F.when(upper, -1).otherwise(1).alias("_way"), F.when(upper, -F.col("_low")).otherwise(F.col("_high")).alias("_at"))
+    offered = others.dropna(subset=[*on, other_day]).where(F.col(other_amount) > 0).select(
+        *on, F.struct(F.col(other_id).alias("id")).alias("_other"), F.col(other_day).alias("_day"), block(other_amount).alias("_block"),
+        F.col(other_amount).alias("_at"), F.explode(F.array(F.lit(-1), F.lit(1))).alias("_way"))
+    offered = offered.withColumn("_at", F.col("_way") * F.col("_at"))
+    seen = offered.unionByName(asked, allowMissingColumns=True)
+    before = Window.partitionBy(*on, "_day", "_block", "_way").orderBy("_at", F.col("_gap").isNotNull()).rowsBetween(Window.unboundedPreceding, -1)
+    for k in range(n):
+        # the greater of a row and the least before it goes on to the search for the next least
+        seen = seen.withColumn(f"_least{k}", F.min("_other").over(before))
+        seen = seen.withColumn("_other", F.when(F.col("_other").isNotNull() & F.col(f"_least{k}").isNotNull(), F.greatest("_other", f"_least{k}")))
+    pairs = seen.where("_gap IS NOT NULL").select("_row", "_gap", F.explode(F.array(*[f"_least{k}" for k in range(n)])).alias("_other"))
+    pairs = rank_within(pairs.where("_other IS NOT NULL"), "_row", ["_gap", "_other"], "_rank").where(F.col("_rank") <= n)
+    return pairs.select(F.col("_row").alias(row_id), F.col("_other.id").alias(other_id)).select(left_id, right_id)
+
+
 def rank_within(df: DataFrame, partition, order, name: str) -> DataFrame:
     w = Window.partitionBy(*([partition] if isinstance(partition, str) else partition)).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w))

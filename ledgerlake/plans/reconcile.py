@@ -1,8 +1,8 @@
 """One-to-one reconciliation between bank lines, payments, orders and shipments.
 
 Candidates come from bucketed band joins (``operators.matching.band_join``)
-or, between bank lines and payments, from a search for the nearest amounts
-(``nearest_in_amount``), whose pairs grow with the rows; selection is the
+or, where these would be too many pairs, from a search for each row's best
+partners (``nearest_in_amount``, ``first_in_band``); selection is the
 mutual-best rule on two windows partitioned by each side's id, with the
 other side's id as a final tiebreak so results are deterministic.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import as_date, int_before_dot, lit_date, pct
-from ledgerlake.operators.matching import AbsBand, DayBand, RatioBand, band_join, mutual_best, nearest_in_amount, rank_within
+from ledgerlake.operators.matching import AbsBand, DayBand, RatioBand, band_join, first_in_band, mutual_best, nearest_in_amount, rank_within
 from ledgerlake.plans import staging as st
 from ledgerlake.plans.facts import DEFAULT_AS_OF, bank_fact, fact_payments, payments, sales_lines, shipments
 from ledgerlake.session import cut_lineage, new_work_path, ship_package, stored
@@ -24,6 +24,7 @@ from ledgerlake.sources.tables import Lake
 
 BANK_WINDOW_DAYS = 7
 BANK_AMOUNT_TOL = 0.10
+PAIRED_SHIPMENTS = 200  # customers with more are searched without forming pairs
 AUTO_MATCH_DAY = dt.date(2024, 5, 31)
 
 
@@ -249,21 +250,41 @@ def link_order_payment(lines: DataFrame, pay: DataFrame, days: int = 30) -> Data
 # ---------------------------------------------------------------- order <-> shipment
 
 def link_order_shipment(pay: DataFrame, ship: DataFrame, days: int = 7, tol: float = 0.20) -> DataFrame:
-    orders = pay.where((F.col("amount_vnd") > 0) & F.col("order_date").isNotNull()).select(
+    """Best shipment of every order, and a second one of the same customer.
+
+    Only an order's first two and a shipment's first partner can be kept, so these are searched for
+    and pairs are formed only within customers of few shipments.
+    """
+    orders = stored(pay.where((F.col("amount_vnd") > 0) & F.col("order_date").isNotNull()).select(
         F.col("payment_id").alias("order_id"), F.col("customer_no").alias("o_customer"), "order_date",
-        F.col("amount_vnd").alias("order_amount"))
+        F.col("amount_vnd").alias("order_amount")), "order_amounts")
     amounts = pay.select(F.col("payment_id").alias("shipment_id"), F.col("amount_vnd").alias("ship_amount"))
-    s = ship.where(F.col("delivery_status") != "cancelled").join(amounts, "shipment_id", "inner").select(
-        "shipment_id", F.col("customer_no").alias("s_customer"), "ship_date", "delivery_status", "ship_amount")
-    bands = [DayBand("order_date", "ship_date", 0, days), RatioBand("order_amount", "ship_amount", tol)]
-    # Pairs of one customer outrank all others.  Of the rest, a pair counts only where neither side has
-    # one of these, but then each side is ranked among all its partners.
-    same = cut_lineage(band_join(orders.withColumn("_c", F.col("o_customer")), s.withColumn("_c", F.col("s_customer")),
-                                 on=["_c"], bands=bands).drop("_c"))
-    free_orders = orders.join(same.select("order_id"), "order_id", "left_anti")
-    free_shipments = s.join(same.select("shipment_id"), "shipment_id", "left_anti")
-    cands = same.unionByName(band_join(free_orders, s, bands=bands)).unionByName(
-        band_join(orders.join(free_orders.select("order_id"), "order_id", "left_anti"), free_shipments, bands=bands))
+    s = stored(ship.where(F.col("delivery_status") != "cancelled").join(amounts, "shipment_id", "inner").select(
+        "shipment_id", F.col("customer_no").alias("s_customer"), "ship_date", "delivery_status", "ship_amount"), "shipment_amounts")
+    window, near = DayBand("order_date", "ship_date", 0, days), RatioBand("order_amount", "ship_amount", tol)
+    ids = ["order_id", "shipment_id"]
+
+    # pairs of one customer outrank all others
+    o, p = orders.withColumn("_c", F.col("o_customer")), s.withColumn("_c", F.col("s_customer"))
+    busy = stored(p.groupBy("_c").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > PAIRED_SHIPMENTS).select("_c"), "busy_customers")
+    same = band_join(o.join(busy, "_c", "left_anti"), p.join(busy, "_c", "left_anti"), on=["_c"], bands=[window, near]).select(ids)
+    o, p = o.join(busy, "_c", "left_semi"), p.join(busy, "_c", "left_semi")
+    own = band_join(o.withColumn("_id", F.col("order_id")), p.withColumn("_id", F.col("shipment_id")), on=["_c", "_id"], bands=[window, near])
+    same = stored(same.unionByName(own.select(ids)).unionByName(first_in_band(o, p, *ids, window, near, n=2, on=["_c"]))
+                  .unionByName(first_in_band(o, p, *ids, window, near, side="right", on=["_c"])).distinct(), "customer_pairs")
+
+    # of the others, a pair counts only where neither side has one of these and each is the other's best
+    # among all rows: nearly equal amounts on the same day, then the earliest
+    def first_of_all(left: DataFrame, right: DataFrame, side: str) -> DataFrame:
+        equal = first_in_band(left, right, *ids, DayBand("order_date", "ship_date", 0, 0), RatioBand("order_amount", "ship_amount", min(tol, 0.05)), side)
+        return equal.unionByName(first_in_band(left, right, *ids, window, near, side))
+
+    def having(rows: DataFrame, pairs: DataFrame, name: str, how: str) -> DataFrame:
+        return rows.join(pairs.select(F.col(name).alias("_id")), F.col(name).eqNullSafe(F.col("_id")), how)
+    found = stored(first_of_all(having(orders, same, "order_id", "left_anti"), s, "left"), "first_shipments")
+    back = first_of_all(orders, having(having(s, found, "shipment_id", "left_semi"), same, "shipment_id", "left_anti"), "right")
+    pairs = same.unionByName(found).unionByName(back).distinct().withColumnRenamed("order_id", "_id")
+    cands = pairs.join(orders, F.col("_id").eqNullSafe(F.col("order_id"))).drop("_id").join(s, "shipment_id")
     same_cust = F.coalesce(F.col("o_customer") == F.col("s_customer"), F.lit(False))
     same_day = F.col("ship_date") == F.col("order_date")
     within5 = F.abs(F.col("ship_amount") - F.col("order_amount")) / F.col("order_amount") <= 0.05

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.columns import decode_yyyymmdd, parse_text_date, surrogate_key
 from ledgerlake.operators.dedup import asc_wins, latest_version, present
 from ledgerlake.operators.lookups import normalise_code_maps, with_latest_rate, with_rate_asof
-from ledgerlake.operators.matching import AbsBand, DayBand, RatioBand, band_join, mutual_best, nearest_in_amount
+from ledgerlake.operators.matching import AbsBand, DayBand, RatioBand, band_join, first_in_band, mutual_best, nearest_in_amount
 
 D = dt.date
 
@@ -124,6 +124,24 @@ def test_nearest_amounts_hold_the_best_pair_of_every_row(spark):
                 assert not mine or min(mine, key=order) in got
 
 
+def test_first_partners_in_band_equal_nested_loop(spark):
+    rnd = random.Random(5)
+    days = [D(2024, 1, 1) + dt.timedelta(days=i) for i in range(10)]
+    # round amounts, so that many pairs lie exactly on the border of the band
+    left = [(i, rnd.choice(days), float(rnd.randint(5, 40) * 10)) for i in range(250)]
+    right = [(i, rnd.choice(days), float(rnd.randint(5, 40) * 12)) for i in range(250)]
+    l_df, r_df = spark.createDataFrame(left, "lid long, ld date, la double"), spark.createDataFrame(right, "rid long, rd date, ra double")
+    pairs = _brute(left, right, 0, 3, 0.20)
+    l, r = {row[0]: row for row in left}, {row[0]: row for row in right}
+    for side, mine, other in (("left", 0, 1), ("right", 1, 0)):
+        expected = set()
+        for row in {p[mine] for p in pairs}:
+            partners = sorted((p for p in pairs if p[mine] == row), key=lambda p: ((r[p[1]][1] - l[p[0]][1]).days, p[other]))
+            expected.update(partners[:2])
+        got = [tuple(p) for p in first_in_band(l_df, r_df, "lid", "rid", DayBand("ld", "rd", 0, 3), RatioBand("la", "ra", 0.20), side, n=2).collect()]
+        assert len(got) == len(expected) and set(got) == expected
+
+
 def test_one_sided_band_and_absolute_band(spark):
     l_df = spark.createDataFrame([(1, D(2024, 1, 10), 1000.0)], "lid long, ld date, la double")
     r_df = spark.createDataFrame([(1, D(2024, 1, 10), 1999.0), (2, D(2024, 1, 9), 1000.0), (3, D(2024, 1, 17), 1000.0),
