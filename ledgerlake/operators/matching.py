@@ -156,6 +156,34 @@ def nearest_in_amount(left: DataFrame, right: DataFrame, left_id: str, right_id:
     return pairs.where(near).select(left_id, right_id).distinct()
 
 
+def nearest_on_other_days(left: DataFrame, right: DataFrame, left_id: str, right_id: str, days: int, amount: RatioBand,
+                          day: tuple[str, str], side: str = "left") -> DataFrame:
+    """Ids of the nearest partners in amount of every row of ``side`` for every day 1 to ``days`` away: one not above it, one not below.
+
+    As ``nearest_in_amount``, but the other side is only searched and so not repeated: cheap where
+    few rows ask.
+    """
+    (rows, row_id, row_amount, row_day), (others, other_id, other_amount, other_day) = (
+        (left, left_id, amount.left, day[0]), (right, right_id, amount.right, day[1]))[::1 if side == "left" else -1]
+    width = 4 * (math.log(1 + amount.tol) - math.log(1 - amount.tol))
+    reach = _EPS - math.log(1 - amount.tol)
+    near = F.sequence(*[F.floor((F.ln(row_amount) + r) / width) for r in (-reach, reach)])
+    asked = rows.where(F.col(row_amount) > 0).select(F.struct(row_id, row_amount).alias("_row"), F.col(row_day).alias("_from"),
+                                                     F.col(row_amount).alias("_amount"), F.explode(near).alias("_bucket"))
+    shifts = F.array(*[F.lit(s) for s in range(-days, days + 1) if s])
+    asked = asked.select("*", F.explode(shifts).alias("_shift")).select("_row", "_amount", "_bucket", F.date_add("_from", F.col("_shift")).alias("_day"))
+    offered = others.where(F.col(other_amount) > 0).select(
+        F.struct(other_id, other_amount).alias("_other"), F.col(other_amount).alias("_amount"),
+        F.floor(F.ln(other_amount) / width).alias("_bucket"), F.col(other_day).alias("_day"))
+    last = [F.col("_row").isNotNull(), F.col(f"_other.{other_id}").desc()]
+    found = [F.last("_other", ignorenulls=True).over(Window.partitionBy("_day", "_bucket").orderBy(order, *last).rowsBetween(Window.unboundedPreceding, 0))
+             for order in (F.col("_amount").asc(), F.col("_amount").desc())]
+    pairs = offered.unionByName(asked, allowMissingColumns=True).select("_row", found[0].alias("_below"), found[1].alias("_above"))
+    pairs = pairs.where("_row IS NOT NULL").select("_row", F.explode(F.array_distinct(F.array("_below", "_above"))).alias("_other"))
+    pairs = pairs.where("_other IS NOT NULL").select("_row.*", "_other.*")
+    return pairs.where(F.abs(F.col(amount.right) - F.col(amount.left)) / F.col(amount.left) <= amount.tol).select(left_id, right_id)
+
+
 def _ratio_limits(b: RatioBand, side: str) -> tuple[Column, Column]:
     """Smallest and largest amount of the other side that satisfies the band of an amount of ``side``.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import as_date, int_before_dot, lit_date, pct
-from ledgerlake.operators.matching import AbsBand, DayBand, RatioBand, band_join, first_in_band, mutual_best, nearest_in_amount, rank_within
+from ledgerlake.operators.matching import AbsBand, DayBand, RatioBand, band_join, first_in_band, mutual_best, nearest_in_amount, nearest_on_other_days, rank_within
 from ledgerlake.plans import staging as st
 from ledgerlake.plans.facts import DEFAULT_AS_OF, bank_fact, fact_payments, payments, sales_lines, shipments
 from ledgerlake.session import cut_lineage, new_work_path, ship_package, stored
@@ -24,7 +24,8 @@ from ledgerlake.sources.tables import Lake
 
 BANK_WINDOW_DAYS = 7
 BANK_AMOUNT_TOL = 0.10
-PAIRED_SHIPMENTS = 200  # customers with more are searched without forming pairs
+PAIRED_ROWS = 200  # customers with more shipments and names with more payments are searched without forming pairs
+NAME_HEAD = 5
 AUTO_MATCH_DAY = dt.date(2024, 5, 31)
 
 
@@ -37,17 +38,26 @@ def bank_inflows(fact_bank: DataFrame) -> DataFrame:
 def names_inside(texts: DataFrame, names: DataFrame, text: str, name: str) -> DataFrame:
     """Pairs of a text and a name that occurs in it.
 
-    An equality join on the texts' substrings, as long as the longest name at most, so the
-    work grows with the number of distinct texts and not with texts times names.
+    Equality joins on the texts' substrings, so the work grows with the number of distinct texts
+    and not with texts times names.  The names' first letters, of which there are few, are looked up
+    first; only where they occur are longer substrings compared.
     """
     names = stored(names.select(name).where(F.col(name) != "").distinct(), "names")
+    heads = stored(names.select(F.substring(name, 1, NAME_HEAD).alias("_head")).distinct(), "name_heads")
     longest = names.agg(F.max(F.length(name))).scalar()
+
+    def parts(rows: DataFrame, least: int, most, part: str) -> DataFrame:
+        """Substrings from ``_start`` of ``least`` to ``most`` characters."""
+        size = F.least(most, F.length(text) - F.col("_start") + 1)
+        sizes = F.when(size >= least, F.sequence(F.lit(least), size))
+        return rows.select(text, "_start", F.explode(sizes).alias("_size")).select(
+            text, "_start", F.substring(F.col(text), F.col("_start"), F.col("_size")).alias(part))
     starts = texts.select(text).where(F.col(text) != "").distinct().select(
         text, F.explode(F.sequence(F.lit(1), F.length(text))).alias("_start"))
-    sizes = F.sequence(F.lit(1), F.least(longest, F.length(text) - F.col("_start") + 1))
-    parts = starts.select(text, "_start", F.explode(sizes).alias("_size")).select(
-        text, F.substring(F.col(text), F.col("_start"), F.col("_size")).alias(name))
-    return parts.join(names, name).distinct()
+    begun = stored(parts(starts, 1, F.lit(NAME_HEAD), "_head").join(heads, "_head"), "names_begun")
+    short = begun.where(F.length("_head") < NAME_HEAD).select(text, F.col("_head").alias(name))
+    long = parts(begun.where(F.length("_head") == NAME_HEAD), NAME_HEAD, longest, name).select(text, name)
+    return short.unionByName(long).join(names, name).distinct()
 
 
 def link_bank_payment(fact_bank: DataFrame, pay: DataFrame, days: int = BANK_WINDOW_DAYS,
@@ -56,7 +66,8 @@ def link_bank_payment(fact_bank: DataFrame, pay: DataFrame, days: int = BANK_WIN
     all other inflows are returned once as UNMATCHED.
 
     For a given day gap and name score the nearest amount scores best, so the candidates are each
-    row's nearest partners among all rows, and among the rows whose names match.
+    row's nearest partners among all rows, and among the rows whose names match.  Other days are
+    searched only for rows whose best pair so far scores less than another day can give.
     """
     left = stored(bank_inflows(fact_bank).select(
         F.col("txn_id").alias("bank_txn_id"), F.col("txn_date").alias("bank_date"),
@@ -65,32 +76,37 @@ def link_bank_payment(fact_bank: DataFrame, pay: DataFrame, days: int = BANK_WIN
     right = stored(pay.where(F.col("is_successful") & F.col("payment_date").isNotNull()).select(
         "payment_id", "payment_date", F.col("amount_vnd").alias("payment_amount_vnd"),
         F.lower(F.split_part(F.col("customer_email"), F.lit("@"), F.lit(1))).alias("_local")), "successful_payments")
-    # group keys: none for the search among all rows, a name and whether it is the whole text for those that match
-    everyone = F.struct(F.lit(None).cast("string").alias("_name"), F.lit(None).cast("boolean").alias("_equal"))
-    same = (F.col("_cp") == F.col("_local")).alias("_equal")
-    found = stored(names_inside(left, right, "_cp", "_local").select("_cp", "_local", F.struct(F.col("_local").alias("_name"), same).alias("_group")), "names_found")
-
-    def grouped(rows: DataFrame, name: str) -> DataFrame:
-        """Each row once for the search among all rows and once for every group of its name that has rows on both sides."""
-        groups = found.groupBy(name).agg(F.collect_set("_group").alias("_groups"))
-        return rows.join(groups, name, "left").withColumn("_group", F.explode(F.concat(F.array(everyone), F.coalesce("_groups", F.array()))))
-
-    pairs = nearest_in_amount(grouped(left, "_cp"), grouped(right, "_local"), "bank_txn_id", "payment_id", days,
-                              RatioBand("bank_amount_vnd", "payment_amount_vnd", tol), ("bank_date", "payment_date"), on=["_group"])
-    cands = pairs.join(left, "bank_txn_id").join(right, "payment_id")
-    diff = F.abs(F.col("bank_amount_vnd") - F.col("payment_amount_vnd"))
-    ratio = diff / F.col("bank_amount_vnd")
-    gap = F.abs(F.datediff("payment_date", "bank_date"))
-    cands = cands.withColumn("_adiff", diff).withColumn("_gap", gap)
-    amount_score = F.when(diff <= 100_000, 40).when(ratio <= 0.01, 30).when(ratio <= 0.05, 10).otherwise(0)
-    date_score = F.when(gap == 0, 40).when(gap == 1, 30).when(gap <= 3, 20).when(gap <= 7, 10).otherwise(0)
-    has_local = F.col("_local").isNotNull() & (F.col("_local") != "")
-    name_score = (F.when(has_local & (F.col("_cp") == F.col("_local")), 20)
-                  .when(has_local & (F.instr(F.col("_cp"), F.col("_local")) > 0), 10).otherwise(0))
-    cands = cands.select("*", amount_score.alias("amount_score"), date_score.alias("date_score"),
-                         F.coalesce(name_score, F.lit(0)).alias("name_score"))
-    cands = cands.withColumn("total_score", F.col("amount_score") + F.col("date_score") + F.col("name_score"))
-    cands = cands.where(F.col("total_score") >= 30)
+    ids, band, dates = ["bank_txn_id", "payment_id"], RatioBand("bank_amount_vnd", "payment_amount_vnd", tol), ("bank_date", "payment_date")
+    found = stored(names_inside(left, right, "_cp", "_local"), "names_found")
+    # names of few payments are joined in pairs, the others searched in groups of a name and whether it is the whole text
+    busy = stored(right.groupBy("_local").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > PAIRED_ROWS).select("_local"), "busy_names")
+    near = (F.abs(F.datediff("payment_date", "bank_date")) <= days) & (F.abs(F.col("payment_amount_vnd") - F.col("bank_amount_vnd")) / F.col("bank_amount_vnd") <= tol)
+    named = left.join(found.join(busy, "_local", "left_anti"), "_cp").join(right, "_local").where(near).select(ids)
+    often = found.join(busy, "_local", "left_semi").withColumn("_equal", F.col("_cp") == F.col("_local"))
+    often_named = nearest_in_amount(left.join(often, "_cp"), right.join(often.select("_local", "_equal").distinct(), "_local"), *ids, days, band, dates,
+                                    on=["_local", "_equal"])
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        cands = pairs.join(left, "bank_txn_id").join(right, "payment_id")
+        diff = F.abs(F.col("bank_amount_vnd") - F.col("payment_amount_vnd"))
+        ratio = diff / F.col("bank_amount_vnd")
+        gap = F.abs(F.datediff("payment_date", "bank_date"))
+        cands = cands.withColumn("_adiff", diff).withColumn("_gap", gap)
+        amount_score = F.when(diff <= 100_000, 40).when(ratio <= 0.01, 30).when(ratio <= 0.05, 10).otherwise(0)
+        date_score = F.when(gap == 0, 40).when(gap == 1, 30).when(gap <= 3, 20).when(gap <= 7, 10).otherwise(0)
+        has_local = F.col("_local").isNotNull() & (F.col("_local") != "")
+        name_score = (F.when(has_local & (F.col("_cp") == F.col("_local")), 20)
+                      .when(has_local & (F.instr(F.col("_cp"), F.col("_local")) > 0), 10).otherwise(0))
+        cands = cands.select("*", amount_score.alias("amount_score"), date_score.alias("date_score"),
+                             F.coalesce(name_score, F.lit(0)).alias("name_score"))
+        cands = cands.withColumn("total_score", F.col("amount_score") + F.col("date_score") + F.col("name_score"))
+        return cands.where(F.col("total_score") >= 30)
+    first = stored(scored(named.unionByName(often_named).unionByName(nearest_in_amount(left, right, *ids, 0, band, dates)).distinct()), "scored_pairs")
+    # without a matching name, a pair of another day scores 40 + 30 at most
+    settled = first.where(F.col("total_score") > 70)
+    later = [nearest_on_other_days(left.join(settled, "bank_txn_id", "left_anti"), right, *ids, days, band, dates),
+             nearest_on_other_days(left, right.join(settled, "payment_id", "left_anti"), *ids, days, band, dates, side="right")]
+    cands = first.unionByName(scored(later[0].unionByName(later[1]).distinct().join(first, ids, "left_anti")))
     best = mutual_best(
         cands, "bank_txn_id", "payment_id",
         [F.col("total_score").desc(), "_adiff", "_gap", "payment_id"],
@@ -266,7 +282,7 @@ def link_order_shipment(pay: DataFrame, ship: DataFrame, days: int = 7, tol: flo
 
     # pairs of one customer outrank all others
     o, p = orders.withColumn("_c", F.col("o_customer")), s.withColumn("_c", F.col("s_customer"))
-    busy = stored(p.groupBy("_c").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > PAIRED_SHIPMENTS).select("_c"), "busy_customers")
+    busy = stored(p.groupBy("_c").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > PAIRED_ROWS).select("_c"), "busy_customers")
     same = band_join(o.join(busy, "_c", "left_anti"), p.join(busy, "_c", "left_anti"), on=["_c"], bands=[window, near]).select(ids)
     o, p = o.join(busy, "_c", "left_semi"), p.join(busy, "_c", "left_semi")
     own = band_join(o.withColumn("_id", F.col("order_id")), p.withColumn("_id", F.col("shipment_id")), on=["_c", "_id"], bands=[window, near])

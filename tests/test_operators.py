@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.columns import decode_yyyymmdd, parse_text_date, surrogate_key
 from ledgerlake.operators.dedup import asc_wins, latest_version, present
 from ledgerlake.operators.lookups import normalise_code_maps, with_latest_rate, with_rate_asof
-from ledgerlake.operators.matching import AbsBand, DayBand, RatioBand, band_join, first_in_band, mutual_best, nearest_in_amount
+from ledgerlake.operators.matching import AbsBand, DayBand, RatioBand, band_join, first_in_band, mutual_best, nearest_in_amount, nearest_on_other_days
+from ledgerlake.plans.reconcile import names_inside
 
 D = dt.date
 
@@ -124,6 +125,30 @@ def test_nearest_amounts_hold_the_best_pair_of_every_row(spark):
                 assert not mine or min(mine, key=order) in got
 
 
+def test_nearest_amounts_on_other_days(spark):
+    rnd = random.Random(4)
+    days = [D(2024, 1, 1) + dt.timedelta(days=i) for i in range(9)]
+    left = [(i, rnd.choice(days), float(rnd.randint(95, 125))) for i in range(150)]
+    right = [(i, rnd.choice(days), float(rnd.randint(95, 125))) for i in range(150)]
+    l_df, r_df = spark.createDataFrame(left, "lid long, ld date, la double"), spark.createDataFrame(right, "rid long, rd date, ra double")
+    every = {p for p in _brute(left, right, -2, 2, 0.05) if left[p[0]][1] != right[p[1]][1]}
+    for side, mine in (("left", 0), ("right", 1)):
+        got = {tuple(p) for p in nearest_on_other_days(l_df, r_df, "lid", "rid", 2, RatioBand("la", "ra", 0.05), ("ld", "rd"), side).collect()}
+        assert got < every
+        for row in {p[mine] for p in every}:
+            for shift in (-2, -1, 1, 2):
+                partners = [p for p in every if p[mine] == row and (right[p[1]][1] - left[p[0]][1]).days == shift]
+                assert not partners or min(partners, key=lambda p: (abs(right[p[1]][2] - left[p[0]][2]), p[1 - mine])) in got
+
+
+def test_names_are_found_inside_texts(spark):
+    texts = ["customer hieu2693", "hieu26", "lo", "x", "thanh toan lo1", "", None, "hieu2693hieu26"]
+    names = ["hieu2693", "hieu26", "hieu2", "lo", "lo1", "customer hieu2693", "n", "", None]
+    got = names_inside(spark.createDataFrame([(t,) for t in texts], "t string"), spark.createDataFrame([(n,) for n in names], "n string"), "t", "n")
+    pairs = [(r["t"], r["n"]) for r in got.collect()]
+    assert sorted(pairs) == sorted((t, n) for t in texts for n in names if t and n and n in t)
+
+
 def test_first_partners_in_band_equal_nested_loop(spark):
     rnd = random.Random(5)
     days = [D(2024, 1, 1) + dt.timedelta(days=i) for i in range(10)]
