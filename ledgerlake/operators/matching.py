@@ -122,25 +122,34 @@ def band_join(left: DataFrame, right: DataFrame, on=(), bands=(), how: str = "in
     return joined.drop(*lkeys, *rkeys)
 
 
+def _carried(left: DataFrame, right: DataFrame, left_id: str, right_id: str, amount: RatioBand, keep: list) -> tuple[list, list]:
+    """Columns that the rows of either side bring into a search: id, amount and those to keep, each from one side."""
+    of_left = [c for c in keep if c in left.columns]
+    return (list(dict.fromkeys([left_id, amount.left, *of_left])),
+            list(dict.fromkeys([right_id, amount.right, *(c for c in keep if c not in of_left)])))
+
+
 def nearest_in_amount(left: DataFrame, right: DataFrame, left_id: str, right_id: str, days: int, amount: RatioBand,
-                      day: tuple[str, str], on=()) -> DataFrame:
+                      day: tuple[str, str], on=(), keep=()) -> DataFrame:
     """Ids of the nearest partners in amount of every row for every day gap of 0 to ``days``: one not above it, one not below.
 
     Both sides are searched, so the result holds each left row's and each right row's best pair
     under any order that, for a given day gap, prefers the nearer amount and then the smaller id.
-    Pairs satisfy the amount band and agree in the ``on`` columns; each is returned once.
+    Pairs satisfy the amount band and agree in the ``on`` columns; each is returned once, or with the
+    columns ``keep`` of either side, which spare a join by id, as often as it is found.
     Rows of one day gap and amount bucket are sorted together, and running windows find the
     latest row of the other side, so no pair is formed that is not returned.
     """
-    on, (left_day, right_day) = list(on), day
+    on, keep, (left_day, right_day) = list(on), list(keep), day
     keys = [*on, "_day", "_gap", "_bucket"]
+    of_left, of_right = _carried(left, right, left_id, right_id, amount, keep)
     in_left, in_right = _ratio_buckets(amount, bands=4)  # wide ones repeat fewer rows
     l = left.where(F.col(amount.left) > 0).select(
-        *on, F.struct(left_id, amount.left).alias("_l"), F.col(left_day).alias("_from"), F.col(amount.left).alias("_amount"),
+        *on, F.struct(*of_left).alias("_l"), F.col(left_day).alias("_from"), F.col(amount.left).alias("_amount"),
         in_left.alias("_bucket"), F.explode(F.sequence(F.lit(-days), F.lit(days))).alias("_shift"))
     l = l.select(*on, "_l", "_amount", "_bucket", F.date_add("_from", F.col("_shift")).alias("_day"), F.abs("_shift").alias("_gap"))
     r = right.where(F.col(amount.right) > 0).select(
-        *on, F.struct(right_id, amount.right).alias("_r"), F.col(right_day).alias("_day"),
+        *on, F.struct(*of_right).alias("_r"), F.col(right_day).alias("_day"),
         F.col(amount.right).alias("_amount"), F.explode(in_right).alias("_bucket"))
     r = r.withColumn("_gap", F.explode(F.sequence(F.lit(0), F.lit(days))))
     rows = l.unionByName(r, allowMissingColumns=True)
@@ -153,27 +162,32 @@ def nearest_in_amount(left: DataFrame, right: DataFrame, left_id: str, right_id:
     pairs = pairs.select(F.explode(F.array("_up", "_down")).alias("_pair")).select("_pair.*")
     pairs = pairs.where("_l IS NOT NULL AND _r IS NOT NULL").select("_l.*", "_r.*")
     near = F.abs(F.col(amount.right) - F.col(amount.left)) / F.col(amount.left) <= amount.tol
-    return pairs.where(near).select(left_id, right_id).distinct()
+    pairs = pairs.where(near).select(left_id, right_id, *keep)
+    return pairs if keep else pairs.distinct()
 
 
-def nearest_on_other_days(left: DataFrame, right: DataFrame, left_id: str, right_id: str, days: int, amount: RatioBand,
-                          day: tuple[str, str], side: str = "left") -> DataFrame:
+def nearest_on_other_days(left: DataFrame, right: DataFrame, left_id: str, right_id: str, days: int | str, amount: RatioBand,
+                          day: tuple[str, str], side: str = "left", keep=()) -> DataFrame:
     """Ids of the nearest partners in amount of every row of ``side`` for every day 1 to ``days`` away: one not above it, one not below.
 
     As ``nearest_in_amount``, but the other side is only searched and so not repeated: cheap where
-    few rows ask.
+    few rows ask.  ``days`` may name a column of ``side`` with each row's own number of days.
     """
+    keep = list(keep)
+    of_left, of_right = _carried(left, right, left_id, right_id, amount, keep)
+    of_rows, of_others = (of_left, of_right)[::1 if side == "left" else -1]
     (rows, row_id, row_amount, row_day), (others, other_id, other_amount, other_day) = (
         (left, left_id, amount.left, day[0]), (right, right_id, amount.right, day[1]))[::1 if side == "left" else -1]
     width = 4 * (math.log(1 + amount.tol) - math.log(1 - amount.tol))
     reach = _EPS - math.log(1 - amount.tol)
     near = F.sequence(*[F.floor((F.ln(row_amount) + r) / width) for r in (-reach, reach)])
-    asked = rows.where(F.col(row_amount) > 0).select(F.struct(row_id, row_amount).alias("_row"), F.col(row_day).alias("_from"),
-                                                     F.col(row_amount).alias("_amount"), F.explode(near).alias("_bucket"))
-    shifts = F.array(*[F.lit(s) for s in range(-days, days + 1) if s])
+    asked = rows.where(F.col(row_amount) > 0).select(F.struct(*of_rows).alias("_row"), F.col(row_day).alias("_from"),
+                                                     F.col(row_amount).alias("_amount"), F.explode(near).alias("_bucket"),
+                                                     (F.col(days) if isinstance(days, str) else F.lit(days)).alias("_days"))
+    shifts = F.array_remove(F.sequence(-F.col("_days"), F.col("_days")), 0)
     asked = asked.select("*", F.explode(shifts).alias("_shift")).select("_row", "_amount", "_bucket", F.date_add("_from", F.col("_shift")).alias("_day"))
     offered = others.where(F.col(other_amount) > 0).select(
-        F.struct(other_id, other_amount).alias("_other"), F.col(other_amount).alias("_amount"),
+        F.struct(*of_others).alias("_other"), F.col(other_amount).alias("_amount"),
         F.floor(F.ln(other_amount) / width).alias("_bucket"), F.col(other_day).alias("_day"))
     last = [F.col("_row").isNotNull(), F.col(f"_other.{other_id}").desc()]
     found = [F.last("_other", ignorenulls=True).over(Window.partitionBy("_day", "_bucket").orderBy(order, *last).rowsBetween(Window.unboundedPreceding, 0))
@@ -181,7 +195,7 @@ def nearest_on_other_days(left: DataFrame, right: DataFrame, left_id: str, right
     pairs = offered.unionByName(asked, allowMissingColumns=True).select("_row", found[0].alias("_below"), found[1].alias("_above"))
     pairs = pairs.where("_row IS NOT NULL").select("_row", F.explode(F.array_distinct(F.array("_below", "_above"))).alias("_other"))
     pairs = pairs.where("_other IS NOT NULL").select("_row.*", "_other.*")
-    return pairs.where(F.abs(F.col(amount.right) - F.col(amount.left)) / F.col(amount.left) <= amount.tol).select(left_id, right_id)
+    return pairs.where(F.abs(F.col(amount.right) - F.col(amount.left)) / F.col(amount.left) <= amount.tol).select(left_id, right_id, *keep)
 
 
 def _ratio_limits(b: RatioBand, side: str) -> tuple[Column, Column]:

@@ -67,54 +67,63 @@ def link_bank_payment(fact_bank: DataFrame, pay: DataFrame, days: int = BANK_WIN
 
     For a given day gap and name score the nearest amount scores best, so the candidates are each
     row's nearest partners among all rows, and among the rows whose names match.  Other days are
-    searched only for rows whose best pair so far scores less than another day can give.
+    searched only for rows whose best pair so far scores no more than these days can give.  Pairs carry
+    dates and amounts from the search on, and each side's best pair is found before pairs are shuffled.
     """
     left = stored(bank_inflows(fact_bank).select(
         F.col("txn_id").alias("bank_txn_id"), F.col("txn_date").alias("bank_date"),
         F.col("amount_vnd").alias("bank_amount_vnd"),
         F.lower(F.trim("counterparty_name")).alias("_cp")), "bank_inflows")
-    right = stored(pay.where(F.col("is_successful") & F.col("payment_date").isNotNull()).select(
+    right = stored(pay.where(F.col("is_successful") & F.col("payment_date").isNotNull() & F.col("payment_id").isNotNull()).select(
         "payment_id", "payment_date", F.col("amount_vnd").alias("payment_amount_vnd"),
         F.lower(F.split_part(F.col("customer_email"), F.lit("@"), F.lit(1))).alias("_local")), "successful_payments")
     ids, band, dates = ["bank_txn_id", "payment_id"], RatioBand("bank_amount_vnd", "payment_amount_vnd", tol), ("bank_date", "payment_date")
-    found = stored(names_inside(left, right, "_cp", "_local"), "names_found")
-    # names of few payments are joined in pairs, the others searched in groups of a name and whether it is the whole text
+    facts = [*dates, "bank_amount_vnd", "payment_amount_vnd"]
+    inflows = left.where(F.col("bank_txn_id").isNotNull())
+    found = stored(names_inside(left, right, "_cp", "_local").withColumn("name_score", F.when(F.col("_cp") == F.col("_local"), 20).otherwise(10)), "names_found")
+    # names of few payments are joined in pairs, the others searched in groups of a name and its score
     busy = stored(right.groupBy("_local").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > PAIRED_ROWS).select("_local"), "busy_names")
     near = (F.abs(F.datediff("payment_date", "bank_date")) <= days) & (F.abs(F.col("payment_amount_vnd") - F.col("bank_amount_vnd")) / F.col("bank_amount_vnd") <= tol)
-    named = left.join(found.join(busy, "_local", "left_anti"), "_cp").join(right, "_local").where(near).select(ids)
-    often = found.join(busy, "_local", "left_semi").withColumn("_equal", F.col("_cp") == F.col("_local"))
-    often_named = nearest_in_amount(left.join(often, "_cp"), right.join(often.select("_local", "_equal").distinct(), "_local"), *ids, days, band, dates,
-                                    on=["_local", "_equal"])
+    named = inflows.join(found.join(busy, "_local", "left_anti"), "_cp").join(right, "_local").where(near).select(*ids, *facts, "name_score")
+    often = found.join(busy, "_local", "left_semi")
+    often_named = nearest_in_amount(inflows.join(often, "_cp"), right.join(often.select("_local", "name_score").distinct(), "_local"), *ids, days, band, dates,
+                                    on=["_local", "name_score"], keep=[*facts, "name_score"])
 
     def scored(pairs: DataFrame) -> DataFrame:
-        cands = pairs.join(left, "bank_txn_id").join(right, "payment_id")
         diff = F.abs(F.col("bank_amount_vnd") - F.col("payment_amount_vnd"))
         ratio = diff / F.col("bank_amount_vnd")
         gap = F.abs(F.datediff("payment_date", "bank_date"))
-        cands = cands.withColumn("_adiff", diff).withColumn("_gap", gap)
         amount_score = F.when(diff <= 100_000, 40).when(ratio <= 0.01, 30).when(ratio <= 0.05, 10).otherwise(0)
         date_score = F.when(gap == 0, 40).when(gap == 1, 30).when(gap <= 3, 20).when(gap <= 7, 10).otherwise(0)
-        has_local = F.col("_local").isNotNull() & (F.col("_local") != "")
-        name_score = (F.when(has_local & (F.col("_cp") == F.col("_local")), 20)
-                      .when(has_local & (F.instr(F.col("_cp"), F.col("_local")) > 0), 10).otherwise(0))
-        cands = cands.select("*", amount_score.alias("amount_score"), date_score.alias("date_score"),
-                             F.coalesce(name_score, F.lit(0)).alias("name_score"))
+        cands = pairs.select(*ids, "payment_date", "payment_amount_vnd", "name_score", amount_score.alias("amount_score"), date_score.alias("date_score"),
+                             diff.alias("_adiff"), gap.alias("_gap"))
         cands = cands.withColumn("total_score", F.col("amount_score") + F.col("date_score") + F.col("name_score"))
         return cands.where(F.col("total_score") >= 30)
-    first = stored(scored(named.unionByName(often_named).unionByName(nearest_in_amount(left, right, *ids, 0, band, dates)).distinct()), "scored_pairs")
-    # without a matching name, a pair of another day scores 40 + 30 at most
-    settled = first.where(F.col("total_score") > 70)
-    later = [nearest_on_other_days(left.join(settled, "bank_txn_id", "left_anti"), right, *ids, days, band, dates),
-             nearest_on_other_days(left, right.join(settled, "payment_id", "left_anti"), *ids, days, band, dates, side="right")]
-    cands = first.unionByName(scored(later[0].unionByName(later[1]).distinct().join(first, ids, "left_anti")))
-    best = mutual_best(
-        cands, "bank_txn_id", "payment_id",
-        [F.col("total_score").desc(), "_adiff", "_gap", "payment_id"],
-        [F.col("total_score").desc(), "_adiff", "_gap", "bank_txn_id"])
-    conf = F.when(F.col("total_score") >= 80, "HIGH").when(F.col("total_score") >= 50, "MEDIUM").otherwise("LOW")
+
+    def unnamed(pairs: DataFrame) -> DataFrame:
+        """A pair whose names match can also come from here; it then ranks behind itself."""
+        return scored(pairs.withColumn("name_score", F.lit(0)))
+
+    def open_days(rows: DataFrame, row_id: str) -> DataFrame:
+        """Rows that another day can still improve, with the days to search: without a matching name
+        the next day gives 70 at most, the second and third 60, later ones 50."""
+        top = F.col("_top")
+        reach = F.when(top > 70, 0).when(top > 60, 1).when(top > 50, 3).otherwise(days)
+        tops = first.groupBy(row_id).agg(F.max("total_score").alias("_top"))
+        return rows.join(tops, row_id, "left").withColumn("_reach", F.least(reach, F.lit(days))).where("_reach > 0").drop("_top")
+    inflows, offers = inflows.drop("_cp"), right.drop("_local")
+    first = stored(scored(named.unionByName(often_named)).unionByName(unnamed(nearest_in_amount(inflows, offers, *ids, 0, band, dates, keep=facts))), "scored_pairs")
+    later = [nearest_on_other_days(open_days(inflows, "bank_txn_id"), offers, *ids, "_reach", band, dates, keep=facts),
+             nearest_on_other_days(inflows, open_days(offers, "payment_id"), *ids, "_reach", band, dates, side="right", keep=facts)]
+    cands = first.unionByName(unnamed(later[0].unionByName(later[1])))
     scores = ["amount_score", "date_score", "name_score", "total_score"]
-    kept = best.select("bank_txn_id", "payment_id", "payment_date", "payment_amount_vnd", *scores,
-                       conf.alias("match_confidence"))
+
+    def best(row_id: str, other_id: str, *more: str) -> DataFrame:
+        rank = F.struct((-F.col("total_score")).alias("_rank"), "_adiff", "_gap", other_id, *more)
+        return cands.groupBy(row_id).agg(F.min(rank).alias("_best")).select(row_id, *[f"_best.{c}" for c in (other_id, *more)])
+    kept = best("bank_txn_id", "payment_id", "payment_date", "payment_amount_vnd", *scores).join(best("payment_id", "bank_txn_id"), ids)
+    conf = F.when(F.col("total_score") >= 80, "HIGH").when(F.col("total_score") >= 50, "MEDIUM").otherwise("LOW")
+    kept = kept.withColumn("match_confidence", conf)
     # every eligible inflow once: kept pairs carry their payment, the rest are left for review
     out = left.select("bank_txn_id", "bank_date", "bank_amount_vnd").join(kept, "bank_txn_id", "left")
     key = F.concat_ws("_", "bank_txn_id", F.coalesce(F.col("payment_id").cast("string"), F.lit("unmatched")))

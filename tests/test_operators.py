@@ -141,6 +141,17 @@ def test_nearest_amounts_on_other_days(spark):
                 assert not partners or min(partners, key=lambda p: (abs(right[p[1]][2] - left[p[0]][2]), p[1 - mine])) in got
 
 
+def test_searches_carry_columns_and_each_rows_own_days(spark):
+    day = D(2024, 1, 10)
+    l_df = spark.createDataFrame([(1, day, 100.0, 1, "a"), (2, day, 100.0, 3, "b"), (3, day, 100.0, 0, "c")], "lid long, ld date, la double, reach int, note string")
+    r_df = spark.createDataFrame([(7, day + dt.timedelta(days=1), 101.0), (8, day - dt.timedelta(days=3), 99.0)], "rid long, rd date, ra double")
+    found = nearest_on_other_days(l_df, r_df, "lid", "rid", "reach", RatioBand("la", "ra", 0.05), ("ld", "rd"), keep=["note", "rd", "ra"])
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 7, "a", day + dt.timedelta(days=1), 101.0), (2, 7, "b", day + dt.timedelta(days=1), 101.0),
+                                                         (2, 8, "b", day - dt.timedelta(days=3), 99.0)]
+    found = nearest_in_amount(l_df, r_df, "lid", "rid", 1, RatioBand("la", "ra", 0.05), ("ld", "rd"), keep=["note", "ra"])
+    assert {tuple(r) for r in found.collect()} >= {(1, 7, "a", 101.0)} and found.columns == ["lid", "rid", "note", "ra"]
+
+
 def test_names_are_found_inside_texts(spark):
     texts = ["customer hieu2693", "hieu26", "lo", "x", "thanh toan lo1", "", None, "hieu2693hieu26"]
     names = ["hieu2693", "hieu26", "hieu2", "lo", "lo1", "customer hieu2693", "n", "", None]
