@@ -58,10 +58,13 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, fx: DataFr
     cleaned = stg_bank_txns(batch, fx)
     ingested = batch.groupBy(F.col("booking_id").alias("txn_id")).agg(F.min("ingested_at").alias("ingested_at"))
     cleaned = cleaned.join(ingested, "txn_id", "left").select(*BRONZE_COLUMNS)
-    cleaned = cleaned.withColumn("txn_month", F.coalesce(F.date_format("txn_date", "yyyyMM"), F.lit("none")))
+    month = F.coalesce(F.date_format("txn_date", "yyyyMM"), F.lit("none"))
+    cleaned = cleaned.withColumn("txn_month", month)
     stored = _stored(spark, bronze_path, batch_id)
     if stored is not None:
-        months = [row["txn_month"] for row in cleaned.select("txn_month").distinct().collect()]
+        # months of the raw rows hold those of the cleaned ones and need no cleaning
+        raw = batch.select(F.to_date("bookg_dt_tm_gmt").alias("txn_date")).select(month.alias("txn_month"))
+        months = [row["txn_month"] for row in raw.distinct().collect()]
         seen = stored.where(F.col("txn_month").cast("string").isin(months)).select("txn_id")
         cleaned = cleaned.join(seen, "txn_id", "left_anti")
     cleaned.write.mode("overwrite").partitionBy("txn_month").parquet(f"{bronze_path}/batch_id={batch_id}")
