@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +40,19 @@ def test_daily_run_restart_equals_uninterrupted(spark, small):
     assert again == fresh
 
 
+def test_daily_run_keeps_no_shuffle_files_of_finished_models(spark, small):
+    def shuffles():
+        return set(glob.glob(f"{spark.conf.get('spark.local.dir', tempfile.gettempdir())}/blockmgr-*/*/shuffle_*"))
+    before = shuffles()
+    with pytest.raises(RuntimeError):
+        jobs.daily_etl_run(spark, Lake(spark, small), new_work_path(spark, "daily"), fail_after="stg_payments")
+    end = time.monotonic() + 10  # executors remove the files a moment later
+    while shuffles() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 def test_external_sync_counts_invalid_payloads(spark, small):
     lake = Lake(spark, small)
     out = {r["table_name"]: r["row_count"] for r in jobs.external_data_sync(spark, lake, new_work_path(spark, "ext")).collect()}
