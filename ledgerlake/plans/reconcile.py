@@ -10,6 +10,7 @@ other side's id as a final tiebreak so results are deterministic.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -357,33 +358,28 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         labels = new
 
 
-def _fold_component(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one component's allocations in allocation-id order: accept a row when both the
-    payment's and the document's accepted totals stay within their amounts."""
-    pdf = pdf.sort_values("allocation_id").copy()
+def _fold_allocations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Apply allocations in the order of the rows: accept one when both the payment's and the
+    document's accepted totals stay within their amounts."""
     pay_sum, doc_sum = {}, {}
-    reasons, paid = [], []
-    for pid, kind, tid, amt, pay_cap, doc_cap in zip(pdf["payment_id"], pdf["target_kind"], pdf["target_id"],
-                                                     pdf["amount"], pdf["pay_cap"], pdf["doc_cap"]):
-        doc = (kind, tid)
-        if pay_sum.get(pid, 0) + amt > pay_cap:
-            reasons.append("exceeds_payment")
-            paid.append(None)
-        elif doc_sum.get(doc, 0) + amt > doc_cap:
-            reasons.append("exceeds_document")
-            paid.append(None)
-        else:
-            pay_sum[pid] = pay_sum.get(pid, 0) + amt
-            doc_sum[doc] = doc_sum.get(doc, 0) + amt
-            reasons.append(None)
-            paid.append(doc_sum[doc])
-    pdf["reason"] = reasons
-    pdf["new_paid"] = paid
-    return pdf[["allocation_id", "payment_id", "target_kind", "target_id", "amount", "reason", "new_paid"]]
+    for pdf in batches:
+        reasons = []
+        for pid, kind, tid, amt, pay_cap, doc_cap in zip(pdf["payment_id"], pdf["target_kind"], pdf["target_id"],
+                                                         pdf["amount"], pdf["pay_cap"], pdf["doc_cap"]):
+            doc = (kind, tid)
+            if pay_sum.get(pid, 0) + amt > pay_cap:
+                reasons.append("exceeds_payment")
+            elif doc_sum.get(doc, 0) + amt > doc_cap:
+                reasons.append("exceeds_document")
+            else:
+                pay_sum[pid] = pay_sum.get(pid, 0) + amt
+                doc_sum[doc] = doc_sum.get(doc, 0) + amt
+                reasons.append(None)
+        yield pdf[["allocation_id", "payment_id", "target_kind", "target_id", "amount"]].assign(reason=pd.Series(reasons, pdf.index, object))
 
 
 FOLD_SCHEMA = ("allocation_id long, payment_id long, target_kind string, target_id long, amount decimal(18,2), "
-               "reason string, new_paid decimal(28,2)")
+               "reason string")
 
 
 def allocate_payments(allocs: DataFrame, pays: DataFrame, invoices: DataFrame, bills: DataFrame) -> DataFrame:
@@ -393,8 +389,8 @@ def allocate_payments(allocs: DataFrame, pays: DataFrame, invoices: DataFrame, b
     A payment or document with room for all its allocations can reject none, so
     allocations between two of these are applied at once.  Among the others a
     payment's and a document's accepted totals depend on each other: they are
-    grouped by connected component of overdrawn payments and documents, and
-    each component is folded in one ``applyInPandas`` group.
+    brought together by connected component of overdrawn payments and documents, and
+    each task folds its components in one pass that holds only the totals.
     """
     a = allocs.select(F.col("id").alias("allocation_id"), "org_id", "payment_id", "ar_invoice_id", "ap_bill_id",
                       F.col("allocated_amount").alias("amount"), "target")
@@ -435,13 +431,14 @@ def allocate_payments(allocs: DataFrame, pays: DataFrame, invoices: DataFrame, b
         "_component", F.coalesce("label", "_node"))
     ship_package(allocs.sparkSession)
     folded = grouped.select("_component", "allocation_id", "payment_id", "target_kind", "target_id", "amount",
-                            "pay_cap", "doc_cap").groupBy("_component").applyInPandas(_fold_component, FOLD_SCHEMA)
+                            "pay_cap", "doc_cap").repartition("_component").sortWithinPartitions("allocation_id").mapInPandas(
+                                _fold_allocations, FOLD_SCHEMA)
     rejected = base.where(F.col("static_reason").isNotNull()).select(
         "allocation_id", "payment_id", "target_kind", "target_id", "amount", F.col("static_reason").alias("reason"),
         F.lit(None).cast("decimal(28,2)").alias("new_paid"))
     fitting = valid.where("NOT _full_p AND NOT _full_d").select(
         "allocation_id", "payment_id", "target_kind", "target_id", "amount", F.lit(None).cast("string").alias("reason"))
-    decided = folded.drop("new_paid").unionByName(fitting)
+    decided = folded.unionByName(fitting)
     so_far = Window.partitionBy("target_kind", "target_id").orderBy("allocation_id").rowsBetween(Window.unboundedPreceding, 0)
     paid = F.sum(F.when(F.col("reason").isNull(), F.col("amount"))).over(so_far).cast("decimal(28,2)")
     out = decided.withColumn("new_paid", paid).unionByName(rejected)

@@ -121,6 +121,15 @@ def test_allocation_fold_matches_sequential(spark):
     assert out[9][1] == "unknown_target"
 
 
+def test_one_fold_takes_many_groups_of_allocations():
+    columns = ["allocation_id", "payment_id", "target_kind", "target_id", "amount", "pay_cap", "doc_cap"]
+    # payments 1 and 2 have nothing in common; the totals of both go on into the second batch
+    batches = [pd.DataFrame([(1, 1, "invoice", 10, 60, 100, 80), (2, 2, "bill", 10, 40, 50, 90)], columns=columns),
+               pd.DataFrame([(3, 1, "invoice", 10, 30, 100, 80), (4, 2, "bill", 11, 20, 50, 90), (5, 1, "bill", 12, 40, 100, 90)], columns=columns)]
+    reasons = [r for part in reconcile._fold_allocations(iter(batches)) for r in part["reason"]]
+    assert reasons == [None, None, "exceeds_document", "exceeds_payment", None]
+
+
 def test_link_bank_payment_invariants(spark, sf001):
     lake = Lake(spark, sf001)
     fb = bank_fact(lake)
