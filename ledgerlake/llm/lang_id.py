@@ -22,6 +22,8 @@ DIMENSIONS = 1024
 #: Documents' unit vectors are summed as integers of this scale, so that the order of summing does not matter.
 SCALE = 10_000
 BLOCK = 4_000_000
+#: A trigram is shared if at least one in so many texts of a block has it.
+SHARED = 16
 UNKNOWN = "und"
 
 
@@ -42,10 +44,14 @@ class Profiles:
         """Unit vectors of the texts and whether each has a letter; without one the vector is zero."""
         joined = [np.frombuffer(f" {t.lower()} ".encode("utf-32-le", "replace"), np.uint32) if t else np.empty(0, np.uint32)
                   for t in texts]
-        codes, place = np.unique(np.concatenate([*joined, np.array([32], np.uint32)]), return_inverse=True)
+        whole = np.concatenate([*joined, np.array([32], np.uint32)])
+        places = np.zeros(0x110000, np.int32)  # of every code point: its place in the alphabet, 0 if it is no letter
+        places[whole] = 1
+        codes = np.flatnonzero(places)
         letter = np.array([chr(c).isalpha() for c in codes])
         alphabet = np.concatenate([[32], codes[letter]])
-        place = np.where(letter, np.cumsum(letter), 0)[place]
+        places[codes] = np.where(letter, np.cumsum(letter), 0)
+        place = places[whole]
         letters = np.array([self._character(int(c)) for c in alphabet])
         rotated = [np.roll(letters, k, axis=1) for k in (2, 1, 0)]
         ends = np.cumsum([len(x) for x in joined])
@@ -55,16 +61,33 @@ class Profiles:
             p = p[np.concatenate([[True], (p[1:] > 0) | (p[:-1] > 0)])] if len(p) else p  # one space between words
             grams.append(np.unique((p[:-2] * len(alphabet) + p[1:-1]) * len(alphabet) + p[2:], return_counts=True)
                          if p.any() else (np.empty(0, np.int64), np.empty(0, np.int64)))
-        distinct = np.unique(np.concatenate([g for g, _ in grams] + [np.empty(0, np.int64)]))
+        distinct, uses = np.unique(np.concatenate([g for g, _ in grams] + [np.empty(0, np.int64)]), return_counts=True)
         n = len(alphabet)
         out = np.zeros((len(texts), self.dimensions), np.float32)
-        for at in range(0, len(distinct), 32_768):  # bounds the table of trigram vectors
-            part = distinct[at:at + 32_768]
-            table = (rotated[0][part // (n * n)] * rotated[1][part // n % n] * rotated[2][part % n]).astype(np.float32)
+
+        def parts(of: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            """Trigrams and their vectors, so many at a time that the table stays small."""
+            for at in range(0, len(of), size):
+                part = of[at:at + size]
+                yield part, (rotated[0][part // (n * n)] * rotated[1][part // n % n] * rotated[2][part % n]).astype(np.float32)
+        # trigrams that many texts share are added by one product of matrices, the others text by text
+        shared = uses * SHARED >= len(texts)
+        for part, table in parts(distinct[shared], 512):
+            counts = np.zeros((len(texts), len(part)), np.float32)
             for row, (gram, count) in enumerate(grams):
                 low, high = np.searchsorted(gram, (part[0], part[-1] + 1))
-                if high > low:
-                    out[row] += count[low:high].astype(np.float32) @ table[np.searchsorted(part, gram[low:high])]
+                at = np.searchsorted(part, gram[low:high])
+                same = part[at] == gram[low:high]
+                counts[row, at[same]] = count[low:high][same]
+            out += counts @ table
+        rare = distinct[~shared]
+        if len(rare):
+            grams_left = [(g[k], c[k]) for g, c in grams for k in [~shared[np.searchsorted(distinct, g)]]]
+            for part, table in parts(rare, 32_768):
+                for row, (gram, count) in enumerate(grams_left):
+                    low, high = np.searchsorted(gram, (part[0], part[-1] + 1))
+                    if high > low:
+                        out[row] += count[low:high].astype(np.float32) @ table[np.searchsorted(part, gram[low:high])]
         norm = np.linalg.norm(out, axis=1, keepdims=True)
         return out / np.where(norm > 0, norm, 1), np.array([len(g) > 0 for g, _ in grams], dtype=bool)
 

@@ -42,6 +42,14 @@ def test_language_of_held_out_documents(spark, sf001):
     assert {(r["lang_pred"], r["score"]) for r in lang_id.identify_language(odd, lang_id.train_prototypes(docs)).collect()} == {("und", 0.0)}
 
 
+def test_vectors_do_not_depend_on_the_other_texts():
+    texts = ["the cat and the hat", "the end", None, "", "12 !?", "Ünder the Brücke", "x", "\U0001d4d0\ud800b", *(f"the word {chr(97 + k) * 3}" for k in range(26))]
+    together, known = lang_id.Profiles().vectors(texts)
+    alone = [lang_id.Profiles().vectors([t]) for t in texts]
+    assert np.array_equal(together, np.concatenate([v for v, _ in alone]))
+    assert known.tolist() == [bool(k[0]) for _, k in alone] and known.sum() == len(texts) - 3
+
+
 def test_license_phrases_and_notices_with_edits():
     finders = [license_scan.NoticeFinder(n, label) for n, label in license_scan.NOTICES]
     scan = lambda text: license_scan.scan_text(text, license_scan.PHRASES, finders)
