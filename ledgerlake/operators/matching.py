@@ -54,6 +54,7 @@ class AbsBand:
 
 
 _EPS = 1e-9
+SORTED_ROWS = 250_000  # of a search, in one task: their sorts then stay in memory
 
 
 def _day_number(c: str) -> Column:
@@ -129,8 +130,18 @@ def _carried(left: DataFrame, right: DataFrame, left_id: str, right_id: str, amo
             list(dict.fromkeys([right_id, amount.right, *(c for c in keep if c not in of_left)])))
 
 
+def _dealt(rows: DataFrame, keys: list, expected: int) -> DataFrame:
+    """Rows put together by ``keys`` in tasks of about ``SORTED_ROWS``; few rows are left to Spark.
+
+    Spark sizes its tasks by the packed bytes of a shuffle, of which rows as narrow as these take
+    many times as much when they are sorted.
+    """
+    tasks = math.ceil(expected / SORTED_ROWS)
+    return rows.repartition(tasks, *keys) if tasks > rows.sparkSession.sparkContext.defaultParallelism else rows
+
+
 def nearest_in_amount(left: DataFrame, right: DataFrame, left_id: str, right_id: str, days: int, amount: RatioBand,
-                      day: tuple[str, str], on=(), keep=()) -> DataFrame:
+                      day: tuple[str, str], on=(), keep=(), sizes: tuple[int, int] = (0, 0)) -> DataFrame:
     """Ids of the nearest partners in amount of every row for every day gap of 0 to ``days``: one not above it, one not below.
 
     Both sides are searched, so the result holds each left row's and each right row's best pair
@@ -138,7 +149,8 @@ def nearest_in_amount(left: DataFrame, right: DataFrame, left_id: str, right_id:
     Pairs satisfy the amount band and agree in the ``on`` columns; each is returned once, or with the
     columns ``keep`` of either side, which spare a join by id, as often as it is found.
     Rows of one day gap and amount bucket are sorted together, and running windows find the
-    latest row of the other side, so no pair is formed that is not returned.
+    latest row of the other side, so no pair is formed that is not returned.  ``sizes``, about how many
+    rows either side has, sets the number of tasks.
     """
     on, keep, (left_day, right_day) = list(on), list(keep), day
     keys = [*on, "_day", "_gap", "_bucket"]
@@ -152,7 +164,7 @@ def nearest_in_amount(left: DataFrame, right: DataFrame, left_id: str, right_id:
         *on, F.struct(*of_right).alias("_r"), F.col(right_day).alias("_day"),
         F.col(amount.right).alias("_amount"), F.explode(in_right).alias("_bucket"))
     r = r.withColumn("_gap", F.explode(F.sequence(F.lit(0), F.lit(days))))
-    rows = l.unionByName(r, allowMissingColumns=True)
+    rows = _dealt(l.unionByName(r, allowMissingColumns=True), keys, sizes[0] * (2 * days + 1) + sizes[1] * (days + 1))
     # of equal amounts, each direction shows one side to the other, smallest id last
     is_right, ids = F.col("_r").isNotNull(), [F.col(f"_l.{left_id}").desc(), F.col(f"_r.{right_id}").desc()]
     up = Window.partitionBy(*keys).orderBy(F.col("_amount").asc(), is_right.asc(), *ids)
@@ -167,11 +179,12 @@ def nearest_in_amount(left: DataFrame, right: DataFrame, left_id: str, right_id:
 
 
 def nearest_on_other_days(left: DataFrame, right: DataFrame, left_id: str, right_id: str, days: int | str, amount: RatioBand,
-                          day: tuple[str, str], side: str = "left", keep=()) -> DataFrame:
+                          day: tuple[str, str], side: str = "left", keep=(), expected: int = 0) -> DataFrame:
     """Ids of the nearest partners in amount of every row of ``side`` for every day 1 to ``days`` away: one not above it, one not below.
 
     As ``nearest_in_amount``, but the other side is only searched and so not repeated: cheap where
     few rows ask.  ``days`` may name a column of ``side`` with each row's own number of days.
+    ``expected``, about how many rows are offered and asked for all days together, sets the number of tasks.
     """
     keep = list(keep)
     of_left, of_right = _carried(left, right, left_id, right_id, amount, keep)
@@ -192,7 +205,8 @@ def nearest_on_other_days(left: DataFrame, right: DataFrame, left_id: str, right
     last = [F.col("_row").isNotNull(), F.col(f"_other.{other_id}").desc()]
     found = [F.last("_other", ignorenulls=True).over(Window.partitionBy("_day", "_bucket").orderBy(order, *last).rowsBetween(Window.unboundedPreceding, 0))
              for order in (F.col("_amount").asc(), F.col("_amount").desc())]
-    pairs = offered.unionByName(asked, allowMissingColumns=True).select("_row", found[0].alias("_below"), found[1].alias("_above"))
+    searched = _dealt(offered.unionByName(asked, allowMissingColumns=True), ["_day", "_bucket"], expected)
+    pairs = searched.select("_row", found[0].alias("_below"), found[1].alias("_above"))
     pairs = pairs.where("_row IS NOT NULL").select("_row", F.explode(F.array_distinct(F.array("_below", "_above"))).alias("_other"))
     pairs = pairs.where("_other IS NOT NULL").select("_row.*", "_other.*")
     return pairs.where(F.abs(F.col(amount.right) - F.col(amount.left)) / F.col(amount.left) <= amount.tol).select(left_id, right_id, *keep)

@@ -81,6 +81,7 @@ def link_bank_payment(fact_bank: DataFrame, pay: DataFrame, days: int = BANK_WIN
     ids, band, dates = ["bank_txn_id", "payment_id"], RatioBand("bank_amount_vnd", "payment_amount_vnd", tol), ("bank_date", "payment_date")
     facts = [*dates, "bank_amount_vnd", "payment_amount_vnd"]
     inflows = left.where(F.col("bank_txn_id").isNotNull())
+    sizes = left.count(), right.count()
     found = stored(names_inside(left, right, "_cp", "_local").withColumn("name_score", F.when(F.col("_cp") == F.col("_local"), 20).otherwise(10)), "names_found")
     # names of few payments are joined in pairs, the others searched in groups of a name and its score
     busy = stored(right.groupBy("_local").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > PAIRED_ROWS).select("_local"), "busy_names")
@@ -88,7 +89,7 @@ def link_bank_payment(fact_bank: DataFrame, pay: DataFrame, days: int = BANK_WIN
     named = inflows.join(found.join(busy, "_local", "left_anti"), "_cp").join(right, "_local").where(near).select(*ids, *facts, "name_score")
     often = found.join(busy, "_local", "left_semi")
     often_named = nearest_in_amount(inflows.join(often, "_cp"), right.join(often.select("_local", "name_score").distinct(), "_local"), *ids, days, band, dates,
-                                    on=["_local", "name_score"], keep=[*facts, "name_score"])
+                                    on=["_local", "name_score"], keep=[*facts, "name_score"], sizes=sizes)
 
     def scored(pairs: DataFrame) -> DataFrame:
         diff = F.abs(F.col("bank_amount_vnd") - F.col("payment_amount_vnd"))
@@ -113,9 +114,10 @@ def link_bank_payment(fact_bank: DataFrame, pay: DataFrame, days: int = BANK_WIN
         tops = first.groupBy(row_id).agg(F.max("total_score").alias("_top"))
         return rows.join(tops, row_id, "left").withColumn("_reach", F.least(reach, F.lit(days))).where("_reach > 0").drop("_top")
     inflows, offers = inflows.drop("_cp"), right.drop("_local")
-    first = stored(scored(named.unionByName(often_named)).unionByName(unnamed(nearest_in_amount(inflows, offers, *ids, 0, band, dates, keep=facts))), "scored_pairs")
-    later = [nearest_on_other_days(open_days(inflows, "bank_txn_id"), offers, *ids, "_reach", band, dates, keep=facts),
-             nearest_on_other_days(inflows, open_days(offers, "payment_id"), *ids, "_reach", band, dates, side="right", keep=facts)]
+    first = stored(scored(named.unionByName(often_named)).unionByName(unnamed(nearest_in_amount(inflows, offers, *ids, 0, band, dates, keep=facts, sizes=sizes))), "scored_pairs")
+    asked = [other + 2 * days * own for own, other in (sizes, sizes[::-1])]  # at most, if all days are open for all rows
+    later = [nearest_on_other_days(open_days(inflows, "bank_txn_id"), offers, *ids, "_reach", band, dates, keep=facts, expected=asked[0]),
+             nearest_on_other_days(inflows, open_days(offers, "payment_id"), *ids, "_reach", band, dates, side="right", keep=facts, expected=asked[1])]
     cands = first.unionByName(unnamed(later[0].unionByName(later[1])))
     scores = ["amount_score", "date_score", "name_score", "total_score"]
 

@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import decode_yyyymmdd, parse_text_date, surrogate_key
+from ledgerlake.operators import matching
 from ledgerlake.operators.dedup import asc_wins, latest_version, present
 from ledgerlake.operators.lookups import normalise_code_maps, with_latest_rate, with_rate_asof
 from ledgerlake.operators.matching import AbsBand, DayBand, RatioBand, band_join, first_in_band, mutual_best, nearest_in_amount, nearest_on_other_days
@@ -152,6 +153,17 @@ def test_searches_carry_columns_and_each_rows_own_days(spark):
     assert {tuple(r) for r in found.collect()} >= {(1, 7, "a", 101.0)} and found.columns == ["lid", "rid", "note", "ra"]
 
 
+def test_searches_of_many_rows_sort_few_in_each_task(spark, monkeypatch):
+    monkeypatch.setattr(matching, "SORTED_ROWS", 100)
+    rows = [(i, D(2024, 1, 1) + dt.timedelta(days=i % 9), float(95 + i * 7 % 31)) for i in range(150)]
+    l_df, r_df = spark.createDataFrame(rows, "lid long, ld date, la double"), spark.createDataFrame(rows, "rid long, rd date, ra double")
+    args = (l_df, r_df, "lid", "rid", 2, RatioBand("la", "ra", 0.05), ("ld", "rd"))
+    for search, size, tasks in ((nearest_in_amount, {"sizes": (150, 150)}, 12), (nearest_on_other_days, {"expected": 750}, 8)):
+        pairs = search(*args, keep=["la", "ra"], **size)
+        assert pairs.rdd.getNumPartitions() == tasks
+        assert sorted(pairs.collect()) == sorted(search(*args, keep=["la", "ra"]).collect())
+
+
 def test_names_are_found_inside_texts(spark):
     texts = ["customer hieu2693", "hieu26", "lo", "x", "thanh toan lo1", "", None, "hieu2693hieu26"]
     names = ["hieu2693", "hieu26", "hieu2", "lo", "lo1", "customer hieu2693", "n", "", None]
